@@ -535,3 +535,82 @@ def contains_point(geom, x, y) -> Column:
     g = _col(geom)
     x, y = _col(x), _col(y)
     return F.exists(g["polygons"], lambda pl: polygon_contains(pl, x, y))
+
+
+# --- distances to geometries ------------------------------------------------------------
+
+def _uv(p: Column) -> Column:
+    from geoloom.functions.sphere import unit_vector
+    return unit_vector(p[0], p[1])
+
+
+def _segments(geom) -> Column:
+    """Every edge of every line and ring as array<struct<a, b>>."""
+    g = _col(geom)
+    lines = F.flatten(F.transform(g["lines"], _pairs))
+    rings = F.flatten(F.transform(F.flatten(g["polygons"]), _pairs))
+    return F.concat(lines, rings)
+
+
+def point_distance_m(geom, x, y) -> Column:
+    """Great-circle distance from a point to a geometry, 0 inside a polygon."""
+    from geoloom.functions.sphere import point_arc_angle, unit_vector
+    g = _col(geom)
+    x, y = _col(x), _col(y)
+    pv = unit_vector(x, y)
+    to_pts = F.array_min(F.transform(g["points"], lambda p: _hav_rad(F.array(x, y), p)))
+    to_segs = F.array_min(F.transform(
+        _segments(g), lambda s: point_arc_angle(pv, _uv(s["a"]), _uv(s["b"]))))
+    return F.when(contains_point(g, x, y), F.lit(0.0)).otherwise(
+        F.lit(EARTH_RADIUS_M) * F.least(to_pts, to_segs))
+
+
+def _segments_cross(s: Column, t: Column) -> Column:
+    """Planar test: do two segments share a point (touching included)?"""
+    def orient(p, q, r):
+        v = (q[0] - p[0]) * (r[1] - p[1]) - (q[1] - p[1]) * (r[0] - p[0])
+        return F.signum(v)
+
+    def on_box(p, q, r):
+        return ((F.least(p[0], q[0]) <= r[0]) & (r[0] <= F.greatest(p[0], q[0]))
+                & (F.least(p[1], q[1]) <= r[1]) & (r[1] <= F.greatest(p[1], q[1])))
+    a, b, c, d = s["a"], s["b"], t["a"], t["b"]
+    o1, o2, o3, o4 = orient(a, b, c), orient(a, b, d), orient(c, d, a), orient(c, d, b)
+    proper = (o1 != o2) & (o3 != o4)
+    return (proper | ((o1 == 0) & on_box(a, b, c)) | ((o2 == 0) & on_box(a, b, d))
+            | ((o3 == 0) & on_box(c, d, a)) | ((o4 == 0) & on_box(c, d, b)))
+
+
+def _vertices(geom) -> Column:
+    return all_coords(geom)
+
+
+def geometries_intersect(ga, gb) -> Column:
+    """Do two geometries share a point? Areas include their boundary, not holes."""
+    ga, gb = _col(ga), _col(gb)
+    sa, sb = _segments(ga), _segments(gb)
+    edges_meet = F.exists(sa, lambda s: F.exists(sb, lambda t: _segments_cross(s, t)))
+    a_in_b = F.exists(_vertices(ga), lambda p: contains_point(gb, p[0], p[1]))
+    b_in_a = F.exists(_vertices(gb), lambda p: contains_point(ga, p[0], p[1]))
+    pts_equal = F.exists(ga["points"], lambda p: F.exists(gb["points"], lambda q: p == q))
+    pt_on_b = F.exists(ga["points"], lambda p: F.exists(sb, lambda t: _segments_cross(
+        F.struct(p.alias("a"), p.alias("b")), t)))
+    pt_on_a = F.exists(gb["points"], lambda p: F.exists(sa, lambda t: _segments_cross(
+        F.struct(p.alias("a"), p.alias("b")), t)))
+    return edges_meet | a_in_b | b_in_a | pts_equal | pt_on_b | pt_on_a
+
+
+def geometry_distance_m(ga, gb) -> Column:
+    """Least great-circle distance between two geometries, 0 when they meet."""
+    from geoloom.functions.sphere import point_arc_angle
+    ga, gb = _col(ga), _col(gb)
+    va, vb = _vertices(ga), _vertices(gb)
+    sa, sb = _segments(ga), _segments(gb)
+    a_to_b = F.array_min(F.transform(va, lambda p: F.array_min(F.transform(
+        sb, lambda s: point_arc_angle(_uv(p), _uv(s["a"]), _uv(s["b"]))))))
+    b_to_a = F.array_min(F.transform(vb, lambda p: F.array_min(F.transform(
+        sa, lambda s: point_arc_angle(_uv(p), _uv(s["a"]), _uv(s["b"]))))))
+    pt_pt = F.array_min(F.transform(ga["points"], lambda p: F.array_min(F.transform(
+        gb["points"], lambda q: _hav_rad(p, q)))))
+    return F.when(geometries_intersect(ga, gb), F.lit(0.0)).otherwise(
+        F.lit(EARTH_RADIUS_M) * F.least(a_to_b, b_to_a, pt_pt))
