@@ -19,15 +19,11 @@ def sf_dir(sf: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("geoloom-tests", master="local[8]", conf={
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "8g",
-    })
+    conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
+    # The tests own their session, so they name its checkpoint folder.
+    conf["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="geoloom-ckpt-")
+    session = build_session("geoloom-tests", master="local[8]", conf=conf)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="geoloom-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
     session.stop()
 
