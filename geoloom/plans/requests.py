@@ -307,3 +307,77 @@ PREVIEW_ROWS_SQL = """
 WITH g AS ({inner})
 SELECT geohash, count FROM g ORDER BY geohash LIMIT 20
 """.format(inner=GEOHASH_AGENCY_COUNTS_SQL)
+
+
+# --- clean and current tables ------------------------------------------------------------
+
+def _bad_reason() -> F.Column:
+    lon, lat = F.col("longitude"), F.col("latitude")
+    bad_lon = lon.isNotNull() & (F.isnan(lon) | ~lon.between(-180.0, 180.0))
+    bad_lat = lat.isNotNull() & (F.isnan(lat) | ~lat.between(-90.0, 90.0))
+    half = lon.isNull() != lat.isNull()
+    no_agency = F.col("agency").isNull() | (F.trim("agency") == "")
+    return (F.when(bad_lon | bad_lat, F.lit("coordinate out of range or NaN"))
+            .when(half, F.lit("only one coordinate"))
+            .when(no_agency, F.lit("missing agency")))
+
+
+def validate_requests(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clean versions, quarantined rows with a reason).
+
+    Clean rows are distinct per (request_id, updated_at) and carry the
+    trimmed, upper-cased agency; all other values are kept as they are.
+    """
+    tagged = raw.withColumn("reason", _bad_reason())
+    quarantine = tagged.where(F.col("reason").isNotNull())
+    clean = (tagged.where(F.col("reason").isNull()).drop("reason")
+             .withColumn("agency", clean_text("agency"))
+             .dropDuplicates(["request_id", "updated_at"]))
+    return clean.select(*raw.columns), quarantine
+
+
+def request_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean table of request versions (the quarantine is written by the app)."""
+    clean, _ = validate_requests(_requests(spark, folder))
+    return clean
+
+
+def merge_current_state(current: DataFrame | None, updates: DataFrame) -> DataFrame:
+    """Merge request versions into a current-state table keyed by request_id.
+
+    The state keeps every request's latest row and the set of updated_at
+    values seen, so merging the same rows again, in any order or split into
+    any batches, gives the same table.
+    """
+    cols = [c for c in updates.columns if c not in ("versions", "version_count")]
+    incoming = updates.select(*cols, F.array(F.col("updated_at")).alias("versions"))
+    rows = incoming if current is None else current.select(*cols, "versions").unionByName(incoming)
+    latest = F.max_by(F.struct(*cols), "updated_at")
+    merged = rows.groupBy("request_id").agg(
+        latest.alias("r"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("versions")))).alias("versions"))
+    return merged.select(*[F.col(f"r.{c}").alias(c) for c in cols], "versions")
+
+
+def request_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Current state of every request from merging the whole feed."""
+    state = merge_current_state(None, _requests(spark, folder))
+    return state.withColumn("version_count", F.size("versions").cast("long")).drop("versions")
+
+
+REQUEST_UPSERT_SQL = """
+SELECT * EXCLUDE (rn, n), n AS version_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY updated_at DESC) AS rn,
+    count(DISTINCT updated_at) OVER (PARTITION BY request_id) AS n
+  FROM service_requests) WHERE rn = 1
+"""
+
+REQUEST_INGEST_SQL = """
+SELECT DISTINCT ON (request_id, updated_at) request_id, upper(trim(agency)) AS agency,
+  complaint_type, longitude, latitude, address_key, incident_address, channel, status,
+  resolution, description, created_at, updated_at, received_at
+FROM service_requests
+WHERE NOT ((longitude IS NOT NULL AND (isnan(longitude) OR longitude NOT BETWEEN -180 AND 180))
+        OR (latitude IS NOT NULL AND (isnan(latitude) OR latitude NOT BETWEEN -90 AND 90))
+        OR ((longitude IS NULL) <> (latitude IS NULL))
+        OR agency IS NULL OR trim(agency) = '')
+"""
