@@ -381,3 +381,32 @@ WHERE NOT ((longitude IS NOT NULL AND (isnan(longitude) OR longitude NOT BETWEEN
         OR ((longitude IS NULL) <> (latitude IS NULL))
         OR agency IS NULL OR trim(agency) = '')
 """
+
+
+def dense_cell_clusters(spark: SparkSession, folder: str, precision: int = 7,
+                        min_requests: int = 5) -> DataFrame:
+    """Dense geohash cells grouped into clusters of cells touching at an edge or corner."""
+    from geoloom.operators.components import connected_components
+    cur = _current_points(spark, folder)
+    cells = (cur.select(grids.geohash("longitude", "latitude", precision).alias("geohash"))
+             .groupBy("geohash").agg(F.count(F.lit(1)).alias("requests"))
+             .where(F.col("requests") >= min_requests))
+    boxed = cells.select("geohash", grids.geohash_bounds("geohash", precision).alias("b"))
+    w, h = F.col("b.xmax") - F.col("b.xmin"), F.col("b.ymax") - F.col("b.ymin")
+    cx, cy = (F.col("b.xmin") + F.col("b.xmax")) / 2, (F.col("b.ymin") + F.col("b.ymax")) / 2
+    offsets = F.array(*[F.array(F.lit(dx), F.lit(dy))
+                        for dx in (-1, 0, 1) for dy in (-1, 0, 1) if (dx, dy) != (0, 0)])
+    around = boxed.select("geohash", cx.alias("cx"), cy.alias("cy"), w.alias("w"), h.alias("h"),
+                          F.explode(offsets).alias("o"))
+    nx = F.pmod(F.col("cx") + F.col("o")[0] * F.col("w") + F.lit(180.0), F.lit(360.0)) - F.lit(180.0)
+    ny = F.col("cy") + F.col("o")[1] * F.col("h")
+    neigh = around.where(ny.between(-90.0, 90.0)).select(
+        F.col("geohash").alias("src"), grids.geohash(nx, ny, precision).alias("dst"))
+    edges = neigh.join(cells.select(F.col("geohash").alias("dst")), "dst")
+    comp = connected_components(cells.select(F.col("geohash").alias("id")), edges)
+    labeled = cells.join(comp.withColumnRenamed("id", "geohash"), "geohash")
+    sizes = labeled.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_cells"),
+                                             F.sum("requests").alias("cluster_requests"))
+    return (labeled.join(sizes, "component")
+            .select("geohash", "requests", F.col("component").alias("cluster_id"),
+                    "cluster_cells", "cluster_requests"))

@@ -1,4 +1,7 @@
 import pytest
+from pyspark.sql import functions as F
+
+from geoloom.functions import grids
 
 from geoloom.plans import requests as rq
 from tests.compare import assert_same_rows, duck_rows
@@ -79,3 +82,36 @@ def test_closure_quantiles_within_rank_bounds(spark):
             return vals[min(k, n) - 1]
         for q, v in ((0.5, got[a].p50_hours), (0.9, got[a].p90_hours)):
             assert exact(max(q - 0.01, 0)) - 1e-9 <= v <= exact(min(q + 0.01, 1)) + 1e-9
+
+
+def test_dense_cell_clusters_brute_force(spark):
+    from tests.conftest import sf_dir
+    from geoloom.plans.oracle_sql import LATEST_REQUESTS_SQL, duck_geohash, duck_valid
+    folder = sf_dir("sf0.01")
+    _, cells = duck_rows(f"""SELECT {duck_geohash('longitude', 'latitude', 7)} g, count(*) FROM ({LATEST_REQUESTS_SQL})
+        WHERE {duck_valid('longitude', 'latitude')} GROUP BY 1 HAVING count(*) >= 5""", folder)
+    got = {r.geohash: r for r in rq.dense_cell_clusters(spark, folder).collect()}
+    assert set(got) == {g for g, _ in cells}
+    # Brute force: cells touch when their bounds meet (edge or corner).
+    bounds = {r.geohash: r for r in spark.createDataFrame([(g,) for g, _ in cells], "g string").select(
+        F.col("g").alias("geohash"), grids.geohash_bounds("g", 7).alias("b")).collect()}
+    parent = {g: g for g, _ in cells}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+    gs = list(parent)
+    for i, a in enumerate(gs):
+        for b in gs[i + 1:]:
+            A, B = bounds[a].b, bounds[b].b
+            if A.xmin <= B.xmax + 1e-12 and B.xmin <= A.xmax + 1e-12 and A.ymin <= B.ymax + 1e-12 and B.ymin <= A.ymax + 1e-12:
+                ra, rb = find(a), find(b)
+                parent[max(ra, rb)] = min(ra, rb)
+    groups = {}
+    for g in gs:
+        groups.setdefault(find(g), []).append(g)
+    for members in groups.values():
+        cid = min(members)
+        for g in members:
+            assert got[g].cluster_id == cid and got[g].cluster_cells == len(members)
