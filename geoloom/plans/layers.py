@@ -213,3 +213,63 @@ SELECT pbkey,
 FROM (SELECT pbkey, TRY_CAST(trim(lon) AS DOUBLE) AS x, TRY_CAST(trim(lat) AS DOUBLE) AS y
       FROM address_points)
 """
+
+
+def generate_hexagons_in_box(spark: SparkSession, xmin: float, ymin: float, xmax: float,
+                             ymax: float, level: int,
+                             max_rows_per_partition: int = 100000) -> DataFrame:
+    """Every hexagon of ``level`` that meets a lon/lat box, generated in parallel.
+
+    The candidate axial coordinates form a bounded grid; ``spark.range``
+    numbers them across partitions of at most ``max_rows_per_partition``
+    rows, and an exact separating-axis test in Web Mercator (where the box is
+    a rectangle) keeps the hexagons that meet the box, touching included.
+    """
+    import math as _m
+    s = grids.hex_edge_m(level)
+    R = grids.EARTH_RADIUS_MERCATOR_M
+
+    def merc(lon, lat):
+        lat = max(min(lat, grids.MERCATOR_MAX_LAT), -grids.MERCATOR_MAX_LAT)
+        return R * _m.radians(lon), R * _m.log(_m.tan(_m.pi / 4 + _m.radians(lat) / 2))
+    x0, y0 = merc(xmin, ymin)
+    x1, y1 = merc(xmax, ymax)
+    w = s * grids.SQRT3
+    r0 = _m.floor((y0 - s) / (1.5 * s)) - 1
+    r1 = _m.ceil((y1 + s) / (1.5 * s)) + 1
+    q0 = _m.floor((x0 - w) / w - r1 / 2.0) - 1
+    q1 = _m.ceil((x1 + w) / w - r0 / 2.0) + 1
+    nq, nr = q1 - q0 + 1, r1 - r0 + 1
+    total = nq * nr
+    parts = max(1, _m.ceil(total / max_rows_per_partition))
+    ids = spark.range(0, total, numPartitions=parts)
+    q = (F.lit(q0) + F.col("id") % F.lit(nq)).cast("long")
+    r = (F.lit(r0) + F.floor(F.col("id") / F.lit(nq))).cast("long")
+    cand = ids.select(q.alias("q"), r.alias("r"))
+    cx, cy = grids.hex_center_m(F.col("q"), F.col("r"), level)
+    apo = s * grids.SQRT3 / 2
+    meets = (cx + F.lit(apo) >= F.lit(x0)) & (cx - F.lit(apo) <= F.lit(x1)) \
+        & (cy + F.lit(s) >= F.lit(y0)) & (cy - F.lit(s) <= F.lit(y1))
+    for ang in (60.0, 120.0):
+        nx, ny = _m.cos(_m.radians(ang)), _m.sin(_m.radians(ang))
+        proj = [x * nx + y * ny for x in (x0, x1) for y in (y0, y1)]
+        c = cx * F.lit(nx) + cy * F.lit(ny)
+        meets = meets & (c + F.lit(apo) >= F.lit(min(proj))) & (c - F.lit(apo) <= F.lit(max(proj)))
+    return cand.where(meets).select(
+        grids.hex_id_from_axial(F.col("q"), F.col("r"), level).alias("hex_id"),
+        F.lit(level).alias("level"), "q", "r",
+        grids.hex_outline_wkt(F.col("q"), F.col("r"), level).alias("wkt"))
+
+
+def generate_hexagons(spark: SparkSession, folder: str, level: int = 7) -> DataFrame:
+    """Hexagons of ``level`` covering the extent of the boundary layer.
+
+    The extent is a one-row aggregate over the layer; generation then runs
+    in parallel from it.
+    """
+    lay = parsed_layer(spark, folder, "boundaries")
+    b = G.bounds("geom")
+    ext = lay.select(b.alias("b")).agg(
+        F.min("b.xmin").alias("xmin"), F.min("b.ymin").alias("ymin"),
+        F.max("b.xmax").alias("xmax"), F.max("b.ymax").alias("ymax")).first()
+    return generate_hexagons_in_box(spark, ext["xmin"], ext["ymin"], ext["xmax"], ext["ymax"], level)

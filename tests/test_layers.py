@@ -152,3 +152,16 @@ def test_layer_catalog(spark):
     assert by[("boundaries", "code")].position == 1
     assert by[("boundaries", "composite_crime_idx")].data_type == "smallint"
     assert ("roads", "wkb") not in by and by[("roads", "one_way")].data_type == "boolean"
+
+
+def test_generated_hexagons_cover_points(spark):
+    from pyspark.sql import functions as F
+    from geoloom.functions import grids
+    box = (-76.0, 39.5, -75.6, 39.82)
+    hexes = ly.generate_hexagons_in_box(spark, *box, level=6, max_rows_per_partition=50)
+    ids = {r.hex_id for r in hexes.collect()}
+    assert len(ids) == hexes.count()
+    pts = spark.createDataFrame([(box[0] + (box[2] - box[0]) * i / 37, box[1] + (box[3] - box[1]) * j / 41)
+                                 for i in range(38) for j in range(42)], "lon double, lat double")
+    held = {r.h for r in pts.select(grids.hexagon("lon", "lat", 6).alias("h")).collect()}
+    assert held <= ids
