@@ -12,14 +12,20 @@ from __future__ import annotations
 
 import math
 import struct as _struct
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geoloom.functions.sphere import EARTH_RADIUS_M
 
+# The Arrow-batched codecs below run in executor Python workers; shipping this
+# module's functions by value means workers need pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 COORD = T.ArrayType(T.DoubleType())
 LINE = T.ArrayType(COORD)
 POLY = T.ArrayType(LINE)
@@ -552,17 +558,83 @@ def _segments(geom) -> Column:
     return F.concat(lines, rings)
 
 
+def _xyz(lon: Column, lat: Column) -> Column:
+    lmb, phi = F.radians(lon), F.radians(lat)
+    return F.struct((F.cos(phi) * F.cos(lmb)).alias("x"), (F.cos(phi) * F.sin(lmb)).alias("y"),
+                    F.sin(phi).alias("z"))
+
+
+def sphere_vertices(geom) -> Column:
+    """Unit vectors of the geometry's standalone points (array<struct<x, y, z>>)."""
+    return F.transform(_col(geom)["points"], lambda p: _xyz(p[0], p[1]))
+
+
+def sphere_segments(geom) -> Column:
+    """Every edge prepared for point-to-arc distances, computed once per feature.
+
+    Each element holds the end vectors a and b, the normal n = a x b with its
+    length, and the planes c1 = n x a and c2 = b x n: a point p projects
+    inside the arc exactly when p.c1 >= 0 and p.c2 >= 0.
+    """
+    ends = F.transform(_segments(geom), lambda s: F.struct(
+        _xyz(s["a"][0], s["a"][1]).alias("a"), _xyz(s["b"][0], s["b"][1]).alias("b")))
+
+    def prep(e):
+        a, b = e["a"], e["b"]
+        n = (a["y"] * b["z"] - a["z"] * b["y"], a["z"] * b["x"] - a["x"] * b["z"],
+             a["x"] * b["y"] - a["y"] * b["x"])
+        return F.struct(a.alias("a"), b.alias("b"),
+                        F.struct(n[0].alias("x"), n[1].alias("y"), n[2].alias("z")).alias("n"))
+
+    def planes(e):
+        a, b, n = e["a"], e["b"], e["n"]
+        c1 = F.struct((n["y"] * a["z"] - n["z"] * a["y"]).alias("x"),
+                      (n["z"] * a["x"] - n["x"] * a["z"]).alias("y"),
+                      (n["x"] * a["y"] - n["y"] * a["x"]).alias("z"))
+        c2 = F.struct((b["y"] * n["z"] - b["z"] * n["y"]).alias("x"),
+                      (b["z"] * n["x"] - b["x"] * n["z"]).alias("y"),
+                      (b["x"] * n["y"] - b["y"] * n["x"]).alias("z"))
+        nn = F.sqrt(n["x"] * n["x"] + n["y"] * n["y"] + n["z"] * n["z"])
+        return F.struct(a.alias("a"), b.alias("b"), n.alias("n"), nn.alias("nn"),
+                        c1.alias("c1"), c2.alias("c2"))
+    return F.transform(F.transform(ends, prep), planes)
+
+
+def _dot3(p, v) -> Column:
+    return p[0] * v["x"] + p[1] * v["y"] + p[2] * v["z"]
+
+
+def _chord_angle(p, v) -> Column:
+    d = F.sqrt(F.pow(p[0] - v["x"], 2) + F.pow(p[1] - v["y"], 2) + F.pow(p[2] - v["z"], 2))
+    return F.lit(2.0) * F.asin(F.least(d / F.lit(2.0), F.lit(1.0)))
+
+
+def point_vector(x, y) -> tuple[Column, Column, Column]:
+    """Unit vector components of a point given in degrees."""
+    lmb, phi = F.radians(_col(x)), F.radians(_col(y))
+    return F.cos(phi) * F.cos(lmb), F.cos(phi) * F.sin(lmb), F.sin(phi)
+
+
+def point_prepared_distance_m(p: tuple[Column, Column, Column], x, y, geom,
+                              verts: Column, segs: Column) -> Column:
+    """Distance from a point (unit vector ``p``, degrees ``x``, ``y``) to a
+    geometry with prepared vertices and segments; 0 inside a polygon."""
+    def seg_angle(s):
+        inside = (_dot3(p, s["c1"]) >= 0) & (_dot3(p, s["c2"]) >= 0)
+        across = F.asin(F.least(F.abs(_dot3(p, s["n"])) / s["nn"], F.lit(1.0)))
+        ends = F.least(_chord_angle(p, s["a"]), _chord_angle(p, s["b"]))
+        return (F.when(s["nn"] < F.lit(1e-15), _chord_angle(p, s["a"]))
+                .when(inside, across).otherwise(ends))
+    to_pts = F.array_min(F.transform(verts, lambda v: _chord_angle(p, v)))
+    to_segs = F.array_min(F.transform(segs, seg_angle))
+    return F.when(contains_point(geom, x, y), F.lit(0.0)).otherwise(
+        F.lit(EARTH_RADIUS_M) * F.least(to_pts, to_segs))
+
+
 def point_distance_m(geom, x, y) -> Column:
     """Great-circle distance from a point to a geometry, 0 inside a polygon."""
-    from geoloom.functions.sphere import point_arc_angle, unit_vector
-    g = _col(geom)
-    x, y = _col(x), _col(y)
-    pv = unit_vector(x, y)
-    to_pts = F.array_min(F.transform(g["points"], lambda p: _hav_rad(F.array(x, y), p)))
-    to_segs = F.array_min(F.transform(
-        _segments(g), lambda s: point_arc_angle(pv, _uv(s["a"]), _uv(s["b"]))))
-    return F.when(contains_point(g, x, y), F.lit(0.0)).otherwise(
-        F.lit(EARTH_RADIUS_M) * F.least(to_pts, to_segs))
+    return point_prepared_distance_m(point_vector(x, y), x, y, geom,
+                                     sphere_vertices(geom), sphere_segments(geom))
 
 
 def _segments_cross(s: Column, t: Column) -> Column:
@@ -600,17 +672,39 @@ def geometries_intersect(ga, gb) -> Column:
     return edges_meet | a_in_b | b_in_a | pts_equal | pt_on_b | pt_on_a
 
 
-def geometry_distance_m(ga, gb) -> Column:
-    """Least great-circle distance between two geometries, 0 when they meet."""
-    from geoloom.functions.sphere import point_arc_angle
+def all_vertices_xyz(geom) -> Column:
+    """Unit vectors of every vertex of a geometry."""
+    return F.transform(all_coords(geom), lambda p: _xyz(p[0], p[1]))
+
+
+def _seg_angle(p, s) -> Column:
+    inside = (_dot3(p, s["c1"]) >= 0) & (_dot3(p, s["c2"]) >= 0)
+    across = F.asin(F.least(F.abs(_dot3(p, s["n"])) / s["nn"], F.lit(1.0)))
+    ends = F.least(_chord_angle(p, s["a"]), _chord_angle(p, s["b"]))
+    return (F.when(s["nn"] < F.lit(1e-15), _chord_angle(p, s["a"]))
+            .when(inside, across).otherwise(ends))
+
+
+def geometry_distance_m(ga, gb, va: Column | None = None, sa: Column | None = None,
+                        vb: Column | None = None, sb: Column | None = None) -> Column:
+    """Least great-circle distance between two geometries, 0 when they meet.
+
+    ``va``/``vb`` (vertex unit vectors) and ``sa``/``sb`` (prepared segments)
+    may be passed in when computed once per feature before a join.
+    """
     ga, gb = _col(ga), _col(gb)
-    va, vb = _vertices(ga), _vertices(gb)
-    sa, sb = _segments(ga), _segments(gb)
-    a_to_b = F.array_min(F.transform(va, lambda p: F.array_min(F.transform(
-        sb, lambda s: point_arc_angle(_uv(p), _uv(s["a"]), _uv(s["b"]))))))
-    b_to_a = F.array_min(F.transform(vb, lambda p: F.array_min(F.transform(
-        sa, lambda s: point_arc_angle(_uv(p), _uv(s["a"]), _uv(s["b"]))))))
-    pt_pt = F.array_min(F.transform(ga["points"], lambda p: F.array_min(F.transform(
-        gb["points"], lambda q: _hav_rad(p, q)))))
+    va = all_vertices_xyz(ga) if va is None else va
+    vb = all_vertices_xyz(gb) if vb is None else vb
+    sa = sphere_segments(ga) if sa is None else sa
+    sb = sphere_segments(gb) if sb is None else sb
+    vec = lambda v: (v["x"], v["y"], v["z"])
+    a_to_b = F.array_min(F.transform(va, lambda v: F.array_min(F.transform(
+        sb, lambda s: _seg_angle(vec(v), s)))))
+    b_to_a = F.array_min(F.transform(vb, lambda v: F.array_min(F.transform(
+        sa, lambda s: _seg_angle(vec(v), s)))))
+    pt_pt = F.array_min(F.transform(va, lambda v: F.array_min(F.transform(
+        vb, lambda w: _chord_angle(vec(v), w)))))
+    only_points = (F.size(sa) == 0) & (F.size(sb) == 0)
+    nearest = F.when(only_points, pt_pt).otherwise(F.least(a_to_b, b_to_a))
     return F.when(geometries_intersect(ga, gb), F.lit(0.0)).otherwise(
-        F.lit(EARTH_RADIUS_M) * F.least(a_to_b, b_to_a, pt_pt))
+        F.lit(EARTH_RADIUS_M) * nearest)

@@ -26,21 +26,28 @@ def within_distance(points: DataFrame, layer: DataFrame, x: str, y: str, radius_
                     how: str = "inner") -> DataFrame:
     """Pairs of a point and a layer feature at most ``radius_m`` apart."""
     grid = Grid(max(radius_degrees(radius_m), 1e-3))
-    cover = cover_cells(layer.where(F.col(geom).isNotNull()), grid, geom, margin_m=radius_m)
-    binned = points.withColumn("_pcell", grid.cell(F.col(x), F.col(y)))
-    dist = G.point_distance_m(F.col(geom), F.col(x), F.col(y))
+    prepared = (layer.where(F.col(geom).isNotNull())
+                .withColumn("_verts", G.sphere_vertices(geom))
+                .withColumn("_segs", G.sphere_segments(geom)))
+    cover = cover_cells(prepared, grid, geom, margin_m=radius_m)
+    px, py, pz = G.point_vector(x, y)
+    binned = (points.withColumn("_pcell", grid.cell(F.col(x), F.col(y)))
+              .withColumn("_px", px).withColumn("_py", py).withColumn("_pz", pz))
+    dist = G.point_prepared_distance_m((F.col("_px"), F.col("_py"), F.col("_pz")), F.col(x),
+                                       F.col(y), F.col(geom), F.col("_verts"), F.col("_segs"))
     if how == "inner":
         out = (binned.join(cover, binned["_pcell"] == cover["_cell"])
                .withColumn(distance_col, dist)
                .where(F.col(distance_col) <= F.lit(radius_m)))
-        return out.drop("_pcell", "_cell", "_b", geom)
+        return out.drop("_pcell", "_cell", "_b", geom, "_verts", "_segs", "_px", "_py", "_pz")
     has_cell = F.col("_pcell").isNotNull()
     cond = (binned["_pcell"] == cover["_cell"]) & (dist <= F.lit(radius_m))
     matched = (binned.where(has_cell).join(cover, cond, "left")
                .withColumn(distance_col, F.when(F.col("_cell").isNotNull(), dist)))
     nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in cover.schema.fields]
     lone = binned.where(~has_cell).select("*", *nulls, F.lit(None).cast("double").alias(distance_col))
-    return matched.unionByName(lone).drop("_pcell", "_cell", "_b", geom)
+    return matched.unionByName(lone).drop("_pcell", "_cell", "_b", geom, "_verts", "_segs",
+                                          "_px", "_py", "_pz")
 
 
 def feature_pairs_within(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
@@ -51,9 +58,12 @@ def feature_pairs_within(left: DataFrame, right: DataFrame, left_key: str, right
     A pair is kept only in the lowest cell both boxes touch, so no distinct
     step is needed.
     """
-    lc = (cover_cells(left, grid, margin_m=radius_m).withColumnRenamed("geom", "geom_l")
+    def prep(df, side):
+        return (df.withColumn(f"_va_{side}", G.all_vertices_xyz("geom"))
+                .withColumn(f"_sa_{side}", G.sphere_segments("geom")))
+    lc = (cover_cells(prep(left, "l"), grid, margin_m=radius_m).withColumnRenamed("geom", "geom_l")
           .withColumnRenamed("_cell", "cell").withColumnRenamed("_b", "bl"))
-    rc = (cover_cells(right, grid).withColumnRenamed("geom", "geom_r")
+    rc = (cover_cells(prep(right, "r"), grid).withColumnRenamed("geom", "geom_r")
           .withColumnRenamed("_cell", "cell").withColumnRenamed("_b", "br"))
     joined = lc.join(rc, "cell")
     # Lowest shared cell: the cell of the lower-left corner of the overlap of
@@ -82,7 +92,8 @@ def nearest_feature_over_all(left: DataFrame, right: DataFrame, left_key: str,
     while True:
         grid = Grid(min(max(radius_degrees(radius), 1e-2), 90.0))
         pairs = feature_pairs_within(todo, right, left_key, right_key, radius, grid)
-        dist = pairs.withColumn("distance_m", G.geometry_distance_m("geom_l", "geom_r"))
+        dist = pairs.withColumn("distance_m", G.geometry_distance_m(
+            "geom_l", "geom_r", F.col("_va_l"), F.col("_sa_l"), F.col("_va_r"), F.col("_sa_r")))
         best = (dist.where(F.col("distance_m") <= F.lit(radius))
                 .groupBy(left_key, *group)
                 .agg(F.min_by(F.struct(right_key, "distance_m"),
