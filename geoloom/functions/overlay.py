@@ -1,0 +1,172 @@
+"""Edge pieces: the building block of polygon relations and overlay.
+
+Every edge of one geometry is cut where the edges of another meet it; each
+piece lies wholly inside, outside or on the boundary of the other geometry,
+so its midpoint classifies it. Relations follow from the classes (within:
+no piece outside; overlap: pieces inside both ways), and areas of
+intersections and unions follow from Green's theorem: the area enclosed by
+an oriented boundary is the sum of a signed term per edge, here the
+spherical excess of the edge and the pole, so summing the kept pieces gives
+the area of the result without building its rings.
+
+Shells are oriented counter-clockwise and holes clockwise before cutting.
+Everything is Spark higher-order functions over the geometry arrays; heavy
+intermediate arrays are materialized by nesting transforms so that no
+subexpression is evaluated twice per element.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from geoloom.functions.geometry import _col, _edge_excess, _pairs, contains_point
+
+EPS_CROSS = 1e-18   # parallel edges: |d x e| below this (squared degrees)
+EPS_ON = 1e-20      # squared distance (degrees) of a midpoint on an edge
+
+
+def _shoelace(ring: Column) -> Column:
+    return F.aggregate(_pairs(ring), F.lit(0.0), lambda acc, s: acc + (
+        s["a"][0] * s["b"][1] - s["b"][0] * s["a"][1]))
+
+
+def _seg(a: Column, b: Column) -> Column:
+    return F.struct(a[0].alias("ax"), a[1].alias("ay"), b[0].alias("bx"), b[1].alias("by"))
+
+
+def planar_segments(geom) -> Column:
+    """Edges of all rings (shells counter-clockwise, holes clockwise) and lines.
+
+    array<struct<ax, ay, bx, by>>.
+    """
+    g = _col(geom)
+    oriented = F.flatten(F.transform(g["polygons"], lambda poly: F.transform(
+        poly, lambda r, i: F.when((i == 0) == (_shoelace(r) > 0), r).otherwise(F.reverse(r)))))
+    rings = F.flatten(F.transform(oriented, lambda r: F.transform(_pairs(r), lambda s: _seg(s["a"], s["b"]))))
+    lines = F.flatten(F.transform(g["lines"], lambda ln: F.transform(_pairs(ln), lambda s: _seg(s["a"], s["b"]))))
+    return F.concat(rings, lines)
+
+
+def _cross(ax, ay, bx, by):
+    return ax * by - ay * bx
+
+
+def _unit(lon: Column, lat: Column):
+    lmb, phi = F.radians(lon), F.radians(lat)
+    return (F.cos(phi) * F.cos(lmb), F.cos(phi) * F.sin(lmb), F.sin(phi))
+
+
+def _x3(a, b):
+    return (a[1] * b[2] - a[2] * b[1], a[2] * b[0] - a[0] * b[2], a[0] * b[1] - a[1] * b[0])
+
+
+def _arc_crossing(s: Column, u: Column) -> Column:
+    """Where the great-circle arcs of two crossing edges meet, as struct<x, y>."""
+    a, b = _unit(s["ax"], s["ay"]), _unit(s["bx"], s["by"])
+    c, d = _unit(u["ax"], u["ay"]), _unit(u["bx"], u["by"])
+    p = _x3(_x3(a, b), _x3(c, d))
+    sign = F.when(p[0] * (a[0] + b[0]) + p[1] * (a[1] + b[1]) + p[2] * (a[2] + b[2]) < 0,
+                  F.lit(-1.0)).otherwise(F.lit(1.0))
+    px, py, pz = p[0] * sign, p[1] * sign, p[2] * sign
+    return F.struct(F.degrees(F.atan2(py, px)).alias("x"),
+                    F.degrees(F.atan2(pz, F.sqrt(px * px + py * py))).alias("y"))
+
+
+def _cut_points(s: Column, others: Column) -> Column:
+    """Points along ``s`` where edges of ``others`` meet it: struct<t, x, y>.
+
+    A crossing is placed where the two great-circle arcs meet; an end of a
+    collinear edge keeps its exact coordinates.
+    """
+    dx, dy = s["bx"] - s["ax"], s["by"] - s["ay"]
+    dd = dx * dx + dy * dy
+    empty = F.array().cast("array<struct<t:double,x:double,y:double>>")
+
+    def meet(u):
+        ex, ey = u["bx"] - u["ax"], u["by"] - u["ay"]
+        wx, wy = u["ax"] - s["ax"], u["ay"] - s["ay"]
+        den = _cross(dx, dy, ex, ey)
+        t = _cross(wx, wy, ex, ey) / den
+        v = _cross(wx, wy, dx, dy) / den
+        proper = (F.abs(den) > EPS_CROSS) & t.between(0.0, 1.0) & v.between(0.0, 1.0)
+        at_u_end = (v == 0.0) | (v == 1.0)
+        at_s_end = (t == 0.0) | (t == 1.0)
+        exact = (F.when(v == 0.0, F.struct(u["ax"].alias("x"), u["ay"].alias("y")))
+                 .when(v == 1.0, F.struct(u["bx"].alias("x"), u["by"].alias("y"))))
+        point = F.when(at_u_end, exact).when(at_s_end, F.struct(
+            (s["ax"] + t * dx).alias("x"), (s["ay"] + t * dy).alias("y"))).otherwise(_arc_crossing(s, u))
+        crossing = F.when(proper, F.array(F.struct(t.alias("t"), point["x"].alias("x"), point["y"].alias("y"))))
+        collinear = (F.abs(den) <= EPS_CROSS) & (F.abs(_cross(wx, wy, dx, dy)) <= EPS_CROSS)
+        t1 = (wx * dx + wy * dy) / dd
+        t2 = ((u["bx"] - s["ax"]) * dx + (u["by"] - s["ay"]) * dy) / dd
+        ends = F.array(F.struct(t1.alias("t"), u["ax"].alias("x"), u["ay"].alias("y")),
+                       F.struct(t2.alias("t"), u["bx"].alias("x"), u["by"].alias("y")))
+        along = F.when(collinear, F.filter(ends, lambda e: (e["t"] > 0.0) & (e["t"] < 1.0)))
+        return F.coalesce(crossing, along, empty)
+    return F.flatten(F.transform(others, meet))
+
+
+def cut_pieces(segs: Column, others: Column) -> Column:
+    """Pieces of ``segs`` cut at every meeting with ``others``.
+
+    array<struct<ax, ay, bx, by, mx, my>> (mx, my: a point inside the piece).
+    """
+    def ends(s):
+        return F.array(F.struct(F.lit(0.0).alias("t"), s["ax"].alias("x"), s["ay"].alias("y")),
+                       F.struct(F.lit(1.0).alias("t"), s["bx"].alias("x"), s["by"].alias("y")))
+    with_t = F.transform(segs, lambda s: F.array_sort(F.filter(
+        F.concat(ends(s), _cut_points(s, others)),
+        lambda c: c["t"].between(0.0, 1.0))))
+
+    def pieces(pts):
+        return F.transform(F.sequence(F.lit(1), F.size(pts) - 1), lambda k: F.struct(
+            pts[k - 1]["x"].alias("ax"), pts[k - 1]["y"].alias("ay"),
+            pts[k]["x"].alias("bx"), pts[k]["y"].alias("by"),
+            ((pts[k - 1]["x"] + pts[k]["x"]) / 2).alias("mx"),
+            ((pts[k - 1]["y"] + pts[k]["y"]) / 2).alias("my")))
+    cut = F.flatten(F.transform(with_t, pieces))
+    return F.filter(cut, lambda p: (p["ax"] != p["bx"]) | (p["ay"] != p["by"]))
+
+
+def _on_edge(p: Column, u: Column) -> Column:
+    ex, ey = u["bx"] - u["ax"], u["by"] - u["ay"]
+    ee = ex * ex + ey * ey
+    t = F.least(F.greatest(((p["mx"] - u["ax"]) * ex + (p["my"] - u["ay"]) * ey) / ee, F.lit(0.0)), F.lit(1.0))
+    qx, qy = u["ax"] + t * ex - p["mx"], u["ay"] + t * ey - p["my"]
+    return (qx * qx + qy * qy) <= EPS_ON
+
+
+def classify(pieces: Column, other_segs: Column, other_geom: Column) -> Column:
+    """Each piece with its class against the other geometry.
+
+    cls: 'same' / 'opposite' (on the other's boundary, running the same or
+    the opposite way), 'in' or 'out'.
+    """
+    def one(p):
+        dx, dy = p["bx"] - p["ax"], p["by"] - p["ay"]
+        on = F.filter(other_segs, lambda u: _on_edge(p, u))
+        same = F.exists(on, lambda u: (dx * (u["bx"] - u["ax"]) + dy * (u["by"] - u["ay"])) > 0)
+        cls = (F.when(same, F.lit("same")).when(F.size(on) > 0, F.lit("opposite"))
+               .when(contains_point(other_geom, p["mx"], p["my"]), F.lit("in"))
+               .otherwise(F.lit("out")))
+        return F.struct(p["ax"].alias("ax"), p["ay"].alias("ay"), p["bx"].alias("bx"),
+                        p["by"].alias("by"), cls.alias("cls"))
+    return F.transform(pieces, one)
+
+
+def excess_sum(pieces: Column) -> Column:
+    """Signed area (steradians) swept by the pieces: sum of edge excesses."""
+    return F.aggregate(pieces, F.lit(0.0), lambda acc, p: acc + _edge_excess(
+        F.array(p["ax"], p["ay"]), F.array(p["bx"], p["by"])))
+
+
+def planar_length_pieces_m(pieces: Column) -> Column:
+    from geoloom.functions.geometry import _hav_rad
+    from geoloom.functions.sphere import EARTH_RADIUS_M
+    return F.lit(EARTH_RADIUS_M) * F.aggregate(pieces, F.lit(0.0), lambda acc, p: acc + _hav_rad(
+        F.array(p["ax"], p["ay"]), F.array(p["bx"], p["by"])))
+
+
+def count_cls(pieces: Column, *classes: str) -> Column:
+    return F.size(F.filter(pieces, lambda p: p["cls"].isin(*classes)))
