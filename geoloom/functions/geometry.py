@@ -708,3 +708,65 @@ def geometry_distance_m(ga, gb, va: Column | None = None, sa: Column | None = No
     nearest = F.when(only_points, pt_pt).otherwise(F.least(a_to_b, b_to_a))
     return F.when(geometries_intersect(ga, gb), F.lit(0.0)).otherwise(
         F.lit(EARTH_RADIUS_M) * nearest)
+
+
+# --- convex hull and buffers -------------------------------------------------------------
+
+def _turn(o: Column, a: Column, b: Column) -> Column:
+    return (a[0] - o[0]) * (b[1] - o[1]) - (a[1] - o[1]) * (b[0] - o[0])
+
+
+def _half_hull(pts: Column) -> Column:
+    """One chain of Andrew's monotone chain over sorted points.
+
+    For each new point the stack keeps its longest prefix that still turns
+    left towards the point (that set is a prefix on a convex chain), then
+    pushes the point.
+    """
+    def step(st, p):
+        n = F.size(st)
+        keep = F.coalesce(F.array_max(F.filter(
+            F.sequence(F.lit(2), F.greatest(n, F.lit(2))),
+            lambda j: (j <= n) & (_turn(F.element_at(st, j - 1), F.element_at(st, j), p) > 0))),
+            F.least(n, F.lit(1)))
+        return F.concat(F.slice(st, 1, F.when(n < 2, n).otherwise(keep)), F.array(p))
+    return F.aggregate(pts, F.array().cast(LINE), step)
+
+
+def convex_hull(points: Column) -> Column:
+    """Corners of the convex hull of a coordinate array, counter-clockwise,
+    without the closing repeat and without collinear corners."""
+    pts = F.array_sort(F.array_distinct(points))
+    lower = _half_hull(pts)
+    upper = _half_hull(F.reverse(pts))
+    return F.when(F.size(pts) <= 2, pts).otherwise(F.concat(
+        F.slice(lower, 1, F.size(lower) - 1), F.slice(upper, 1, F.size(upper) - 1)))
+
+
+def ring_wkt(ring: Column) -> Column:
+    closed = F.concat(ring, F.slice(ring, 1, 1))
+    return F.concat(F.lit("POLYGON (("), F.array_join(F.transform(
+        closed, lambda p: F.concat(p[0].cast("string"), F.lit(" "), p[1].cast("string"))), ", "),
+        F.lit("))"))
+
+
+def circle_points(lon: Column, lat: Column, radius_m: float, segments: int = 32) -> Column:
+    """Points at ``radius_m`` around a point, by the great-circle destination formula."""
+    d = radius_m / EARTH_RADIUS_M
+    phi, lmb = F.radians(lat), F.radians(lon)
+    out = []
+    for k in range(segments):
+        th = 2 * math.pi * k / segments
+        lat2 = F.asin(F.sin(phi) * math.cos(d) + F.cos(phi) * math.sin(d) * math.cos(th))
+        lon2 = lmb + F.atan2(F.lit(math.sin(th) * math.sin(d)) * F.cos(phi),
+                             F.lit(math.cos(d)) - F.sin(phi) * F.sin(lat2))
+        out.append(F.array(F.degrees(lon2), F.degrees(lat2)))
+    return F.array(*out)
+
+
+def buffer_outline(geom, radius_m: float, segments: int = 32) -> Column:
+    """Outline of a zone around a geometry: the convex hull of circles around
+    its vertices. Exact (up to the circle's segments) for points and convex
+    shapes; it covers the bends of concave lines."""
+    circles = F.flatten(F.transform(all_coords(geom), lambda p: circle_points(p[0], p[1], radius_m, segments)))
+    return convex_hull(circles)

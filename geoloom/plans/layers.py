@@ -273,3 +273,22 @@ def generate_hexagons(spark: SparkSession, folder: str, level: int = 7) -> DataF
         F.min("b.xmin").alias("xmin"), F.min("b.ymin").alias("ymin"),
         F.max("b.xmax").alias("xmax"), F.max("b.ymax").alias("ymax")).first()
     return generate_hexagons_in_box(spark, ext["xmin"], ext["ymin"], ext["xmax"], ext["ymax"], level)
+
+
+def hull_layer(spark: SparkSession, folder: str) -> DataFrame:
+    """Convex hull of every district geometry, with its corner count."""
+    lay = parsed_layer(spark, folder, "districts", keep_invalid=True)
+    hull = G.convex_hull(G.all_coords("geom"))
+    ok = _usable()
+    return lay.select("district_id", F.when(ok, G.ring_wkt(hull)).alias("hull_wkt"),
+                      F.when(ok, F.size(hull)).alias("hull_vertices"))
+
+
+def buffer_layer(spark: SparkSession, folder: str, radius_km: float = 5.0) -> DataFrame:
+    """A zone of ``radius_km`` around each landmark, as a polygon layer."""
+    lay = parsed_layer(spark, folder, "landmarks", "name", "landmark_type")
+    ring = G.buffer_outline("geom", radius_km * 1000.0)
+    zone = G.make_geometry("Polygon", polygons=F.array(F.array(F.concat(ring, F.slice(ring, 1, 1)))))
+    return lay.select("landmark_id", "name", "landmark_type", F.col("geom.kind").alias("source_kind"),
+                      G.ring_wkt(ring).alias("zone_wkt"), F.size(ring).alias("zone_vertices"),
+                      (G.area_m2(zone) / F.lit(1e6)).alias("area_sq_km"))

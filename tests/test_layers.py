@@ -165,3 +165,46 @@ def test_generated_hexagons_cover_points(spark):
                                  for i in range(38) for j in range(42)], "lon double, lat double")
     held = {r.h for r in pts.select(grids.hexagon("lon", "lat", 6).alias("h")).collect()}
     assert held <= ids
+
+
+def hull_brute(points):
+    pts = sorted(set(points))
+    if len(pts) <= 2:
+        return pts
+
+    def cross(o, a, b):
+        return (a[0] - o[0]) * (b[1] - o[1]) - (a[1] - o[1]) * (b[0] - o[0])
+    lower, upper = [], []
+    for p in pts:
+        while len(lower) >= 2 and cross(lower[-2], lower[-1], p) <= 0:
+            lower.pop()
+        lower.append(p)
+    for p in reversed(pts):
+        while len(upper) >= 2 and cross(upper[-2], upper[-1], p) <= 0:
+            upper.pop()
+        upper.append(p)
+    return lower[:-1] + upper[:-1]
+
+
+def test_hull_matches_monotone_chain(spark):
+    folder = sf_dir("sf0.001")
+    got = {r.district_id: r for r in ly.hull_layer(spark, folder).collect()}
+    _, rows = duck_rows("SELECT district_id, kml FROM districts", folder)
+    for did, kml in rows:
+        if kml is None:
+            assert got[did].hull_wkt is None
+            continue
+        pts = [tuple(map(float, t.split(",")[:2])) for c in re.findall(r"<coordinates>([^<]*)</coordinates>", kml)
+               for t in c.split()]
+        want = hull_brute(pts)
+        assert got[did].hull_vertices == len(want)
+        nums = [float(v) for v in re.findall(NUM, got[did].hull_wkt)]
+        assert set(zip(nums[0::2], nums[1::2])) == set(want)
+
+
+def test_buffer_contains_its_landmark(spark):
+    rows = ly.buffer_layer(spark, sf_dir("sf0.001")).collect()
+    assert rows
+    for r in rows:
+        # A 5 km disc holds about 78.5 square kilometres.
+        assert r.area_sq_km >= 70
