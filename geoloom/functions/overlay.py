@@ -137,6 +137,16 @@ def _on_edge(p: Column, u: Column) -> Column:
     return (qx * qx + qy * qy) <= EPS_ON
 
 
+def piece_class(p: Column, other_segs: Column, other_geom: Column) -> Column:
+    """Class of one piece against another geometry (see classify)."""
+    dx, dy = p["bx"] - p["ax"], p["by"] - p["ay"]
+    on = F.filter(other_segs, lambda u: _on_edge(p, u))
+    same = F.exists(on, lambda u: (dx * (u["bx"] - u["ax"]) + dy * (u["by"] - u["ay"])) > 0)
+    return (F.when(same, F.lit("same")).when(F.size(on) > 0, F.lit("opposite"))
+            .when(contains_point(other_geom, p["mx"], p["my"]), F.lit("in"))
+            .otherwise(F.lit("out")))
+
+
 def classify(pieces: Column, other_segs: Column, other_geom: Column) -> Column:
     """Each piece with its class against the other geometry.
 

@@ -34,9 +34,9 @@ def connected_components(vertices: DataFrame, edges: DataFrame, vid: str = "id",
         offered = (both.join(labels, both["a"] == labels["id"])
                    .select(F.col("b").alias("id"), F.col("label")))
         best = (labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label")))
-        hop = best.alias("v").join(best.alias("p"), F.col("v.label") == F.col("p.id"))
-        new = hop.select(F.col("v.id").alias("id"),
-                         F.least(F.col("v.label"), F.col("p.label")).alias("label"))
+        parent = best.select(F.col("id").alias("pid"), F.col("label").alias("plabel"))
+        hop = best.join(parent, best["label"] == parent["pid"])
+        new = hop.select("id", F.least(F.col("label"), F.col("plabel")).alias("label"))
         new = new.checkpoint(eager=True)
         changed = (new.join(labels.withColumnRenamed("label", "old"), "id")
                    .where(F.col("label") != F.col("old")).limit(1).count())
