@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from geoloom.functions import geometry as G
 from geoloom.functions.grids import valid_point
-from geoloom.operators.proximity import Grid
+from geoloom.operators.proximity import Grid, sized_side
 
 
 def layer_grid(layer: DataFrame, geom: str = "geom", min_deg: float = 1e-3,
@@ -47,7 +47,7 @@ def contains_join(points: DataFrame, layer: DataFrame, x: str, y: str,
     the result carries every column of both sides except ``geom``.
     """
     grid = grid or layer_grid(layer, geom)
-    cover = cover_cells(layer.where(F.col(geom).isNotNull()), grid, geom)
+    cover = sized_side(cover_cells(layer.where(F.col(geom).isNotNull()), grid, geom))
     px, py = F.col(x), F.col(y)
     binned = points.withColumn("_pcell", grid.cell(px, py))
     inside_box = (px >= F.col("_b.xmin")) & (px <= F.col("_b.xmax")) \

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from geoloom.functions import geometry as G
 from geoloom.functions.sphere import EARTH_RADIUS_M, radius_degrees
 from geoloom.operators.containment import cover_cells
-from geoloom.operators.proximity import Grid
+from geoloom.operators.proximity import Grid, sized_side
 from geoloom.session import ensure_checkpoint_dir
 
 
@@ -29,7 +29,7 @@ def within_distance(points: DataFrame, layer: DataFrame, x: str, y: str, radius_
     prepared = (layer.where(F.col(geom).isNotNull())
                 .withColumn("_verts", G.sphere_vertices(geom))
                 .withColumn("_segs", G.sphere_segments(geom)))
-    cover = cover_cells(prepared, grid, geom, margin_m=radius_m)
+    cover = sized_side(cover_cells(prepared, grid, geom, margin_m=radius_m))
     px, py, pz = G.point_vector(x, y)
     binned = (points.withColumn("_pcell", grid.cell(F.col(x), F.col(y)))
               .withColumn("_px", px).withColumn("_py", py).withColumn("_pz", pz))

@@ -30,6 +30,20 @@ from geoloom.functions.sphere import (EARTH_RADIUS_M, haversine_m,
 CELL = "_cell"
 
 
+# Largest layer-side table (rows after copying features to cells) that is
+# broadcast; beyond it the join shuffles both sides by cell.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def sized_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast ``df`` only after counting it under ``max_rows``; otherwise
+    ask for a shuffled hash join so that a large side is never broadcast on
+    a size estimate that ignores exploded rows."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df.hint("shuffle_hash")
+
+
 class Grid:
     """A square grid of ``size`` degrees over the whole earth."""
 
