@@ -410,3 +410,16 @@ def dense_cell_clusters(spark: SparkSession, folder: str, precision: int = 7,
     return (labeled.join(sizes, "component")
             .select("geohash", "requests", F.col("component").alias("cluster_id"),
                     "cluster_cells", "cluster_requests"))
+
+
+def cell_category_pivot(spark: SparkSession, folder: str, precision: int = 7) -> DataFrame:
+    """Current requests per geohash cell, one column per agency value found.
+
+    Agency values are trimmed and upper-cased, then discovered by Spark's
+    pivot (a bounded list of distinct values); a null agency gets its own
+    column named ``null`` and an absent agency is null, not 0.
+    """
+    cur = _current_points(spark, folder).select(
+        grids.geohash("longitude", "latitude", precision).alias("geohash"),
+        clean_text("agency").alias("agency"))
+    return cur.groupBy("geohash").pivot("agency").count()

@@ -115,3 +115,15 @@ def test_dense_cell_clusters_brute_force(spark):
         cid = min(members)
         for g in members:
             assert got[g].cluster_id == cid and got[g].cluster_cells == len(members)
+
+
+def test_cell_category_pivot_sums(spark):
+    from tests.conftest import sf_dir
+    folder = sf_dir("odd")
+    piv = rq.cell_category_pivot(spark, folder)
+    tot = {r.geohash: r["count"] for r in rq.geohash_agency_counts(spark, folder).collect()}
+    cats = [c for c in piv.columns if c != "geohash"]
+    assert "null" in cats
+    for r in piv.collect():
+        assert sum(r[c] or 0 for c in cats) == tot[r.geohash]
+        assert all(r[c] is None or r[c] > 0 for c in cats)
