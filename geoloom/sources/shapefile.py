@@ -17,10 +17,16 @@ from __future__ import annotations
 import glob
 import os
 import struct
+import sys
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+# Readers run in executor Python workers; ship this module by value so that
+# workers do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 RECORDS_PER_PARTITION = 5000
 
 
