@@ -1,11 +1,12 @@
 """Connected components of a graph held as an edge table.
 
-Min-label propagation with pointer jumping: each round a vertex takes the
-least label among itself and its neighbours, then the label of that label.
-Labels only decrease and stay inside the component, and jumping halves the
-remaining distances, so long chains need few rounds. Each round's labels are
-checkpointed in the shared checkpoint folder, which keeps plans short and
-lets a lost executor's work be recomputed from the last round only.
+Two steps alternate until nothing changes. Both link vertices to the least
+vertex in their neighbourhood: the first the greater neighbours, the second the
+smaller ones and the vertex itself. Edges only ever connect vertices of one
+component, and in the end every vertex is linked to the least of its component.
+The number of rounds grows with the logarithm of the longest chain. Each round's
+edges are checkpointed in the shared checkpoint folder, which keeps plans short
+and lets a lost executor's work be recomputed from the last round only.
 """
 
 from __future__ import annotations
@@ -16,31 +17,39 @@ from pyspark.sql import functions as F
 from geoloom.session import ensure_checkpoint_dir
 
 
+def _link_greater(edges: DataFrame) -> DataFrame:
+    """Every vertex links its greater neighbours to the least vertex it sees."""
+    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    least = both.groupBy("u").agg(F.min("v").alias("least"))
+    return (both.join(least, "u").where("v > u")
+            .select(F.col("v").alias("u"), F.least("u", "least").alias("v")).distinct())
+
+
+def _link_smaller(edges: DataFrame) -> DataFrame:
+    """Every vertex links itself and its smaller neighbours to the least of them."""
+    least = edges.groupBy("u").agg(F.min("v").alias("least"))
+    met = edges.join(least, "u").where("v > least").select(F.col("v").alias("u"), F.col("least").alias("v"))
+    return met.unionByName(least.withColumnRenamed("least", "v")).distinct()
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame, vid: str = "id",
-                         src: str = "src", dst: str = "dst",
-                         max_rounds: int = 200) -> DataFrame:
+                         src: str = "src", dst: str = "dst") -> DataFrame:
     """(id, component) where component is the least vertex id of its component.
 
     ``vertices`` has column ``vid``; ``edges`` has ``src`` and ``dst`` (either
     direction is enough). Vertex ids must be comparable (strings, numbers).
     """
     ensure_checkpoint_dir(vertices.sparkSession)
-    both = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-            .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
-            .distinct().checkpoint(eager=True))
-    labels = vertices.select(F.col(vid).alias("id"), F.col(vid).alias("label")).distinct()
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offered = (both.join(labels, both["a"] == labels["id"])
-                   .select(F.col("b").alias("id"), F.col("label")))
-        best = (labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label")))
-        parent = best.select(F.col("id").alias("pid"), F.col("label").alias("plabel"))
-        hop = best.join(parent, best["label"] == parent["pid"])
-        new = hop.select("id", F.least(F.col("label"), F.col("plabel")).alias("label"))
-        new = new.checkpoint(eager=True)
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "id")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component").withColumnRenamed("id", vid)
-    raise RuntimeError("connected components did not converge")
+    links = (edges.where(F.col(src) != F.col(dst))
+             .select(F.greatest(src, dst).alias("u"), F.least(src, dst).alias("v"))
+             .distinct().checkpoint())
+    seen = None
+    while True:
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == seen:
+            break
+        seen = state
+        links = _link_smaller(_link_greater(links)).checkpoint()
+    ids = vertices.select(F.col(vid)).distinct()
+    return (ids.join(links, ids[vid] == links["u"], "left")
+            .select(ids[vid], F.coalesce("v", ids[vid]).alias("component")))
