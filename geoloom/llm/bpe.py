@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import zlib
+from collections import deque
 from collections.abc import Iterator
 from itertools import chain
 
@@ -21,11 +22,12 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 #: The split pattern of the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of text whose words share one list of distinct words.
-BLOCK_CHARS = 12_000_000
+BLOCK_CHARS = 6_000_000
 #: Documents are put together in steps of about so many words.
 STEP_WORDS = 500_000
 #: Stands for the rank of bytes that are no token; above every id.
@@ -60,50 +62,63 @@ def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[p] for p in parts]
 
 
-class WordList:
-    """The distinct words of a block, and texts as positions in their list."""
+class Pieces(dict):
+    """Positions in the list of distinct words for every piece of text met so far.
+
+    A piece is what follows a single space, or, in a tuple, what follows nothing.
+    """
 
     def __init__(self, pattern: str):
+        super().__init__()
         self.split = regex.compile(pattern).findall
         self.words: dict[str, int] = {}
-        self.pieces: dict[str, list[int]] = {}
 
-    def positions(self, text: str) -> list[int]:
+    def __missing__(self, piece: str | tuple[str]) -> list[int]:
+        found = self[piece] = self.places(piece[0] if isinstance(piece, tuple) else " " + piece)
+        return found
+
+    def places(self, text: str) -> list[int]:
+        words = self.words
+        return [words.setdefault(w, len(words)) for w in self.split(text)]
+
+    def of(self, text: str) -> Iterator[list[int]]:
+        """The positions of a text's words, in lists."""
         # A single space between other characters always begins a word, so what
         # stands between two such spaces is split once and then remembered.
         if DOUBLE_SPACE.search(text):
-            return self._split(text)
+            return iter([self.places(text)])
         first, *others = text.split(" ")
-        return self._split(first) + list(chain.from_iterable(map(self._piece, others)))
-
-    def _piece(self, piece: str) -> list[int]:
-        known = self.pieces.get(piece)
-        if known is None:
-            known = self.pieces[piece] = self._split(" " + piece)
-        return known
+        return map(self.__getitem__, [(first,), *others])
 
-    def _split(self, text: str) -> list[int]:
-        words = self.words
-        return [words.setdefault(w, len(words)) for w in self.split(text)]
 
-
-def _blocks(batches: Iterator[pa.RecordBatch], text: str, pattern: str):
-    """(rows, positions per row, distinct words as bytes) of each block of documents."""
-    words, rows, places, chars = WordList(pattern), [], [], 0
+def _blocks(batches: Iterator[pa.RecordBatch], text: str, pattern: str, read):
+    """(rows, what ``read`` makes of each text's positions, distinct words) of each block of documents."""
+    pieces, rows, places, chars = Pieces(pattern), [], [], 0
     for batch in batches:
         begin = 0
         for i, value in enumerate(batch.column(text)):
             value = value.as_py() or ""
-            places.append(np.array(words.positions(value), dtype=np.uint32))
+            places.append(read(pieces.of(value)))
             chars += len(value)
             if chars >= BLOCK_CHARS:
                 rows.append(batch.slice(begin, i + 1 - begin))
-                yield rows, places, [w.encode() for w in words.words]
-                words, rows, places, chars, begin = WordList(pattern), [], [], 0, i + 1
+                yield rows, places, [w.encode() for w in pieces.words]
+                pieces, rows, places, chars, begin = Pieces(pattern), [], [], 0, i + 1
         if begin < batch.num_rows:
             rows.append(batch.slice(begin))
     if places:
-        yield rows, places, [w.encode() for w in words.words]
+        yield rows, places, [w.encode() for w in pieces.words]
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Whole numbers as bytes that compress well: low and high bytes apart."""
+    planes = np.ascontiguousarray(values, np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    planes = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), codec="zstd", asbytes=True)
+    return np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
 
 
 def _block_id(words: list[bytes]) -> int:
@@ -112,13 +127,9 @@ def _block_id(words: list[bytes]) -> int:
     return zlib.crc32(joined) << 31 | zlib.adler32(joined) >> 1
 
 
-def _ends(sizes: list[int]) -> bytes:
-    return np.array(sizes, dtype=np.uint32).tobytes()
-
-
 def _deal_words(text: str, pattern: str, groups: int):
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, words in _blocks(batches, text, pattern):
+        for _, _, words in _blocks(batches, text, pattern, deque(maxlen=0).extend):
             group = np.fromiter((zlib.crc32(w) % groups for w in words), np.int32, len(words))
             order = np.argsort(group, kind="stable")
             met, begins = np.unique(group[order], return_index=True)
@@ -126,8 +137,9 @@ def _deal_words(text: str, pattern: str, groups: int):
             yield pa.RecordBatch.from_pydict({
                 "word_group": pa.array(met, pa.int32()),
                 "block": pa.array([_block_id(words)] * len(parts), pa.int64()),
-                "places": pa.array([p.astype(np.uint32).tobytes() for p in parts], pa.binary()),
-                "sizes": pa.array([_ends([len(words[i]) for i in p]) for p in parts], pa.binary()),
+                # Steps between places are small numbers.
+                "places": pa.array([_pack(np.diff(p, prepend=0)) for p in parts], pa.binary()),
+                "sizes": pa.array([_pack([len(words[i]) for i in p]) for p in parts], pa.binary()),
                 "words": pa.array([b"".join([words[i] for i in p]) for p in parts], pa.binary())})
     return deal
 
@@ -139,14 +151,14 @@ def _encode_words(ranks):
             sizes, ids = [], []
             for lengths, joined in zip(batch.column("sizes"), batch.column("words")):
                 joined, at, found = joined.as_py(), 0, []
-                for n in np.frombuffer(lengths.as_py(), np.uint32).tolist():
+                for n in _unpack(lengths.as_py()).tolist():
                     word = joined[at:at + n]
                     at += n
                     if word not in known:
                         known[word] = merge_word(word, ranks.value)
                     found.append(known[word])
-                sizes.append(_ends([len(f) for f in found]))
-                ids.append(_ends(list(chain.from_iterable(found))))
+                sizes.append(_pack([len(f) for f in found]))
+                ids.append(_pack(list(chain.from_iterable(found))))
             yield pa.RecordBatch.from_pydict({
                 "block": batch.column("block"), "places": batch.column("places"),
                 "sizes": pa.array(sizes, pa.binary()), "ids": pa.array(ids, pa.binary())})
@@ -154,21 +166,21 @@ def _encode_words(ranks):
 
 
 def _pack_documents(text: str, pattern: str):
+    def positions(found: Iterator[list[int]]) -> np.ndarray:
+        return np.fromiter(chain.from_iterable(found), np.uint32)
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, places, words in _blocks(batches, text, pattern):
+        for rows, places, words in _blocks(batches, text, pattern, positions):
             kept = pa.Table.from_batches(rows).drop_columns([text])
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, kept.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
                 out.write_table(kept)
-            # Low and high bytes apart compress better.
-            planes = np.concatenate(places).view(np.uint8).reshape(-1, 4).T.tobytes()
             yield pa.RecordBatch.from_pydict({
                 "block": pa.array([_block_id(words)], pa.int64()),
                 "n_words": pa.array([len(words)], pa.int64()),
                 "rows": pa.array([sink.getvalue().to_pybytes()], pa.binary()),
-                "sizes": pa.array([_ends([len(p) for p in places])], pa.binary()),
-                "raw": pa.array([len(planes)], pa.int64()),
-                "places": pa.array([pa.compress(planes, codec="zstd", asbytes=True)], pa.binary())})
+                "sizes": pa.array([_pack([len(p) for p in places])], pa.binary()),
+                "places": pa.array([_pack(np.concatenate(places))], pa.binary())})
     return pack
 
 
@@ -188,18 +200,17 @@ def _join_ids(schema: pa.Schema):
             begin = np.zeros(block["n_words"], np.int64)
             ids, at, met = [], 0, np.zeros(block["n_words"], bool)
             for part in range(encoded.num_rows):
-                place = np.frombuffer(encoded["places"][part].as_py(), np.uint32)
-                sizes = np.frombuffer(encoded["sizes"][part].as_py(), np.uint32).astype(np.int64)
-                ids.append(np.frombuffer(encoded["ids"][part].as_py(), np.uint32))
+                place = np.cumsum(_unpack(encoded["places"][part].as_py()).astype(np.int64))
+                sizes = _unpack(encoded["sizes"][part].as_py()).astype(np.int64)
+                ids.append(_unpack(encoded["ids"][part].as_py()))
                 size[place], begin[place], met[place] = sizes, at + np.cumsum(sizes) - sizes, True
                 at += len(ids[-1])
             if not met.all():
                 raise RuntimeError("the rows to encode came in another order when they were read again")
             ids = np.concatenate(ids) if ids else np.zeros(0, np.uint32)
 
-            planes = pa.decompress(block["places"], decompressed_size=block["raw"], codec="zstd", asbytes=True)
-            words = np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
-            ends = np.concatenate([[0], np.cumsum(np.frombuffer(block["sizes"], np.uint32).astype(np.int64))])
+            words = _unpack(block["places"])
+            ends = np.concatenate([[0], np.cumsum(_unpack(block["sizes"]).astype(np.int64))])
             rows = pa.ipc.open_stream(block["rows"]).read_all()
             texts, first = [], 0
             while first < rows.num_rows:
@@ -237,10 +248,9 @@ def encode(rows: DataFrame, ranks: dict[bytes, int], text: str = "text",
                .repartition(groups, "word_group")
                .mapInArrow(_encode_words(shipped), "block long, places binary, sizes binary, ids binary"))
     packed = named.mapInArrow(_pack_documents(column, pattern),
-                              "block long, n_words long, rows binary, sizes binary, raw long, places binary")
+                              "block long, n_words long, rows binary, sizes binary, places binary")
     kept = [f for f in named.schema if f.name != column]
     schema = T.StructType([*kept, T.StructField("token_ids", T.BinaryType())])
-    from pyspark.sql.pandas.types import to_arrow_schema
     joined = (packed.groupBy("block").cogroup(encoded.groupBy("block"))
               .applyInArrow(_join_ids(to_arrow_schema(schema)), schema))
     return joined.select(*[F.col(v).alias(c) for c, v in own.items() if c != text], "token_ids")
