@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from geoloom.llm import (bpe, html_text, mixing, privacy, quality, sharding, similarity_join, toxicity,
                          vector_search)
+from geoloom.llm.labelled import labelled_texts
 from geoloom.llm.storage import staged
 from geoloom.sources.tables import read_table
 
@@ -27,17 +28,15 @@ def _fold(parts: int) -> Column:
 
 
 def toxicity_training(spark: SparkSession, folder: str) -> DataFrame:
-    """(text, label) of the labelled documents outside the held-out fold, one in five."""
-    labels = read_table(spark, folder, "labels", ["doc_id", "toxic"]).where(_fold(5) != 0)
-    documents = read_table(spark, folder, "documents", ["doc_id", "text"])
-    return documents.join(labels, "doc_id").select("text", F.col("toxic").alias("label"))
+    """(text, label) of a bounded sample of the labelled documents outside the held-out fold, one in five."""
+    labels = read_table(spark, folder, "labels", ["doc_id", "toxic"]).withColumnRenamed("toxic", "label").where(_fold(5) != 0)
+    return labelled_texts(read_table(spark, folder, "documents", ["doc_id", "text"]), labels)
 
 
 def quality_training(spark: SparkSession, folder: str) -> DataFrame:
-    """(text, label) of the labelled documents outside the held-out fold, one in four."""
-    labels = read_table(spark, folder, "labels", ["doc_id", "quality"]).where(_fold(4) != 2)
-    documents = read_table(spark, folder, "documents", ["doc_id", "text"])
-    return documents.join(labels, "doc_id").select("text", F.col("quality").alias("label"))
+    """(text, label) of a bounded sample of the labelled documents outside the held-out fold, one in four."""
+    labels = read_table(spark, folder, "labels", ["doc_id", "quality"]).withColumnRenamed("quality", "label").where(_fold(4) != 2)
+    return labelled_texts(read_table(spark, folder, "documents", ["doc_id", "text"]), labels)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,5 +124,5 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Documents linked by a Jaccard similarity of 0.85 over 4-word shingles, by the smallest id they reach."""
     return (similarity_join.similarity_groups(
-        read_table(spark, folder, "documents", ["doc_id", "text"]), words=4, percent=85)
+        read_table(spark, folder, "documents", ["doc_id", "text"]), words=4, percent=85, keep_text=False)
         .select("doc_id", "n_shingles", "component_id"))

@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geoloom.llm.storage import staged
+
 #: Classifiers learn from at most about so many labelled rows.
 LABELLED_ROWS = 20_000
 
@@ -18,6 +20,18 @@ def bounded_sample(labelled: DataFrame, limit: int, seed: int = 0) -> DataFrame:
     return labelled.where(place < int(1_000_000 * share)) if share < 1 else labelled
 
 
+def labelled_texts(documents: DataFrame, labels: DataFrame, limit: int = LABELLED_ROWS, seed: int = 0) -> DataFrame:
+    """(text, label) of about ``limit`` documents, from (doc_id, text) and (doc_id, label).
+
+    The bounded sample of labels goes to the documents, so that no text is shuffled.
+    """
+    labels = labels.where("label is not null")
+    share = limit / max(1, labels.count())
+    place = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1_000_000))
+    sample = labels.where(place < int(1_000_000 * share)) if share < 1 else labels
+    return staged(documents.join(F.broadcast(sample), "doc_id").select("text", "label"), "labelled")
+
+
 def fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 1.0) -> np.ndarray:
     """Weights and, last, the intercept of a logistic regression, by Newton's method.
 
