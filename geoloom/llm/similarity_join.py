@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +28,8 @@ from geoloom.operators.components import connected_components
 
 #: Cells that estimate how many documents hold a shingle, in so many slices.
 FREQUENCY_CELLS, SLICES = 1 << 20, 64
+#: Cells that tell whose sets are needed.
+NODE_CELLS = 1 << 23
 #: Highest level, and the cost of checking a pair in terms of reading one posting.
 LEVELS, CHECK_COST = 6, 20
 
@@ -130,12 +132,33 @@ def _prefixes(words: int, percent: int, frequency):
     return post
 
 
-def _sets(words: int):
+def _node_cells(nodes: np.ndarray) -> np.ndarray:
+    return nodes & (NODE_CELLS - 1)
+
+
+def node_flags(nodes: DataFrame):
+    """NODE_CELLS flags for the column ``node``, whatever its length; nodes that share a cell pass too."""
+    cells = nodes.select(F.col("node").bitwiseAND(NODE_CELLS - 1).cast("int").alias("cell")).distinct()
+    flags = np.zeros(NODE_CELLS, bool)
+    packed = cells.mapInArrow(_packed_cells, "cells binary").collect()
+    for row in packed:
+        flags[np.frombuffer(row["cells"], np.int32)] = True
+    return nodes.sparkSession.sparkContext.broadcast(np.packbits(flags))
+
+
+def _packed_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_pydict({"cells": pa.array([batch.column(0).to_numpy().tobytes()], pa.binary())})
+
+
+def _sets(words: int, flags):
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [s for s in shingle_sets(batch.column(0), words) if len(s)]
-            yield pa.RecordBatch.from_pydict({"node": pa.array([_node(s) for s in sets], pa.int64()),
-                                              "members": pa.array([s.tobytes() for s in sets], pa.binary())})
+        wanted = np.unpackbits(flags.value)
+        for batch in batches if wanted.any() else ():
+            sets = [(n, s.tobytes()) for s in shingle_sets(batch.column(0), words)
+                    if len(s) and wanted[_node_cells(n := _node(s))]]
+            yield pa.RecordBatch.from_pydict({"node": pa.array([n for n, _ in sets], pa.int64()),
+                                              "members": pa.array([m for _, m in sets], pa.binary())})
     return hashed
 
 
@@ -154,7 +177,7 @@ def _similar(percent: int):
 
 
 def similarity_groups(rows: DataFrame, words: int = 5, percent: int = 80, text: str = "text",
-                      key: str = "doc_id") -> DataFrame:
+                      key: str = "doc_id", keep_text: bool = True) -> DataFrame:
     """``rows`` with ``n_shingles``, ``group`` and ``component_id``.
 
     Two rows are linked when their sets of distinct shingles of ``words`` words
@@ -162,42 +185,48 @@ def similarity_groups(rows: DataFrame, words: int = 5, percent: int = 80, text:
     links connect. ``component_id`` is the smallest ``key`` of the group, null if
     all are null. Null texts and texts without words have an empty set, no group
     (null), and their own key as ``component_id``. Repeated rows are in one group.
-    Columns of ``rows`` named like the new ones are replaced.
+    Without ``keep_text`` the text is left out of the result. Columns of ``rows``
+    named like the new ones are replaced.
     """
     rows = rows.drop("n_shingles", "group", "component_id")
     own = {c: f"_row_{i}" for i, c in enumerate(rows.columns)}
-    named = rows.withColumnsRenamed(own)
+    table = rows.withColumnsRenamed(own)
     id_, body = own[key], own[text]
-    texts = named.select(body)
+    texts = table.select(body)
+
+    def named(some: DataFrame) -> DataFrame:
+        return some.mapInArrow(_named(body, words), T.StructType(
+            [*some.schema, T.StructField("node", T.LongType()), T.StructField("n_shingles", T.LongType())]))
+
+    if keep_text:
+        result, names = named(table), named(table.select(id_, body)).select(id_, "node")
+    else:
+        result = names = staged(named(table).drop(own.pop(text)), "names")
 
     frequency = rows.sparkSession.sparkContext.broadcast(shingle_frequencies(texts, words))
-    posted = (texts.mapInArrow(_prefixes(words, percent, frequency),
-                               "node long, size int, level int, shingles array<long>")
-              .dropDuplicates(["node"])
-              .select("node", "size", "level", F.explode("shingles").alias("shingle")))
-    met = (posted.groupBy("shingle").agg(F.min("node").alias("least"), F.max("node").alias("greatest"))
-           .where("least < greatest").select("shingle", "least"))
-    postings = staged(posted.join(met, "shingle"), "postings")
-
-    extended = T.StructType([*named.schema, T.StructField("node", T.LongType()),
-                             T.StructField("n_shingles", T.LongType())])
-    slim = named.select(id_, body).mapInArrow(
-        _named(body, words), T.StructType([named.schema[id_], named.schema[body], *extended[-2:]]))
-    # One text for each node that shares a shingle with another.
-    wanted = (slim.where("node is not null").groupBy("node").agg(F.min(id_).alias("id"))
-              .join(postings.select("node").distinct(), "node", "left_semi").select("id").distinct())
-    sets = staged(named.join(wanted, named[id_].eqNullSafe(wanted["id"]), "left_semi").select(body)
-                  .mapInArrow(_sets(words), "node long, members binary").dropDuplicates(["node"]), "sets")
+    prefixes = texts.mapInArrow(_prefixes(words, percent, frequency),
+                                "node long, size int, level int, shingles array<long>").dropDuplicates(["node"])
+    order = Window.partitionBy("shingle").orderBy("node")
+    # Only shingles that a second set posts too are kept.
+    postings = staged(prefixes.select("node", "size", "level", F.explode("shingles").alias("shingle"))
+                      .withColumn("least", F.first("node").over(order))
+                      .withColumn("next", F.lead("node").over(order))
+                      .where("node > least or next is not null").drop("next"), "postings")
 
     def linked(pairs: DataFrame) -> DataFrame:
+        pairs = staged(pairs, "pairs")
+        met = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+        sets = staged(texts.mapInArrow(_sets(words, node_flags(met)), "node long, members binary")
+                      .dropDuplicates(["node"]), "sets")
         a = sets.select(F.col("node").alias("a"), F.col("members").alias("members_a"))
         b = sets.select(F.col("node").alias("b"), F.col("members").alias("members_b"))
         return staged(pairs.join(a, "a").join(b, "b").select("a", "b", "members_a", "members_b")
                       .mapInArrow(_similar(percent), "a long, b long"), "links")
 
     nodes = postings.select(F.col("node").alias("id")).distinct()
-    nearest = (postings.where("node > least").groupBy("node", "least").agg(F.count("*").alias("n"))
-               .groupBy("node").agg(F.max_by("least", F.struct("n", "least")).alias("b"))
+    # These pairs only save work below: what they miss is found among the open pairs.
+    nearest = (postings.where("node > least").groupBy("node", "least", "level").agg(F.count("*").alias("n"))
+               .where("n >= level").groupBy("node").agg(F.max_by("least", F.struct("n", "least")).alias("b"))
                .select(F.col("node").alias("a"), "b"))
     links = linked(nearest)
     groups = connected_components(nodes, links, src="a", dst="b")
@@ -212,12 +241,12 @@ def similarity_groups(rows: DataFrame, words: int = 5, percent: int = 80, text:
                   .where("n >= level").select("a", "b"))
     groups = connected_components(nodes, links.unionByName(linked(open_pairs)), src="a", dst="b")
 
-    named_groups = (slim.where("node is not null").groupBy("node").agg(F.min(id_).alias("least"))
-                    .join(groups.withColumnRenamed("id", "node"), "node", "left")
-                    .select("node", "least", F.coalesce("component", "node").alias("group")))
-    least = named_groups.groupBy("group").agg(F.min("least").alias("component_id"))
-    found = named_groups.select("node", "group").join(least, "group")
-    return (named.mapInArrow(_named(body, words), extended).join(found, "node", "left")
+    grouped = (names.where("node is not null").groupBy("node").agg(F.min(id_).alias("least"))
+               .join(groups.withColumnRenamed("id", "node"), "node", "left")
+               .select("node", "least", F.coalesce("component", "node").alias("group")))
+    least = grouped.groupBy("group").agg(F.min("least").alias("component_id"))
+    found = grouped.select("node", "group").join(least, "group")
+    return (result.join(found, "node", "left")
             .select(*[F.col(v).alias(c) for c, v in own.items()], "n_shingles", "group",
                     F.when(F.col("node").isNull(), F.col(id_)).otherwise(F.col("component_id"))
                     .alias("component_id")))
