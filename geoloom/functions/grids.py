@@ -23,6 +23,16 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def decimal_number(text) -> Column:
+    """A double from decimal text, spaces around it allowed; null for any other text.
+
+    A cast alone would also read type suffixes and hexadecimal numbers.
+    """
+    text = F.trim(text)
+    plain = text.rlike(r"^[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?$")
+    return F.when(plain, text.try_cast("double"))
+
+
 def valid_point(lon, lat) -> Column:
     """True when both coordinates are non-null, not NaN and in range."""
     lon, lat = _col(lon), _col(lat)

@@ -50,7 +50,9 @@ class Grid:
     def __init__(self, size_deg: float):
         self.size = float(size_deg)
         self.rows = int(math.ceil(180.0 / self.size))
-        self.cols = int(math.ceil(360.0 / self.size))
+        # Whole columns around the earth, so that the last one touches the first.
+        self.cols = max(1, int(math.floor(360.0 / self.size)))
+        self.width = 360.0 / self.cols
 
     @classmethod
     def for_radius(cls, radius_m: float, min_size_deg: float = 1e-4) -> "Grid":
@@ -61,7 +63,7 @@ class Grid:
         return F.least(F.greatest(r, F.lit(0)), F.lit(self.rows - 1))
 
     def _col(self, lon: Column) -> Column:
-        c = F.floor((lon + F.lit(180.0)) / F.lit(self.size))
+        c = F.floor((lon + F.lit(180.0)) / F.lit(self.width))
         return F.least(F.greatest(c, F.lit(0)), F.lit(self.cols - 1))
 
     def cell(self, lon: Column, lat: Column) -> Column:
@@ -75,8 +77,8 @@ class Grid:
         r0 = self._row(lat - F.lit(dlat))
         r1 = self._row(lat + F.lit(dlat))
         dlon = lon_half_span_deg(lat, radius_m)
-        c0 = F.floor((lon - dlon + F.lit(180.0)) / F.lit(self.size))
-        c1 = F.floor((lon + dlon + F.lit(180.0)) / F.lit(self.size))
+        c0 = F.floor((lon - dlon + F.lit(180.0)) / F.lit(self.width))
+        c1 = F.floor((lon + dlon + F.lit(180.0)) / F.lit(self.width))
         all_cols = (dlon >= F.lit(180.0)) | (c1 - c0 >= F.lit(self.cols - 1))
         cols = F.when(all_cols, F.sequence(F.lit(0).cast("long"), F.lit(self.cols - 1).cast("long"))) \
             .otherwise(F.array_distinct(F.transform(
@@ -94,8 +96,8 @@ class Grid:
         r1 = self._row(ymax + F.lit(dlat))
         far_lat = F.greatest(F.abs(ymin), F.abs(ymax))
         dlon = lon_half_span_deg(far_lat, margin_m) if margin_m > 0 else F.lit(0.0)
-        c0 = F.floor((xmin - dlon + F.lit(180.0)) / F.lit(self.size))
-        c1 = F.floor((xmax + dlon + F.lit(180.0)) / F.lit(self.size))
+        c0 = F.floor((xmin - dlon + F.lit(180.0)) / F.lit(self.width))
+        c1 = F.floor((xmax + dlon + F.lit(180.0)) / F.lit(self.width))
         all_cols = (dlon >= F.lit(180.0)) | (c1 - c0 >= F.lit(self.cols - 1))
         cols = F.when(all_cols, F.sequence(F.lit(0).cast("long"), F.lit(self.cols - 1).cast("long"))) \
             .otherwise(F.array_distinct(F.transform(

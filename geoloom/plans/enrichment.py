@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geoloom.functions import geometry as G
-from geoloom.functions.grids import valid_point
+from geoloom.functions.grids import decimal_number, valid_point
 from geoloom.operators.containment import contains_join
 from geoloom.operators.requests import clean_text, latest_versions
 from geoloom.plans.layers import parsed_layer
@@ -51,8 +51,8 @@ def boundary_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     dropped; the point is written back as WKT.
     """
     pts = read_table(spark, folder, "address_points", ["pbkey", "lon", "lat"]).select(
-        "pbkey", F.trim("lon").try_cast("double").alias("lon"),
-        F.trim("lat").try_cast("double").alias("lat"))
+        "pbkey", decimal_number("lon").alias("lon"),
+        decimal_number("lat").alias("lat"))
     lay = boundaries(spark, folder, *boundary_fields())
     out = contains_join(pts, lay, "lon", "lat")
     wkt = F.concat(F.lit("POINT ("), F.col("lon").cast("string"), F.lit(" "),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from geoloom.functions import geometry as G
 from geoloom.functions import grids
-from geoloom.functions.grids import valid_point
+from geoloom.functions.grids import decimal_number, valid_point
 from geoloom.sources.tables import read_table
 
 # Geometry column and format of each layer table.
@@ -160,8 +160,8 @@ def cell_of_point(spark: SparkSession, folder: str, precision: int = 8) -> DataF
 def prepare_points(spark: SparkSession, folder: str) -> DataFrame:
     """Address point text coordinates to checked doubles with a validity flag."""
     p = read_table(spark, folder, "address_points", ["pbkey", "lon", "lat"])
-    lon = F.trim("lon").try_cast("double")
-    lat = F.trim("lat").try_cast("double")
+    lon = decimal_number("lon")
+    lat = decimal_number("lat")
     lon_ok = lon.isNotNull() & ~F.isnan(lon) & lon.between(-180.0, 180.0)
     lat_ok = lat.isNotNull() & ~F.isnan(lat) & lat.between(-90.0, 90.0)
     out = p.select("pbkey", F.when(lon_ok, lon).alias("lon"), F.when(lat_ok, lat).alias("lat"))

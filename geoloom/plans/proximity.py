@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoloom.functions.grids import valid_point
+from geoloom.functions.grids import decimal_number, valid_point
 from geoloom.functions.sphere import metres
 from geoloom.operators.proximity import (distance_join, nearest,
                                          nearest_over_all)
@@ -27,8 +27,8 @@ def address_points_xy(spark: SparkSession, folder: str, *cols: str,
     pts = read_table(spark, folder, "address_points")
     if buildings_only:
         pts = pts.where(F.col("type") == F.lit("P"))
-    lon = F.trim("lon").try_cast("double")
-    lat = F.trim("lat").try_cast("double")
+    lon = decimal_number("lon")
+    lat = decimal_number("lat")
     return (pts.select("pbkey", *cols, lon.alias("lon"), lat.alias("lat"))
             .where(valid_point("lon", "lat")))
 

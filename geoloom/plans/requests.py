@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geoloom.functions import grids
-from geoloom.functions.grids import valid_point
+from geoloom.functions.grids import decimal_number, valid_point
 from geoloom.operators.requests import AGENCIES, clean_text, latest_versions
 from geoloom.plans.oracle_sql import (LATEST_REQUESTS_SQL, duck_geohash,
                                       duck_geohash_wkt, duck_valid)
@@ -191,8 +191,8 @@ def top_request_addresses(spark: SparkSession, folder: str, top: int = 20) -> Da
 
 def parsed_address_points(spark: SparkSession, folder: str, *extra: str) -> DataFrame:
     pts = read_table(spark, folder, "address_points")
-    lon = F.trim("lon").try_cast("double")
-    lat = F.trim("lat").try_cast("double")
+    lon = decimal_number("lon")
+    lat = decimal_number("lat")
     ok = valid_point(lon, lat)
     return pts.select("pbkey", *extra, F.when(ok, lon).alias("x"), F.when(ok, lat).alias("y"))
 
