@@ -29,13 +29,15 @@ def _fold(parts: int) -> Column:
 
 def toxicity_training(spark: SparkSession, folder: str) -> DataFrame:
     """(text, label) of a bounded sample of the labelled documents outside the held-out fold, one in five."""
-    labels = read_table(spark, folder, "labels", ["doc_id", "toxic"]).withColumnRenamed("toxic", "label").where(_fold(5) != 0)
+    labels = read_table(spark, folder, "labels", ["doc_id", "toxic"]).withColumnRenamed("toxic", "label")
+    labels = labels.where(_fold(5) != 0)
     return labelled_texts(read_table(spark, folder, "documents", ["doc_id", "text"]), labels)
 
 
 def quality_training(spark: SparkSession, folder: str) -> DataFrame:
     """(text, label) of a bounded sample of the labelled documents outside the held-out fold, one in four."""
-    labels = read_table(spark, folder, "labels", ["doc_id", "quality"]).withColumnRenamed("quality", "label").where(_fold(4) != 2)
+    labels = read_table(spark, folder, "labels", ["doc_id", "quality"]).withColumnRenamed("quality", "label")
+    labels = labels.where(_fold(4) != 2)
     return labelled_texts(read_table(spark, folder, "documents", ["doc_id", "text"]), labels)
 
 
