@@ -10,6 +10,14 @@ A pair needs as many shared prefix shingles as the lower level of the two.
 Only groups are asked for, so pairs inside a group need no check. Each node is
 first checked against the smallest node it meets; the groups that this gives
 then leave few pairs, those between different groups, to be counted and checked.
+
+Where many sets share a shingle (variants of one text, a passage in wide use),
+pairs would grow with the square of their number. There every set is compared
+with one central set only, which leaves its differences from it: shingles that
+just one of the two has. Two sets differ from each other by what is in only one
+of their lists of differences, so similar sets have most of these in common, and
+a join on the rarest differences finds the pairs. Two sets that are both similar
+to the central one are in its group already.
 """
 
 from __future__ import annotations
@@ -32,6 +40,8 @@ FREQUENCY_CELLS, SLICES = 1 << 20, 64
 NODE_CELLS = 1 << 23
 #: Highest level, and the cost of checking a pair in terms of reading one posting.
 LEVELS, CHECK_COST = 6, 20
+#: Sets that share a shingle are paired up to this number, and compared through a central set beyond it.
+PAIRED = 16
 
 
 def _node(shingles: np.ndarray) -> int:
@@ -162,18 +172,79 @@ def _sets(words: int, flags):
     return hashed
 
 
-def _similar(percent: int):
-    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def differences(one: np.ndarray, central: np.ndarray, frequency: np.ndarray) -> np.ndarray:
+    """Shingles that only one of two sets has, those expected in few such lists first.
+
+    Other sets around the central one lack a shingle of it the more often, the
+    rarer it is among its shingles. The order depends on the central set alone.
+    """
+    added = np.setdiff1d(one, central, assume_unique=True)
+    missing = np.setdiff1d(central, one, assume_unique=True)
+    often = frequency[_cells(central)].max() - frequency[_cells(missing)]
+    both = np.concatenate([added, missing])
+    return both[np.lexsort((both, np.concatenate([frequency[_cells(added)], often])))]
+
+
+def _compared(percent: int, frequency):
+    def first_differences(a: np.ndarray, b: np.ndarray, apart: int, similar: bool) -> np.ndarray:
+        # By the bounds in `pairs_by_difference`: half of them, if the other set must be far from the central one.
+        most = len(a) * (100 - percent) // percent
+        if similar:
+            most = (apart + max(len(a) - len(b), 0) * (100 - percent) // (100 + percent) + 1) // 2
+        return differences(a, b, frequency.value)[:most + 1].view(np.int64)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for a, b in zip(batch.column("members_a"), batch.column("members_b")):
-                a, b = (np.frombuffer(x.as_py(), np.uint64) for x in (a, b))
+            rows = []
+            for i, central in enumerate(batch.column("central").to_pylist()):
+                a, b = (np.frombuffer(batch.column(c)[i].as_py(), np.uint64) for c in ("members_a", "members_b"))
                 both = np.concatenate([a, b])
                 both.sort()
-                shared = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * shared >= percent * (len(both) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-    return similar
+                apart = len(both) - 2 * int((both[1:] == both[:-1]).sum())
+                similar = apart * (100 + percent) <= len(both) * (100 - percent)
+                if similar or central:
+                    rows.append((i, similar, len(a), apart,
+                                 first_differences(a, b, apart, similar) if central else None))
+            i, similar, size, apart, first = zip(*rows) if rows else [()] * 5
+            kept = batch.select(["a", "b"]).take(pa.array(i, pa.int64()))
+            yield pa.RecordBatch.from_arrays(
+                [*kept.columns, pa.array(similar, pa.bool_()), pa.array(size, pa.int64()),
+                 pa.array(apart, pa.int64()), pa.array(first, pa.list_(pa.int64()))],
+                ["a", "b", "similar", "size", "apart", "first"])
+    return compare
+
+
+def central_sets(postings: DataFrame) -> DataFrame:
+    """(a, b): every set of ``postings`` with the central set ``b`` of each of its shingles.
+
+    Of the sets that hold a shingle, the central one has the greatest part of its shingles in ``postings``.
+    """
+    weight = postings.groupBy("node").agg((F.count("*") / F.first("size")).alias("weight"))
+    central = (postings.join(weight, "node").groupBy("shingle")
+               .agg(F.max_by("node", F.struct("weight", "node")).alias("b")))
+    return (postings.join(central, "shingle").where("node <> b")
+            .select(F.col("node").alias("a"), "b").distinct())
+
+
+def pairs_by_difference(compared: DataFrame, percent: int) -> DataFrame:
+    """(a, b): sets around one central set that can be similar, unless both are similar to it.
+
+    Similar sets differ in at most ``m = (100 - percent) / (100 + percent)`` of
+    their summed sizes. If x and y are their distances from the central set, they
+    share (x + y - m) / 2 differences from it or more, so the first they share is
+    among the first (x - y + m) / 2 + 1 of the one and (y - x + m) / 2 + 1 of the other.
+    """
+    one = (compared.where("first is not null")
+           .select("a", F.col("b").alias("central"), "similar", "size", "apart",
+                   F.posexplode("first").alias("place", "shingle")))
+    other = one.select("central", "shingle",
+                       *[F.col(c).alias(f"{c}_b") for c in ("a", "similar", "size", "apart", "place")])
+    most = f"((size + size_b) * {100 - percent}) div {100 + percent}"
+    near = F.expr(f"""a < a_b and not (similar and similar_b)
+        and 100 * least(size, size_b) >= {percent} * greatest(size, size_b)
+        and 2 * place <= apart - apart_b + {most} and 2 * place_b <= apart_b - apart + {most}""")
+    return (one.join(other, (one["central"] == other["central"]) & (one["shingle"] == other["shingle"]) & near)
+            .select("a", F.col("a_b").alias("b")).distinct())
 
 
 def similarity_groups(rows: DataFrame, words: int = 5, percent: int = 80, text: str = "text",
@@ -206,32 +277,36 @@ def similarity_groups(rows: DataFrame, words: int = 5, percent: int = 80, text:
     frequency = rows.sparkSession.sparkContext.broadcast(shingle_frequencies(texts, words))
     prefixes = texts.mapInArrow(_prefixes(words, percent, frequency),
                                 "node long, size int, level int, shingles array<long>").dropDuplicates(["node"])
-    order = Window.partitionBy("shingle").orderBy("node")
+    holders = Window.partitionBy("shingle")
     # Only shingles that a second set posts too are kept.
     postings = staged(prefixes.select("node", "size", "level", F.explode("shingles").alias("shingle"))
-                      .withColumn("least", F.first("node").over(order))
-                      .withColumn("next", F.lead("node").over(order))
-                      .where("node > least or next is not null").drop("next"), "postings")
+                      .withColumn("least", F.min("node").over(holders))
+                      .withColumn("holders", F.count("*").over(holders))
+                      .where("holders > 1"), "postings")
+    few, many = postings.where(f"holders <= {PAIRED}"), postings.where(f"holders > {PAIRED}")
 
-    def linked(pairs: DataFrame) -> DataFrame:
+    def compared(pairs: DataFrame) -> DataFrame:
         pairs = staged(pairs, "pairs")
         met = pairs.select(F.explode(F.array("a", "b")).alias("node"))
         sets = staged(texts.mapInArrow(_sets(words, node_flags(met)), "node long, members binary")
                       .dropDuplicates(["node"]), "sets")
         a = sets.select(F.col("node").alias("a"), F.col("members").alias("members_a"))
         b = sets.select(F.col("node").alias("b"), F.col("members").alias("members_b"))
-        return staged(pairs.join(a, "a").join(b, "b").select("a", "b", "members_a", "members_b")
-                      .mapInArrow(_similar(percent), "a long, b long"), "links")
+        return staged(pairs.join(a, "a").join(b, "b").select("a", "b", "central", "members_a", "members_b")
+                      .mapInArrow(_compared(percent, frequency), "a long, b long, similar boolean, size long, "
+                                  "apart long, first array<long>"), "compared")
 
     nodes = postings.select(F.col("node").alias("id")).distinct()
     # These pairs only save work below: what they miss is found among the open pairs.
-    nearest = (postings.where("node > least").groupBy("node", "least", "level").agg(F.count("*").alias("n"))
+    nearest = (few.where("node > least").groupBy("node", "least", "level").agg(F.count("*").alias("n"))
                .where("n >= level").groupBy("node").agg(F.max_by("least", F.struct("n", "least")).alias("b"))
                .select(F.col("node").alias("a"), "b"))
-    links = linked(nearest)
+    first = compared(nearest.withColumn("central", F.lit(False))
+                     .unionByName(central_sets(many).withColumn("central", F.lit(True))))
+    links = first.where("similar").select("a", "b")
     groups = connected_components(nodes, links, src="a", dst="b")
 
-    placed = postings.join(groups.withColumnRenamed("id", "node"), "node").drop("least")
+    placed = few.join(groups.withColumnRenamed("id", "node"), "node").drop("least", "holders")
     other = placed.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("node", "size", "level", "component")])
     open_pairs = (placed.join(other, "shingle")
                   .where("component <> component_b and node < node_b")
@@ -239,7 +314,10 @@ def similarity_groups(rows: DataFrame, words: int = 5, percent: int = 80, text:
                   .groupBy(F.col("node").alias("a"), F.col("node_b").alias("b"))
                   .agg(F.count("*").alias("n"), F.min(F.least("level", "level_b")).alias("level"))
                   .where("n >= level").select("a", "b"))
-    groups = connected_components(nodes, links.unionByName(linked(open_pairs)), src="a", dst="b")
+    rest = compared(open_pairs.unionByName(pairs_by_difference(first, percent)).distinct()
+                    .withColumn("central", F.lit(False)))
+    groups = connected_components(nodes, links.unionByName(rest.where("similar").select("a", "b")),
+                                  src="a", dst="b")
 
     grouped = (names.where("node is not null").groupBy("node").agg(F.min(id_).alias("least"))
                .join(groups.withColumnRenamed("id", "node"), "node", "left")

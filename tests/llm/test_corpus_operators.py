@@ -155,12 +155,8 @@ def near_copies(seed, n):
     return texts[:n]
 
 
-@pytest.mark.parametrize("words, percent", [(4, 85), (5, 80), (1, 60)])
-def test_groups_match_all_pairs(spark, words, percent):
-    texts = near_copies(words, 400) + [None, "", "  \n", "Two Words", "two\twords", "two words more", "é É"]
-    rows = [(i * 3, t, "x", "y") for i, t in enumerate(texts)]
-    table = spark.createDataFrame(rows, "doc_id long, text string, node string, component_id string")
-    sets = {i * 3: plain_set(t, words) for i, t in enumerate(texts)}
+def plain_groups(sets, percent):
+    """The least id of each id's group, from all pairs."""
     root = {i: i for i in sets}
 
     def find(i):
@@ -173,13 +169,51 @@ def test_groups_match_all_pairs(spark, words, percent):
         if shared and 100 * shared >= percent * len(sets[a] | sets[b]):
             low, high = sorted((find(a), find(b)))
             root[high] = low
+    return {i: find(i) for i in sets}
+
+
+@pytest.mark.parametrize("words, percent", [(4, 85), (5, 80), (1, 60)])
+def test_groups_match_all_pairs(spark, words, percent):
+    texts = near_copies(words, 400) + [None, "", "  \n", "Two Words", "two\twords", "two words more", "é É"]
+    rows = [(i * 3, t, "x", "y") for i, t in enumerate(texts)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, node string, component_id string")
+    sets = {i * 3: plain_set(t, words) for i, t in enumerate(texts)}
+    least = plain_groups(sets, percent)
     got = similarity_join.similarity_groups(table, words, percent).collect()
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == {
-        i: (len(s), find(i)) for i, s in sets.items()}
+        i: (len(s), least[i]) for i, s in sets.items()}
     assert len(got) == len(rows) and all(r["node"] == "x" for r in got)
     assert all((r["group"] is None) == (not sets[r["doc_id"]]) for r in got)
 
 
+def variants(seed, n):
+    """Texts around a few models, each a few changed, added or lost words away from one of them or from a variant."""
+    rng = random.Random(seed)
+    first = [f"m{i}" for i in range(120)]
+    models = [first, first[:100] + [f"k{i}" for i in range(30)], first[40:] + [f"j{i}" for i in range(20)]]
+    texts = []
+    for i in range(n):
+        words = list(rng.choice(models))
+        for _ in range(rng.randint(1, 6)):
+            place = rng.randrange(len(words))
+            words[place:place + rng.randint(0, 2)] = [f"e{rng.randrange(40)}"] * rng.randint(0, 2)
+        texts.append(" ".join(words))
+        if rng.random() < 0.1:
+            models.append(words)
+    return texts
+
+
+@pytest.mark.parametrize("words, percent", [(4, 85), (5, 80), (2, 90)])
+def test_many_variants_of_one_text_match_all_pairs(spark, words, percent):
+    texts = variants(percent, 300)
+    sets = {i: plain_set(t, words) for i, t in enumerate(texts)}
+    least = plain_groups(sets, percent)
+    assert 3 < len(set(least.values())) < 290
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = similarity_join.similarity_groups(table, words, percent).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == least
+
+
 def test_repeated_and_null_ids_are_grouped(spark):
     text = "one two three four five six seven"
     rows = [(4, text), (4, text), (None, text), (9, text + " "), (None, "apart from all the other texts here")]
