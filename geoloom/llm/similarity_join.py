@@ -41,7 +41,8 @@ NODE_CELLS = 1 << 23
 #: Highest level, and the cost of checking a pair in terms of reading one posting.
 LEVELS, CHECK_COST = 6, 20
 #: Sets that share a shingle are paired up to this number, and compared through a central set beyond it.
-PAIRED = 16
+#: A set so compared posts a fifth of its size again, which is dearer than a few dozen pairs.
+PAIRED = 32
 
 
 def _node(shingles: np.ndarray) -> int:
