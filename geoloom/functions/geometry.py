@@ -91,17 +91,29 @@ _NUM = r"[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?"
 
 
 def _wkt_json(body: Column) -> Column:
+    """The coordinates as JSON arrays, with numbers in the one form that JSON allows."""
+    for pattern, plain in ((r"(?<![0-9.eE])\+", ""), (r"(?<![0-9])\.", "0."), (r"\.(?![0-9])", ".0"),
+                           (r"(?<![0-9.])0+(?=[0-9])", "")):
+        body = F.regexp_replace(body, pattern, plain)
     pairs = F.regexp_replace(body, rf"({_NUM})\s+({_NUM})", "[$1,$2]")
-    return F.regexp_replace(F.regexp_replace(pairs, r"\(", "["), r"\)", "]")
+    return F.translate(pairs, "()", "[]")
+
+
+def _wkt_shape(body: Column) -> Column:
+    """The nesting alone: ``(p)`` for a list of positions, ``((p))`` for a list of such lists."""
+    shape = F.regexp_replace(body, rf"{_NUM}\s+{_NUM}", "p")
+    for repeat in (",p", ",(p)", ",((p))"):
+        shape = F.replace(shape, F.lit(repeat), F.lit(""))
+    return shape
 
 
 def parse_wkt(text) -> Column:
     """Parse OGC WKT (keywords in any case) into struct<geom, error>."""
     text = _col(text)
-    t = F.trim(text)
-    kw = F.upper(F.regexp_extract(t, r"^([A-Za-z]+)", 1))
-    body = F.regexp_extract(t, r"^[A-Za-z]+\s*(.*)$", 1)
-    is_empty = F.upper(F.trim(body)) == F.lit("EMPTY")
+    kw = F.upper(F.regexp_extract(text, r"^\s*([A-Za-z]+)", 1))
+    body = F.regexp_replace(F.regexp_extract(text, r"(?s)^\s*[A-Za-z]+(.*)$", 1), r"\s*([(),])\s*", "$1")
+    shape = _wkt_shape(body)
+    is_empty = F.upper(body).rlike(r"^\s+EMPTY\s*$")
     js = _wkt_json(body)
     pt = F.from_json(js, LINE)
     line = F.from_json(js, LINE)
@@ -130,22 +142,54 @@ def parse_wkt(text) -> Column:
           .when(kw == "MULTILINESTRING", F.forall(mline, lambda ln: _line_ok(ln)))
           .when(kw == "POLYGON", _polygon_ok(poly))
           .when(kw == "MULTIPOLYGON", F.forall(mpoly, _polygon_ok)))
-    return _checked(kind, geom, ok, text.isNotNull())
+    nested = (F.when(kw.isin("POINT", "LINESTRING"), shape == "(p)")
+              .when(kw == "MULTIPOINT", shape.isin("(p)", "((p))"))
+              .when(kw.isin("POLYGON", "MULTILINESTRING"), shape == "((p))")
+              .when(kw == "MULTIPOLYGON", shape == "(((p)))"))
+    return _checked(kind, geom, ok & (is_empty | nested), text.isNotNull())
 
 
 # --- GeoJSON ---------------------------------------------------------------------------
 
 def parse_geojson(text) -> Column:
-    """Parse an RFC 7946 geometry object into struct<geom, error>."""
+    """Parse an RFC 7946 geometry object into struct<geom, error>.
+
+    Altitudes are left out. The members of a GeometryCollection (one level) are
+    gathered in one value of that kind.
+    """
     text = _col(text)
-    top = F.from_json(text, "type string, coordinates string")
-    typ = top["type"]
-    c = top["coordinates"]
-    pt = F.from_json(c, COORD)
-    line = F.from_json(c, LINE)
-    poly = F.from_json(c, POLY)
-    mline = F.from_json(c, T.ArrayType(LINE))
-    mpoly = F.from_json(c, T.ArrayType(POLY))
+    # Read as the only element of an array, so that text after the object is an error.
+    member = "type:string,coordinates:string"
+    read = F.from_json(F.concat(F.lit("["), text, F.lit("]")),
+                       f"array<struct<{member},geometries:array<struct<{member}>>>>")
+    top = F.when(F.size(read) == 1, read[0])
+    single = _geojson_member(top["type"], top["coordinates"])
+    members = F.transform(top["geometries"], lambda m: _geojson_member(m["type"], m["coordinates"]))
+    gathered = make_geometry("GeometryCollection", *(
+        F.flatten(members["geom"][part]) for part in ("points", "lines", "polygons")))
+    collection = _checked(F.lit("GeometryCollection"), gathered, F.forall(members, lambda m: ~m["error"]),
+                          text.isNotNull())
+    return F.when(top["type"] == "GeometryCollection", collection).otherwise(
+        F.struct(single["geom"].alias("geom"), (text.isNotNull() & single["geom"].isNull()).alias("error")))
+
+
+def _position(p: Column) -> Column:
+    """Longitude and latitude of a position; null if it has fewer numbers or other values."""
+    return F.when((F.size(p) >= 2) & F.forall(p, lambda v: v.isNotNull()), F.slice(p, 1, 2))
+
+
+def _geojson_member(typ: Column, c: Column) -> Column:
+    """struct<geom, error> of a geometry's type and its coordinates as JSON text."""
+    def flat(line):
+        return F.transform(line, _position)
+
+    def nested(lines):
+        return F.transform(lines, flat)
+    pt = _position(F.from_json(c, COORD))
+    line = flat(F.from_json(c, LINE))
+    poly = nested(F.from_json(c, POLY))
+    mline = nested(F.from_json(c, T.ArrayType(LINE)))
+    mpoly = F.transform(F.from_json(c, T.ArrayType(POLY)), nested)
     kinds = ["Point", "LineString", "Polygon", "MultiPoint", "MultiLineString", "MultiPolygon"]
     kind = F.when(typ.isin(kinds), typ)
     geom = (F.when(typ == "Point", make_geometry(kind, points=F.array(pt)))
@@ -160,7 +204,7 @@ def parse_geojson(text) -> Column:
           .when(typ == "MultiLineString", F.forall(mline, lambda ln: _line_ok(ln)))
           .when(typ == "Polygon", _polygon_ok(poly))
           .when(typ == "MultiPolygon", F.forall(mpoly, _polygon_ok)))
-    return _checked(kind, geom, ok, text.isNotNull())
+    return _checked(kind, geom, ok, F.lit(True))
 
 
 # --- KML ---------------------------------------------------------------------------------

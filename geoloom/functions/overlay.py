@@ -35,6 +35,19 @@ def _seg(a: Column, b: Column) -> Column:
     return F.struct(a[0].alias("ax"), a[1].alias("ay"), b[0].alias("bx"), b[1].alias("by"))
 
 
+def let(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` computed once, also where Spark copies the result into a filter."""
+    return F.transform(F.array(value), body)[0]
+
+
+def near_box(segs: Column, box: Column) -> Column:
+    """The edges whose own box comes within a hair of ``box``; no other edge can meet what lies in it."""
+    return F.filter(segs, lambda s: (F.greatest(s["ax"], s["bx"]) >= box["xmin"] - 1e-9)
+                    & (F.least(s["ax"], s["bx"]) <= box["xmax"] + 1e-9)
+                    & (F.greatest(s["ay"], s["by"]) >= box["ymin"] - 1e-9)
+                    & (F.least(s["ay"], s["by"]) <= box["ymax"] + 1e-9))
+
+
 def planar_segments(geom) -> Column:
     """Edges of all rings (shells counter-clockwise, holes clockwise) and lines.
 
@@ -140,11 +153,13 @@ def _on_edge(p: Column, u: Column) -> Column:
 def piece_class(p: Column, other_segs: Column, other_geom: Column) -> Column:
     """Class of one piece against another geometry (see classify)."""
     dx, dy = p["bx"] - p["ax"], p["by"] - p["ay"]
-    on = F.filter(other_segs, lambda u: _on_edge(p, u))
-    same = F.exists(on, lambda u: (dx * (u["bx"] - u["ax"]) + dy * (u["by"] - u["ay"])) > 0)
-    return (F.when(same, F.lit("same")).when(F.size(on) > 0, F.lit("opposite"))
-            .when(contains_point(other_geom, p["mx"], p["my"]), F.lit("in"))
-            .otherwise(F.lit("out")))
+
+    def chosen(on):
+        same = F.exists(on, lambda u: (dx * (u["bx"] - u["ax"]) + dy * (u["by"] - u["ay"])) > 0)
+        return (F.when(same, F.lit("same")).when(F.size(on) > 0, F.lit("opposite"))
+                .when(contains_point(other_geom, p["mx"], p["my"]), F.lit("in"))
+                .otherwise(F.lit("out")))
+    return let(F.filter(other_segs, lambda u: _on_edge(p, u)), chosen)
 
 
 def classify(pieces: Column, other_segs: Column, other_geom: Column) -> Column:
@@ -154,14 +169,8 @@ def classify(pieces: Column, other_segs: Column, other_geom: Column) -> Column:
     the opposite way), 'in' or 'out'.
     """
     def one(p):
-        dx, dy = p["bx"] - p["ax"], p["by"] - p["ay"]
-        on = F.filter(other_segs, lambda u: _on_edge(p, u))
-        same = F.exists(on, lambda u: (dx * (u["bx"] - u["ax"]) + dy * (u["by"] - u["ay"])) > 0)
-        cls = (F.when(same, F.lit("same")).when(F.size(on) > 0, F.lit("opposite"))
-               .when(contains_point(other_geom, p["mx"], p["my"]), F.lit("in"))
-               .otherwise(F.lit("out")))
         return F.struct(p["ax"].alias("ax"), p["ay"].alias("ay"), p["bx"].alias("bx"),
-                        p["by"].alias("by"), cls.alias("cls"))
+                        p["by"].alias("by"), piece_class(p, other_segs, other_geom).alias("cls"))
     return F.transform(pieces, one)
 
 

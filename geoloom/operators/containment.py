@@ -10,8 +10,9 @@ so a typical polygon covers a handful of cells.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from geoloom.functions import geometry as G
 from geoloom.functions.grids import valid_point
@@ -47,7 +48,7 @@ def contains_join(points: DataFrame, layer: DataFrame, x: str, y: str,
     the result carries every column of both sides except ``geom``.
     """
     grid = grid or layer_grid(layer, geom)
-    cover = sized_side(cover_cells(layer.where(F.col(geom).isNotNull()), grid, geom))
+    cover = sized_side(cover_cells(layer.where(F.col(geom).isNotNull()), grid, geom), geom)
     px, py = F.col(x), F.col(y)
     binned = points.withColumn("_pcell", grid.cell(px, py))
     inside_box = (px >= F.col("_b.xmin")) & (px <= F.col("_b.xmax")) \
@@ -65,5 +66,26 @@ def contains_join(points: DataFrame, layer: DataFrame, x: str, y: str,
     return matched.unionByName(lone).drop("_pcell", "_cell", "_b", geom)
 
 
+def spatial_search(points: DataFrame, layer: DataFrame, x: str, y: str, accept: Column,
+                   fields: list[str], schema: T.StructType, geom: str = "geom") -> DataFrame:
+    """Points with ``fields`` of every layer feature that ``accept`` takes.
+
+    ``accept`` is a condition on columns of both sides. It is asked only about features
+    whose bounding box holds the point; equalities in it become keys of the join. The
+    fields are cast to the types of ``schema`` and named as there, in the same order.
+    Column names of the sides must not clash. Points without a match are dropped.
+    """
+    if len(fields) != len(schema.fields):
+        raise ValueError("schema must have one field for each of fields")
+    grid = layer_grid(layer, geom)
+    cover = sized_side(cover_cells(layer.where(F.col(geom).isNotNull()), grid, geom), geom)
+    binned = points.withColumn("_pcell", grid.cell(F.col(x), F.col(y)))
+    in_box = (F.col(x).between(F.col("_b.xmin"), F.col("_b.xmax"))
+              & F.col(y).between(F.col("_b.ymin"), F.col("_b.ymax")))
+    found = binned.join(cover, (F.col("_pcell") == F.col("_cell")) & in_box & accept)
+    return found.select(*points.columns, *(F.col(name).cast(field.dataType).alias(field.name)
+                                           for name, field in zip(fields, schema.fields)))
+
+
 def valid_points(df: DataFrame, x: str, y: str) -> DataFrame:
     return df.where(valid_point(x, y))

@@ -29,7 +29,7 @@ def within_distance(points: DataFrame, layer: DataFrame, x: str, y: str, radius_
     prepared = (layer.where(F.col(geom).isNotNull())
                 .withColumn("_verts", G.sphere_vertices(geom))
                 .withColumn("_segs", G.sphere_segments(geom)))
-    cover = sized_side(cover_cells(prepared, grid, geom, margin_m=radius_m))
+    cover = sized_side(cover_cells(prepared, grid, geom, margin_m=radius_m), geom)
     px, py, pz = G.point_vector(x, y)
     binned = (points.withColumn("_pcell", grid.cell(F.col(x), F.col(y)))
               .withColumn("_px", px).withColumn("_py", py).withColumn("_pz", pz))
@@ -66,12 +66,18 @@ def feature_pairs_within(left: DataFrame, right: DataFrame, left_key: str, right
     rc = (cover_cells(prep(right, "r"), grid).withColumnRenamed("geom", "geom_r")
           .withColumnRenamed("_cell", "cell").withColumnRenamed("_b", "br"))
     joined = lc.join(rc, "cell")
-    # Lowest shared cell: the cell of the lower-left corner of the overlap of
-    # the two cell ranges.
-    first = F.array_min(F.array_intersect(
-        grid.box_cover(F.col("bl.xmin"), F.col("bl.ymin"), F.col("bl.xmax"), F.col("bl.ymax"), radius_m),
-        grid.box_cover(F.col("br.xmin"), F.col("br.ymin"), F.col("br.xmax"), F.col("br.ymax"))))
-    return joined.where(F.col("cell") == first).drop("cell", "bl", "br")
+    dlat = radius_degrees(radius_m) + 1e-9
+    meet = (F.col("bl.ymin") - dlat <= F.col("br.ymax")) & (F.col("br.ymin") <= F.col("bl.ymax") + dlat)
+    if radius_m == 0:
+        # Longitudes are compared only here: a grown box may reach across the date line.
+        meet &= (F.col("bl.xmin") <= F.col("br.xmax")) & (F.col("br.xmin") <= F.col("bl.xmax"))
+        # Boxes that meet share a block of cells, whose first is that of the shared corner.
+        first = grid.cell(F.greatest("bl.xmin", "br.xmin"), F.greatest("bl.ymin", "br.ymin"))
+    else:
+        first = F.array_min(F.array_intersect(
+            grid.box_cover(F.col("bl.xmin"), F.col("bl.ymin"), F.col("bl.xmax"), F.col("bl.ymax"), radius_m),
+            grid.box_cover(F.col("br.xmin"), F.col("br.ymin"), F.col("br.xmax"), F.col("br.ymax"))))
+    return joined.where(meet).where(F.col("cell") == first).drop("cell", "bl", "br")
 
 
 def nearest_feature_over_all(left: DataFrame, right: DataFrame, left_key: str,

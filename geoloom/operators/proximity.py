@@ -22,6 +22,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geoloom.functions.geometry import vertex_count
 from geoloom.functions.grids import valid_point
 from geoloom.session import ensure_checkpoint_dir
 from geoloom.functions.sphere import (EARTH_RADIUS_M, haversine_m,
@@ -30,18 +31,20 @@ from geoloom.functions.sphere import (EARTH_RADIUS_M, haversine_m,
 CELL = "_cell"
 
 
-# Largest layer-side table (rows after copying features to cells) that is
+# Largest layer-side table (bytes after copying features to cells) that is
 # broadcast; beyond it the join shuffles both sides by cell.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 64 << 20
 
 
-def sized_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after counting it under ``max_rows``; otherwise
-    ask for a shuffled hash join so that a large side is never broadcast on
-    a size estimate that ignores exploded rows."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df.hint("shuffle_hash")
+def sized_side(df: DataFrame, geom: str, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Broadcast ``df`` only when its measured size is at most ``max_bytes``.
+
+    Otherwise ask for a shuffled join, so that a large side is never broadcast on an
+    estimate that ignores exploded rows. A vertex counts for 400 bytes, which covers
+    its coordinates and the prepared arc that starts there; a row's other columns for 1,000.
+    """
+    size = df.agg(F.sum(F.lit(1000) + F.lit(400) * vertex_count(geom)).alias("bytes")).first()["bytes"]
+    return F.broadcast(df) if (size or 0) <= max_bytes else df.hint("merge")
 
 
 class Grid:

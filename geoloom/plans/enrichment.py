@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from geoloom.functions import geometry as G
 from geoloom.functions.grids import decimal_number, valid_point
-from geoloom.operators.containment import contains_join
+from geoloom.operators.containment import contains_join, spatial_search
 from geoloom.operators.requests import clean_text, latest_versions
 from geoloom.plans.layers import parsed_layer
 from geoloom.sources.tables import read_table
@@ -99,6 +100,17 @@ def places_per_boundary_industry(spark: SparkSession, folder: str) -> DataFrame:
             .agg(best.alias("sic1_desc"), F.sum("n").cast("long").alias("places")))
 
 
+def responsible_districts(spark: SparkSession, folder: str) -> DataFrame:
+    """Routes each current request to the districts of its own agency that hold it."""
+    req = _current_request_points(spark, folder, clean_text("agency").alias("request_agency"))
+    lay = parsed_layer(spark, folder, "districts", "agency", "district_name", "crew_count")
+    accept = ((F.col("request_agency") == clean_text("agency"))
+              & G.contains_point("geom", "longitude", "latitude"))
+    schema = T.StructType().add("district_id", "string").add("district_name", "string").add("crew_count", "long")
+    found = spatial_search(req, lay, "longitude", "latitude", accept, schema.names, schema)
+    return found.select("request_id", *schema.names)
+
+
 def district_workload(spark: SparkSession, folder: str) -> DataFrame:
     """Open current requests of each agency inside that agency's districts."""
     cur = latest_versions(read_table(spark, folder, "service_requests"))

@@ -74,6 +74,16 @@ def ingest_kml(spark: SparkSession, folder: str) -> DataFrame:
         F.when(F.col("geom").isNotNull(), G.vertex_count("geom")).alias("vertices")])
 
 
+def ingest_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Place coordinates to a point layer of WKB; error marks coordinates that cannot be used."""
+    p = read_table(spark, folder, "places", ["pb_id", "name", "longitude", "latitude"])
+    usable = valid_point("longitude", "latitude")
+    given = F.col("longitude").isNotNull() & F.col("latitude").isNotNull()
+    return p.select("pb_id", "name",
+                    G.to_wkb(F.when(usable, G.point_geometry("longitude", "latitude"))).alias("geometry"),
+                    (given & ~usable).alias("error"))
+
+
 def flag_null_geometry(spark: SparkSession, folder: str) -> DataFrame:
     """Boundaries whose wkt is null, EMPTY or unparseable."""
     lay = parsed_layer(spark, folder, "boundaries", keep_invalid=True)

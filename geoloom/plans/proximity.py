@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geoloom.functions.grids import decimal_number, valid_point
 from geoloom.functions.sphere import metres
+from geoloom.operators.components import connected_components
 from geoloom.operators.proximity import (distance_join, nearest,
                                          nearest_over_all)
 from geoloom.operators.requests import clean_text, latest_versions
 from geoloom.plans.oracle_sql import (LATEST_REQUESTS_SQL, duck_haversine_m,
                                       duck_valid)
-from geoloom.sources.tables import read_table
+from geoloom.session import scratch_path
+from geoloom.sources.tables import read_table, write_parquet
 
 MILE_M = metres(1, "mi")
 
@@ -124,10 +126,18 @@ def normalized_name(c) -> F.Column:
     return F.lower(F.upper(squeezed))
 
 
+def _keyed_places(spark: SparkSession, folder: str) -> DataFrame:
+    """Places with valid coordinates and the name that duplicates share (``key``)."""
+    return places(spark, folder, "pb_id", "name", "longitude", "latitude").where(
+        valid_point("longitude", "latitude")).withColumn("key", normalized_name("name"))
+
+
 def duplicate_places(spark: SparkSession, folder: str, radius_m: float = 25.0) -> DataFrame:
     """Pairs of places with equal normalized names within 25 m."""
-    p = places(spark, folder, "pb_id", "name", "longitude", "latitude").where(
-        valid_point("longitude", "latitude")).withColumn("key", normalized_name("name"))
+    return _same_name_pairs(_keyed_places(spark, folder), radius_m)
+
+
+def _same_name_pairs(p: DataFrame, radius_m: float) -> DataFrame:
     a = p.select(*(F.col(c).alias(f"a_{c}") for c in p.columns))
     b = p.select(*(F.col(c).alias(f"b_{c}") for c in p.columns))
     pairs = distance_join(a, b, radius_m, ("a_longitude", "a_latitude"),
@@ -138,6 +148,60 @@ def duplicate_places(spark: SparkSession, folder: str, radius_m: float = 25.0) -
                     "distance_m"))
 
 
+def surviving_places(spark: SparkSession, folder: str, radius_m: float = 25.0) -> DataFrame:
+    """(pb_id, surviving_pb_id): the least id of all listings linked as duplicates.
+
+    Listings with one name at one point are joined to the least of them first, so that
+    only different points are compared in pairs.
+    """
+    keyed = _keyed_places(spark, folder).where("key IS NOT NULL")
+    spots = keyed.groupBy("key", "longitude", "latitude").agg(F.min("pb_id").alias("first"))
+    at_spot = keyed.join(spots, ["key", "longitude", "latitude"]).select(F.col("pb_id").alias("src"),
+                                                                         F.col("first").alias("dst"))
+    near = _same_name_pairs(spots.select(F.col("first").alias("pb_id"), F.col("key").alias("name"), "longitude",
+                                         "latitude", "key"), radius_m)
+    links = at_spot.unionByName(near.select(F.col("pb_id_a").alias("src"), F.col("pb_id_b").alias("dst")))
+    groups = connected_components(places(spark, folder, "pb_id"), links, vid="pb_id")
+    return groups.withColumnRenamed("component", "surviving_pb_id")
+
+
+def merge_duplicate_places(spark: SparkSession, folder: str) -> DataFrame:
+    """One record per business: the least listing, its gaps filled from the next ones.
+
+    The table of surviving ids is written below the checkpoint folder and read again.
+    """
+    path = scratch_path(spark, "surviving-places")
+    write_parquet(surviving_places(spark, folder), path)
+    filled = ["brand_name", "web_url", "employee_here", "sales_volume"]
+    listings = places(spark, folder, "pb_id", "name", "longitude", "latitude", *filled)
+    kept = F.min_by(F.struct("name", "longitude", "latitude"), "pb_id").alias("kept")
+    first = [F.min_by(c, F.when(F.col(c).isNotNull(), F.col("pb_id"))).alias(c) for c in filled]
+    merged = (listings.join(spark.read.parquet(path), "pb_id").groupBy("surviving_pb_id")
+              .agg(kept, *first, F.count(F.lit(1)).alias("listings")))
+    return merged.select(F.col("surviving_pb_id").alias("pb_id"), "kept.*", *filled, "listings")
+
+
+def trade_area_households(spark: SparkSession, folder: str, radius_mi: float = 0.5,
+                          least_m: float = 10.0) -> DataFrame:
+    """Households that each place can expect when they are shared out per industry.
+
+    A household is divided among the places of one industry in reach in proportion to
+    1/d squared. Households at one point are shared out alike, so they are counted
+    before the join: a tower of flats costs as much as a single house.
+    """
+    homes = (address_points_xy(spark, folder, "prop_type").where("prop_type = 'R'")
+             .groupBy("lon", "lat").agg(F.count(F.lit(1)).alias("households")))
+    pairs = distance_join(homes, places(spark, folder, "pb_id", "sic1", "longitude", "latitude"),
+                          metres(radius_mi, "mi"), ("lon", "lat"), ("longitude", "latitude"))
+    weight = F.pow(F.greatest("distance_m", F.lit(least_m)), F.lit(-2.0))
+    rivals = Window.partitionBy("lon", "lat", "sic1")
+    shared = (pairs.select("lon", "lat", "households", "pb_id", "sic1", weight.alias("weight"))
+              .withColumn("share", F.col("weight") / F.sum("weight").over(rivals)))
+    return shared.groupBy("pb_id", "sic1").agg(
+        F.sum("households").alias("households_in_reach"),
+        F.sum(F.col("households") * F.col("share")).alias("expected_households"))
+
+
 def nearest_place_distance_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Quartiles of the distance from each building to its nearest place."""
     bld = address_points_xy(spark, folder, buildings_only=True)

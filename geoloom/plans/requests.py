@@ -383,14 +383,8 @@ WHERE NOT ((longitude IS NOT NULL AND (isnan(longitude) OR longitude NOT BETWEEN
 """
 
 
-def dense_cell_clusters(spark: SparkSession, folder: str, precision: int = 7,
-                        min_requests: int = 5) -> DataFrame:
-    """Dense geohash cells grouped into clusters of cells touching at an edge or corner."""
-    from geoloom.operators.components import connected_components
-    cur = _current_points(spark, folder)
-    cells = (cur.select(grids.geohash("longitude", "latitude", precision).alias("geohash"))
-             .groupBy("geohash").agg(F.count(F.lit(1)).alias("requests"))
-             .where(F.col("requests") >= min_requests))
+def _cells_around(cells: DataFrame, precision: int) -> DataFrame:
+    """(src, dst): every cell with the up to eight cells that touch it, in use or not."""
     boxed = cells.select("geohash", grids.geohash_bounds("geohash", precision).alias("b"))
     w, h = F.col("b.xmax") - F.col("b.xmin"), F.col("b.ymax") - F.col("b.ymin")
     cx, cy = (F.col("b.xmin") + F.col("b.xmax")) / 2, (F.col("b.ymin") + F.col("b.ymax")) / 2
@@ -400,8 +394,42 @@ def dense_cell_clusters(spark: SparkSession, folder: str, precision: int = 7,
                           F.explode(offsets).alias("o"))
     nx = F.pmod(F.col("cx") + F.col("o")[0] * F.col("w") + F.lit(180.0), F.lit(360.0)) - F.lit(180.0)
     ny = F.col("cy") + F.col("o")[1] * F.col("h")
-    neigh = around.where(ny.between(-90.0, 90.0)).select(
+    return around.where(ny.between(-90.0, 90.0)).select(
         F.col("geohash").alias("src"), grids.geohash(nx, ny, precision).alias("dst"))
+
+
+def hotspot_significance(spark: SparkSession, folder: str, precision: int = 7) -> DataFrame:
+    """Getis-Ord Gi* score of current requests per geohash cell that holds any.
+
+    The neighbourhood is the cell and the cells in use that touch it. The score is null
+    for a single cell and where the neighbourhood or the counts leave no variation.
+    """
+    cells = (_current_points(spark, folder).select(grids.geohash("longitude", "latitude", precision).alias("geohash"))
+             .groupBy("geohash").agg(F.count(F.lit(1)).alias("requests")))
+    near = _cells_around(cells, precision).unionByName(cells.select(F.col("geohash").alias("src"),
+                                                                   F.col("geohash").alias("dst")))
+    counted = (near.join(cells.withColumnRenamed("geohash", "dst"), "dst").groupBy("src")
+               .agg(F.count(F.lit(1)).cast("int").alias("neighbourhood_cells"),
+                    F.sum("requests").alias("neighbourhood_requests")))
+    # One row of totals, sent to every task.
+    whole = cells.agg(F.count(F.lit(1)).cast("double").alias("n"), F.avg("requests").alias("m"),
+                      F.stddev_pop("requests").alias("d"))
+    w, n = F.col("neighbourhood_cells"), F.col("n")
+    spread = F.col("d") * F.sqrt((n * w - w * w) / F.nullif(n - 1, F.lit(0.0)))
+    z = (F.col("neighbourhood_requests") - F.col("m") * w) / F.nullif(spread, F.lit(0.0))
+    return (cells.join(counted.withColumnRenamed("src", "geohash"), "geohash").join(F.broadcast(whole))
+            .select("geohash", "requests", "neighbourhood_cells", "neighbourhood_requests", z.alias("z_score")))
+
+
+def dense_cell_clusters(spark: SparkSession, folder: str, precision: int = 7,
+                        min_requests: int = 5) -> DataFrame:
+    """Dense geohash cells grouped into clusters of cells touching at an edge or corner."""
+    from geoloom.operators.components import connected_components
+    cur = _current_points(spark, folder)
+    cells = (cur.select(grids.geohash("longitude", "latitude", precision).alias("geohash"))
+             .groupBy("geohash").agg(F.count(F.lit(1)).alias("requests"))
+             .where(F.col("requests") >= min_requests))
+    neigh = _cells_around(cells, precision)
     edges = neigh.join(cells.select(F.col("geohash").alias("dst")), "dst")
     comp = connected_components(cells.select(F.col("geohash").alias("id")), edges)
     labeled = cells.join(comp.withColumnRenamed("id", "geohash"), "geohash")
