@@ -46,6 +46,11 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def let(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` computed once, also where Spark copies the result into a filter."""
+    return F.transform(F.array(value), body)[0]
+
+
 def make_geometry(kind, points=None, lines=None, polygons=None) -> Column:
     return F.struct(
         (F.lit(kind) if isinstance(kind, str) else kind).alias("kind"),
@@ -110,43 +115,39 @@ def _wkt_shape(body: Column) -> Column:
 def parse_wkt(text) -> Column:
     """Parse OGC WKT (keywords in any case) into struct<geom, error>."""
     text = _col(text)
-    kw = F.upper(F.regexp_extract(text, r"^\s*([A-Za-z]+)", 1))
     body = F.regexp_replace(F.regexp_extract(text, r"(?s)^\s*[A-Za-z]+(.*)$", 1), r"\s*([(),])\s*", "$1")
-    shape = _wkt_shape(body)
-    is_empty = F.upper(body).rlike(r"^\s+EMPTY\s*$")
-    js = _wkt_json(body)
-    pt = F.from_json(js, LINE)
-    line = F.from_json(js, LINE)
-    poly = F.from_json(js, POLY)
-    mline = F.from_json(js, T.ArrayType(LINE))
-    mpoly = F.from_json(js, T.ArrayType(POLY))
-    names = {"POINT": "Point", "LINESTRING": "LineString", "POLYGON": "Polygon",
-             "MULTIPOINT": "MultiPoint", "MULTILINESTRING": "MultiLineString",
-             "MULTIPOLYGON": "MultiPolygon"}
-    kind = None
-    for k, v in names.items():
-        kind = F.when(kw == k, F.lit(v)) if kind is None else kind.when(kw == k, F.lit(v))
-    # MULTIPOINT is written either as ((x y), (x y)) or as (x y, x y).
-    mpt = F.coalesce(F.transform(F.from_json(js, T.ArrayType(LINE)), lambda p: p[0]), pt)
-    geom = (F.when(is_empty, make_geometry(kind))
-            .when(kw == "POINT", make_geometry(kind, points=pt))
-            .when(kw == "MULTIPOINT", make_geometry(kind, points=mpt))
-            .when(kw == "LINESTRING", make_geometry(kind, lines=F.array(line)))
-            .when(kw == "MULTILINESTRING", make_geometry(kind, lines=mline))
-            .when(kw == "POLYGON", make_geometry(kind, polygons=F.array(poly)))
-            .when(kw == "MULTIPOLYGON", make_geometry(kind, polygons=mpoly)))
-    ok = (F.when(is_empty, F.lit(True))
-          .when(kw == "POINT", (F.size(pt) == 1) & F.forall(pt, _coord_ok))
-          .when(kw == "MULTIPOINT", F.forall(mpt, _coord_ok))
-          .when(kw == "LINESTRING", _line_ok(line))
-          .when(kw == "MULTILINESTRING", F.forall(mline, lambda ln: _line_ok(ln)))
-          .when(kw == "POLYGON", _polygon_ok(poly))
-          .when(kw == "MULTIPOLYGON", F.forall(mpoly, _polygon_ok)))
-    nested = (F.when(kw.isin("POINT", "LINESTRING"), shape == "(p)")
-              .when(kw == "MULTIPOINT", shape.isin("(p)", "((p))"))
-              .when(kw.isin("POLYGON", "MULTILINESTRING"), shape == "((p))")
-              .when(kw == "MULTIPOLYGON", shape == "(((p)))"))
-    return _checked(kind, geom, ok & (is_empty | nested), text.isNotNull())
+    token = F.struct(F.upper(F.regexp_extract(text, r"^\s*([A-Za-z]+)", 1)).alias("word"),
+                     F.upper(body).rlike(r"^\s+EMPTY\s*$").alias("empty"),
+                     _wkt_shape(body).alias("shape"), _wkt_json(body).alias("json"))
+    kinds = {"POINT": "Point", "LINESTRING": "LineString", "POLYGON": "Polygon", "MULTIPOINT": "MultiPoint",
+             "MULTILINESTRING": "MultiLineString", "MULTIPOLYGON": "MultiPolygon"}
+    shapes = {"POINT": ["(p)"], "LINESTRING": ["(p)"], "POLYGON": ["((p))"], "MULTIPOINT": ["(p)", "((p))"],
+              "MULTILINESTRING": ["((p))"], "MULTIPOLYGON": ["(((p)))"]}
+
+    def read(t):
+        word, js, filled = t["word"], t["json"], ~t["empty"]
+        kind, nested = F.lit(None).cast("string"), F.lit(False)
+        for name, label in kinds.items():
+            kind = F.when(word == name, label).otherwise(kind)
+            nested = nested | ((word == name) & t["shape"].isin(shapes[name]))
+        none = make_geometry(kind)
+        # MULTIPOINT is written either as ((x y), (x y)) or as (x y, x y).
+        points = (F.when(filled & (word.isin("POINT", "MULTIPOINT")) & (t["shape"] == "(p)"), F.from_json(js, LINE))
+                  .when(filled & (word == "MULTIPOINT"), F.flatten(F.from_json(js, T.ArrayType(LINE))))
+                  .otherwise(none["points"]))
+        lines = (F.when(filled & (word == "LINESTRING"), F.array(F.from_json(js, LINE)))
+                 .when(filled & (word == "MULTILINESTRING"), F.from_json(js, T.ArrayType(LINE)))
+                 .otherwise(none["lines"]))
+        polygons = (F.when(filled & (word == "POLYGON"), F.array(F.from_json(js, POLY)))
+                    .when(filled & (word == "MULTIPOLYGON"), F.from_json(js, T.ArrayType(POLY)))
+                    .otherwise(none["polygons"]))
+
+        def check(g):
+            ok = (F.forall(g["points"], _coord_ok) & F.forall(g["lines"], lambda ln: _line_ok(ln))
+                  & F.forall(g["polygons"], _polygon_ok) & ((word != "POINT") | (F.size(g["points"]) <= 1)))
+            return _checked(g["kind"], g, ok & (t["empty"] | nested), text.isNotNull())
+        return let(make_geometry(kind, points, lines, polygons), check)
+    return let(token, read)
 
 
 # --- GeoJSON ---------------------------------------------------------------------------

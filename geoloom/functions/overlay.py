@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from geoloom.functions.geometry import _col, _edge_excess, _pairs, contains_point
+from geoloom.functions.geometry import _col, _edge_excess, _pairs, contains_point, let
 
 EPS_CROSS = 1e-18   # parallel edges: |d x e| below this (squared degrees)
 EPS_ON = 1e-20      # squared distance (degrees) of a midpoint on an edge
@@ -35,11 +35,6 @@ def _seg(a: Column, b: Column) -> Column:
     return F.struct(a[0].alias("ax"), a[1].alias("ay"), b[0].alias("bx"), b[1].alias("by"))
 
 
-def let(value: Column, body) -> Column:
-    """``body(value)`` with ``value`` computed once, also where Spark copies the result into a filter."""
-    return F.transform(F.array(value), body)[0]
-
-
 def near_box(segs: Column, box: Column) -> Column:
     """The edges whose own box comes within a hair of ``box``; no other edge can meet what lies in it."""
     return F.filter(segs, lambda s: (F.greatest(s["ax"], s["bx"]) >= box["xmin"] - 1e-9)

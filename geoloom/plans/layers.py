@@ -28,12 +28,12 @@ def parsed_layer(spark: SparkSession, folder: str, name: str, *cols: str,
     """
     key, gcol, parse = LAYERS[name]
     df = read_table(spark, folder, name)
-    parsed = df.select(key, *cols, parse(F.col(gcol)).alias("_p"))
-    parsed = parsed.select(key, *cols, F.col("_p.geom").alias("geom"),
-                           F.col("_p.error").alias("error"))
+    parsed = parse(F.col(gcol))
     if keep_invalid:
-        return parsed
-    return parsed.where(F.col("geom").isNotNull() & (G.vertex_count("geom") > 0)).drop("error")
+        return df.select(key, *cols, F.inline(F.array(parsed)))
+    # Generated rows are parsed once; a filter on a parsed column would parse again.
+    usable = F.filter(F.array(parsed["geom"]), lambda g: g.isNotNull() & (G.vertex_count(g) > 0))
+    return df.select(key, *cols, F.explode(usable).alias("geom"))
 
 
 def _ingest(spark, folder, name, extra):

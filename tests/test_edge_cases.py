@@ -58,3 +58,24 @@ def test_long_chain_is_one_component(spark):
     edges = spark.createDataFrame(list(zip(order, order[1:])), "src long, dst long")
     got = connected_components(spark.range(n + 1), edges).groupBy("component").count().collect()
     assert {(r["component"], r["count"]) for r in got} == {(0, n), (n, 1)}
+
+
+def test_wkt_follows_its_grammar(spark):
+    good = {"POINT (1 2)": 1, "point(.5 5.)": 1, "POINT (+1 -02.50)": 1, "POLYGON ((0 0,\n1 0, 1 1, 0 0))": 4,
+            "POLYGON EMPTY": 0, "MULTIPOINT (1 2, 3 4)": 2, "MULTIPOINT ((1 2), (3 4))": 2}
+    bad = ["POINT (1 2))", "POINT (1 2) x", "POINT (1 2, 3 4)", "POLYGON ((0 0, 1 0, 1 1, 0 0)", "LINESTRING (1 2, 3 x)",
+           "POLYGON ((0 0, 1 0, 1 1, 0 0), 1 2)", "POINTEMPTY", ""]
+    rows = spark.createDataFrame([(t,) for t in [*good, *bad]], "t string").select("t", G.parse_wkt("t").alias("p"))
+    got = {r["t"]: (r["p"]["error"], r["n"]) for r in rows.select("*", G.vertex_count("p.geom").alias("n")).collect()}
+    assert {t: got[t] for t in good} == {t: (False, n) for t, n in good.items()}
+    assert all(got[t][0] for t in bad)
+
+
+def test_geojson_altitudes_collections_and_surplus_text(spark):
+    point = '{"type": "Point", "coordinates": [1, 2, 30]}'
+    texts = [point, '{"type": "GeometryCollection", "geometries": [%s, %s]}' % (point, point), point + "}",
+             point + "," + point, '{"type": "Point", "coordinates": [1]}', None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, t string").select("i", G.parse_geojson("t").alias("p"))
+    got = [(r["p"]["error"], r["p"]["geom"] and r["p"]["geom"]["points"]) for r in rows.orderBy("i").collect()]
+    assert got == [(False, [[1.0, 2.0]]), (False, [[1.0, 2.0]] * 2), (True, None), (True, None), (True, None),
+                   (False, None)]
