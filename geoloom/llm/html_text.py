@@ -1,9 +1,11 @@
 """Main text of web pages, by two passes over their blocks.
 
-The first pass decides blocks by what surrounds them, by length, by the share of
-their text inside links and by the density of stop words. Short and doubtful
-blocks stay open; in the second pass they take the label of the nearest decided
-block.
+The first pass decides blocks by length, by the share of their text inside links
+and by the density of stop words. Elements and their names are added evidence: they
+tip blocks that the text leaves open, and long running text outweighs them. A name
+such as "with-sidebar" on an element that holds most of the page's running text says
+nothing. Blocks still open take the label of the nearest decided one in the second
+pass.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements whose text no reader sees as part of the page.
 UNSEEN = frozenset("head script style noscript template iframe object svg canvas audio video title".split())
-#: Elements, and words in their class, id or role, that hold no main text.
+#: Elements, and words in their class, id or role, that seldom hold main text.
 ASIDE = frozenset("nav footer aside form menu dialog button select textarea".split())
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
@@ -43,18 +45,38 @@ NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 #: A paragraph of so many characters can be decided by itself.
 LONG = 70
+#: One of so many is main text wherever it stands.
+VERY_LONG = 200
+#: A part for other things with so many times the running text of the rest of the page is not what its name says.
+OUTWEIGHED = 2
 #: Share of linked text above which a block is a list of links, and densities of stop words.
 LINKED, MANY_STOPS, FEW_STOPS = 0.5, 0.3, 0.1
 
 
+@dataclass(eq=False)
+class Part:
+    """An element that says what its text is: True for an article, False for other things."""
+    says: bool
+    around: Part | None
+    #: Characters of running text and of articles inside.
+    weight: int = 0
+
+
 @dataclass
 class Block:
     text: str
     linked: float
-    #: True inside an article, False inside a part for other things, else null.
-    inside: bool | None
+    part: Part | None
     heading: bool
 
+    def running(self) -> bool:
+        """Whether length, links and stop words alone tell that this is a paragraph of running text."""
+        if len(self.text) < LONG or self.heading or self.linked > LINKED:
+            return False
+        words = self.text.lower().split()
+        stops = sum(w in STOP_WORDS for w in words) / len(words)
+        return stops >= MANY_STOPS or (stops >= FEW_STOPS and self.linked == 0)
+
 
 class BlockReader(HTMLParser):
     """Splits a page into blocks of text with what the first pass needs to know."""
@@ -62,8 +84,10 @@ class BlockReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        #: Open elements: name, and what they say about the text inside.
-        self.open: list[tuple[str, bool | None]] = []
+        #: Parts of the page, outer ones first.
+        self.parts_found: list[Part] = []
+        #: Open elements: name, and the innermost part that they are or lie in.
+        self.open: list[tuple[str, Part | None]] = []
         self.unseen = self.links = 0
         self.parts: list[str] = []
         self.linked = 0
@@ -71,11 +95,13 @@ class BlockReader(HTMLParser):
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            inside = next((said for _, said in reversed(self.open) if said is not None), None)
-            self.blocks.append(Block(text, min(1.0, self.linked / len(text)), inside,
+            self.blocks.append(Block(text, min(1.0, self.linked / len(text)), self.part(),
                                      any(name in HEADINGS for name, _ in self.open)))
         self.parts, self.linked = [], 0
 
+    def part(self) -> Part | None:
+        return self.open[-1][1] if self.open else None
+
     def says(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool | None:
         names = {n.lower() for key, value in attrs if key in ("class", "id", "role")
                  for n in NAME.findall(value or "")}
@@ -84,7 +110,7 @@ class BlockReader(HTMLParser):
         if tag in CONTENT:
             return True
         # A header opens a page, or an article that it belongs to.
-        return False if tag == "header" and not any(said for _, said in self.open) else None
+        return False if tag == "header" and not any(p and p.says for _, p in self.open) else None
 
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS:
@@ -98,7 +124,11 @@ class BlockReader(HTMLParser):
         # Paragraphs and list items need no end tag.
         if tag in ("p", "li") and self.open and self.open[-1][0] == tag:
             self.open.pop()
-        self.open.append((tag, self.says(tag, attrs)))
+        part, says = self.part(), self.says(tag, attrs)
+        if says is not None:
+            part = Part(says, part)
+            self.parts_found.append(part)
+        self.open.append((tag, part))
         self.unseen += tag in UNSEEN
         self.links += tag == "a"
 
@@ -120,19 +150,41 @@ class BlockReader(HTMLParser):
                 self.linked += len(data.strip())
 
 
-def first_pass(block: Block) -> bool | None:
-    """True for main text, False for the rest, null where the neighbours must tell."""
-    if block.inside is False:
-        return False
-    if block.linked > LINKED:
-        return None if block.heading else False
-    if block.inside:
-        return True
-    if len(block.text) < LONG or block.heading:
-        return None
-    words = block.text.lower().split()
-    stops = sum(w in STOP_WORDS for w in words) / len(words)
-    return True if stops >= MANY_STOPS or (stops >= FEW_STOPS and block.linked == 0) else None
+def first_pass(blocks: list[Block], parts: list[Part]) -> list[bool | None]:
+    """True for main text, False for the rest, null where the neighbours must tell.
+
+    ``parts`` are those of the page, outer ones first.
+    """
+    running, total = [b.running() for b in blocks], 0
+    for block, runs in zip(blocks, running):
+        article = block.part is not None and block.part.says and block.linked <= LINKED
+        if runs or article:
+            # Short text of an article counts as much as a paragraph.
+            weight = max(LONG, len(block.text))
+            total += weight
+            if block.part:
+                block.part.weight += weight
+    for part in reversed(parts):
+        if part.around:
+            part.around.weight += part.weight
+    said: dict[Part | None, bool | None] = {None: None}
+    for part in parts:
+        outweighed = not part.says and part.weight > OUTWEIGHED * (total - part.weight)
+        said[part] = said[part.around] if outweighed else part.says
+
+    labels: list[bool | None] = []
+    for block, runs in zip(blocks, running):
+        if block.linked > LINKED:
+            labels.append(None if block.heading and said[block.part] is not False else False)
+        elif runs and (said[block.part] is None or len(block.text) >= VERY_LONG):
+            labels.append(True)
+        else:
+            labels.append(said[block.part])
+    # The heading of a text that outweighs its surroundings belongs to it.
+    for i in range(len(blocks) - 2, -1, -1):
+        if blocks[i].heading and labels[i + 1] and blocks[i].part is blocks[i + 1].part:
+            labels[i] = True
+    return labels
 
 
 def second_pass(labels: list[bool | None], headings: list[bool]) -> list[bool]:
@@ -159,7 +211,7 @@ def main_text(html: str | None) -> str:
     reader.feed(html or "")
     reader.close()
     reader.flush()
-    kept = second_pass([first_pass(b) for b in reader.blocks], [b.heading for b in reader.blocks])
+    kept = second_pass(first_pass(reader.blocks, reader.parts_found), [b.heading for b in reader.blocks])
     return "\n".join(b.text for b, keep in zip(reader.blocks, kept) if keep)
 
 

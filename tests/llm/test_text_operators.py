@@ -172,6 +172,22 @@ def test_main_text(html, text):
     assert html_text.main_text(html) == text
 
 
+@pytest.mark.parametrize("start, end", [
+    ("<div class='content with-sidebar'>", "</div>"), ("<div id='social-science'>", "</div>"), ("<form>", "</form>"),
+    ("<div class=widget>", "</div>")])
+def test_text_outweighs_the_name_of_its_wrapper(start, end):
+    page = (f"<nav><a href=x>Home</a></nav>{start}<h1>Mill</h1>{ARTICLE}<p>Short one.</p>{ARTICLE}{ARTICLE}"
+            f"<div class=sidebar><p>Read more of it.</p>{ARTICLE}</div>{end}<footer>All rights reserved.</footer>")
+    line = ARTICLE[3:-4]
+    assert html_text.main_text(page) == "\n".join(["Mill", line, "Short one.", line, line])
+
+
+def test_long_running_text_is_kept_in_any_part():
+    long = ARTICLE[3:-4] + " " + ARTICLE[3:-4] + " " + ARTICLE[3:-4]
+    widget = f"<section class=widget><h2>Mill</h2><p>{long}</p><p>Share it.</p></section>"
+    assert html_text.main_text(widget * 4) == "\n".join(["Mill", long] * 4)
+
+
 def test_open_blocks_follow_their_neighbours():
     def second_pass(labels, headings=()):
         return html_text.second_pass(labels, [i in headings for i in range(len(labels))])
