@@ -1,12 +1,11 @@
 """Personal data, and the terms that give it away.
 
 Addresses, numbers and the like are found by pattern. Other words can reveal
-them too: a name that the corpus hardly uses except beside one e-mail address
-tells whose address it was, even where the address itself is gone. Counting words
-near every piece of personal data, and in the whole corpus, gives the bits of
-information that are still missing to name it once a word is known. Words that
-leave next to nothing open are removed, words that leave little open are
-generalised, wherever they stand.
+them too: a name that the corpus hardly uses except in texts with one e-mail address
+tells whose address it was, even where the address itself is gone. Of the texts with
+a word, the share that holds the data gives the bits of information that are still
+missing to name it once the word is known. Words that leave next to nothing open are
+removed, words that leave little open are generalised, wherever they stand.
 """
 
 from __future__ import annotations
@@ -25,15 +24,13 @@ from pyspark.sql import types as T
 
 from geoloom.llm.storage import staged
 
-#: Words on either side of personal data that count as near it.
-WINDOW = 5
-#: A word must stand near the same data in so many different surroundings.
-MIN_CONTEXTS = 3
+#: A word must share so many different texts with the same data; near copies of one text count as one.
+MIN_TEXTS = 2
 #: Bits still missing to name the data, up to which a word is removed or generalised.
 REMOVED_BITS, GENERALISED_BITS = 0.5, 1.0
 #: Cells of the filter that tells words worth a closer look.
 FILTER_CELLS = 1 << 20
-#: Distinct words counted in a task before it passes them on.
+#: Distinct words, or pairs of data and word, counted in a task before it passes them on.
 COUNTED = 500_000
 
 KINDS = ("email", "ip", "card", "phone", "removed", "generalised")
@@ -86,25 +83,65 @@ def personal_spans(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
-def _near(texts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each word near personal data: the data, the word and its surroundings, hashed."""
-    for batch in texts:
-        rows = []
-        for text in batch.column(0).to_pylist():
-            for _, start, end in personal_spans(text or ""):
-                # Words are short; the margin only bounds the work on long texts.
-                before = WORD.findall(text[max(0, start - 80 * WINDOW):start].lower())[-WINDOW:]
-                after = WORD.findall(text[end:end + 80 * WINDOW].lower())[:WINDOW]
-                data, around = text[start:end].lower(), zlib.crc32(" ".join(before + after).encode())
-                rows += [(data, word, around) for word in {*before, *after}]
-        yield pa.RecordBatch.from_pydict({
-            "data": pa.array([r[0] for r in rows], pa.string()), "term": pa.array([r[1] for r in rows], pa.string()),
-            "around": pa.array([r[2] for r in rows], pa.int64())})
+def _held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each piece of personal data of a text, with the text's key."""
+    for batch in batches:
+        rows = [(text[start:end].lower(), key)
+                for text, key in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
+                for _, start, end in personal_spans(text or "")]
+        yield pa.RecordBatch.from_pydict({"data": pa.array([r[0] for r in rows], pa.string()),
+                                          "text_key": pa.array([r[1] for r in rows], pa.int64())})
 
 
-def _filter(terms: DataFrame):
+def _sketch(words: list[str]) -> tuple[int, int]:
+    """Two numbers that near copies nearly always share, at least one of them, and other texts hardly ever."""
+    hashes = np.array([zlib.crc32(" ".join(words[i:i + 3]).encode()) for i in range(max(1, len(words) - 2))], np.uint64)
+    return int(hashes.min()), int((hashes * np.uint64(2654435761) % np.uint64(1 << 32)).min())
+
+
+def _together(flags):
+    """Counts texts by data and word, with the least and greatest sketches of the texts."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows(found: dict) -> pa.RecordBatch:
+            columns = {"data": pa.array([d for d, _ in found], pa.string()),
+                       "term": pa.array([t for _, t in found], pa.string())}
+            return pa.RecordBatch.from_pydict(columns | {
+                name: pa.array([v[i] for v in found.values()], pa.int64())
+                for i, name in enumerate(("n", "low_a", "high_a", "low_b", "high_b"))})
+        found: dict[tuple[str, str], tuple[int, ...]] = {}
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                held = {text[start:end].lower() for _, start, end in personal_spans(text or "")}
+                held = {d for d in held if flags.value[zlib.crc32(d.encode()) % FILTER_CELLS]}
+                if not held:
+                    continue
+                words = WORD.findall(text.lower())
+                a, b = _sketch(words)
+                terms = set(words)
+                for data in held:
+                    for term in terms:
+                        n, low_a, high_a, low_b, high_b = found.get((data, term), (0, a, a, b, b))
+                        found[data, term] = (n + 1, min(low_a, a), max(high_a, a), min(low_b, b), max(high_b, b))
+                    if len(found) > COUNTED:
+                        yield rows(found)
+                        found = {}
+        yield rows(found)
+    return count
+
+
+def _once(keyed: DataFrame) -> DataFrame:
+    """The different texts of (text, text_key) rows; only those that may be repeated are shuffled."""
+    keyed = keyed.withColumn("cell", F.pmod("text_key", F.lit(FILTER_CELLS)))
+    cells = staged(keyed.groupBy("text_key", "cell").count().where("count > 1").select("cell").distinct(),
+                   "repeated-cells")
+    repeated = keyed.join(F.broadcast(cells), "cell", "left_semi").dropDuplicates(["text_key"])
+    single = keyed.join(F.broadcast(cells), "cell", "left_anti")
+    return single.unionByName(staged(repeated, "repeated-texts")).drop("cell")
+
+
+def _filter(terms: DataFrame, column: str = "term"):
     """A table of FILTER_CELLS flags, whatever the number of terms; equal cells let other words through."""
-    cells = terms.select((F.crc32("term") % FILTER_CELLS).cast("int").alias("cell")).distinct().collect()
+    cells = terms.select((F.crc32(column) % FILTER_CELLS).cast("int").alias("cell")).distinct().collect()
     flags = np.zeros(FILTER_CELLS, bool)
     flags[[r["cell"] for r in cells]] = True
     return terms.sparkSession.sparkContext.broadcast(flags)
@@ -121,7 +158,7 @@ def _counts(flags):
         found: Counter = Counter()
         for batch in batches:
             for text in batch.column(0):
-                found.update(WORD.findall((text.as_py() or "").lower()))
+                found.update(set(WORD.findall((text.as_py() or "").lower())))
                 if len(found) > COUNTED:
                     yield rows(found)
                     found = Counter()
@@ -130,16 +167,27 @@ def _counts(flags):
 
 
 def revealing_terms(texts: DataFrame) -> DataFrame:
-    """(term, kind, bits) of words that reveal personal data in ``texts``, one column of text."""
-    near = (texts.mapInArrow(_near, "data string, term string, around long").groupBy("data", "term")
-            .agg(F.count("*").alias("together"), F.count_distinct("around").alias("contexts"))
-            .where(F.col("contexts") >= MIN_CONTEXTS)
-            .groupBy("term").agg(F.max("together").alias("together")))
-    near = staged(near, "near-terms")
-    counts = (texts.mapInArrow(_counts(_filter(near)), "term string, n long")
+    """(term, kind, bits) of words that reveal personal data in ``texts``, one column of text.
+
+    Equal texts count once.
+    """
+    keyed = texts.toDF("text").withColumn("text_key", F.xxhash64("text"))
+    shared = staged(keyed.mapInArrow(_held, "data string, text_key long").distinct()
+                    .groupBy("data").count().where(F.col("count") >= MIN_TEXTS).select("data"), "shared-data")
+    flags = _filter(shared, "data")
+    # Without shared data no text needs to be read again.
+    once = _once(keyed if flags.value.any() else keyed.limit(0))
+    pairs = once.select("text").mapInArrow(
+        _together(flags), "data string, term string, n long, low_a long, high_a long, low_b long, high_b long")
+    near = staged(pairs.groupBy("data", "term")
+                  .agg(F.sum("n").alias("together"), *[F.min(c).alias(c) for c in ("low_a", "low_b")],
+                       *[F.max(c).alias(c) for c in ("high_a", "high_b")])
+                  .where((F.col("together") >= MIN_TEXTS) & (F.col("low_a") < F.col("high_a"))
+                         & (F.col("low_b") < F.col("high_b")))
+                  .groupBy("term").agg(F.max("together").alias("together")), "near-terms")
+    counts = (once.select("text").mapInArrow(_counts(_filter(near)), "term string, n long")
               .groupBy("term").agg(F.sum("n").alias("n")))
-    # A word that stands near the same data twice, before one span and after another, counts twice there.
-    bits = F.greatest(F.lit(0.0), F.log2(F.col("n") / F.col("together")))
+    bits = F.log2(F.col("n") / F.col("together"))
     return (near.join(counts, "term").withColumn("bits", bits).where(F.col("bits") <= GENERALISED_BITS)
             .select("term", F.when(F.col("bits") <= REMOVED_BITS, "removed").otherwise("generalised").alias("kind"),
                     "bits"))

@@ -141,6 +141,22 @@ def test_terms_that_reveal_an_address(spark):
     assert all(not got[100 + i][1] for i in range(40))
 
 
+def test_terms_are_weighed_by_texts(spark):
+    """Made-up names used all through letters that hold the address once, and one in near copies only."""
+    rng = random.Random(6)
+    letters = [" ".join(f"{sentence(rng, 9)} Quentzal" for _ in range(6)) + f" {sentence(rng, 9)} q.z@mail.example.org"
+               for _ in range(2)]
+    copied = f"{sentence(rng, 60)} Brovnik {sentence(rng, 60)} b.k@mail.example.org"
+    # Vintrel stands in four texts, half of them with the address; Ostrigan in six, a third.
+    mixed = [f"{sentence(rng, 20)} Vintrel Ostrigan {sentence(rng, 20)} v.o@mail.example.org" for _ in range(2)]
+    mixed += [f"{sentence(rng, 20)} Vintrel Ostrigan" for _ in range(2)] + [f"{sentence(rng, 20)} Ostrigan"] * 5
+    mixed += [f"{sentence(rng, 21)} Ostrigan"]
+    texts = letters + [letters[0]] * 3 + [copied, copied + " again"] + mixed + [sentence(rng, 40) for _ in range(40)]
+    found = privacy.revealing_terms(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert {r["term"]: (r["kind"], r["bits"]) for r in found} == {
+        "quentzal": ("removed", 0), "vintrel": ("generalised", 1)}
+
+
 def test_fingerprints_locate_edits(spark):
     text = "One two three four five.\nSix seven eight nine ten.\n\nLast part of the text."
     edited = text.replace("eight", "EIGHT")
