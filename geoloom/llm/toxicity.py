@@ -32,7 +32,9 @@ WINDOW = 6
 #: Words remembered as matching or not, in each task.
 REMEMBERED = 400_000
 
-TOKENS = re.compile(r"[^\W\d_]+|[\"“”„«»]")
+#: Digits and marks inside a word may stand for letters.
+TOKENS = re.compile(r"[^\W_]+(?:[*@$#!|+%&_]+[^\W_]+)*|[\"“”„«»]")
+LETTERS = re.compile(r"[^\W\d_]+")
 QUOTES = frozenset("\"“”„«»")
 #: Words that announce a quotation, in English, German, French and Spanish.
 SAYING = frozenset(
@@ -53,6 +55,7 @@ class LexiconTrie:
 
     def __init__(self, terms: list[str]):
         self.root: dict = {}
+        self.joined = "\n".join(terms)
         for term in terms:
             node = self.root
             for letter in term:
@@ -60,29 +63,32 @@ class LexiconTrie:
             node[""] = term
 
     def closest(self, word: str) -> int | None:
-        """Edits between ``word`` and the nearest term, or null beyond those allowed.
+        """Edits between ``word`` and the nearest term, or null beyond those allowed."""
+        return min(self.near(word).values(), default=None)
 
-        Terms that start with another letter are not looked at.
-        """
+    def near(self, word: str) -> dict[str, int]:
+        """The terms within the edits allowed for ``word``, and how many each takes."""
         most, n = edits_allowed(len(word)), len(word)
-        if not word or word[0] not in self.root:
-            return None
+        # Of one piece more than there are edits, at least one is left as it was.
+        cuts = [n * i // (most + 1) for i in range(most + 2)]
+        if not any(word[a:b] in self.joined for a, b in zip(cuts, cuts[1:])):
+            return {}
         # Bit i of states[e]: i letters of the word are read with e edits.
         places: dict[str, int] = {}
         for i, letter in enumerate(word):
             places[letter] = places.get(letter, 0) | 1 << i
-        start = [2]
+        start = [1]
         for _ in range(most):
-            start.append(start[-1] << 1 | start[-1] | 1)
-        accepted, best = 1 << n, None
-        open_nodes = [(self.root[word[0]], start)]
+            start.append(start[-1] << 1 | start[-1])
+        accepted, found = 1 << n, {}
+        open_nodes = [(self.root, start)]
         while open_nodes:
             node, states = open_nodes.pop()
             for letter, child in node.items():
                 if not letter:
                     for edits, state in enumerate(states):
-                        if state & accepted and (best is None or edits < best):
-                            best = edits
+                        if state & accepted:
+                            found[child] = min(edits, found.get(child, edits))
                     continue
                 here, after, alive = places.get(letter, 0), [], 0
                 for edits, state in enumerate(states):
@@ -94,38 +100,48 @@ class LexiconTrie:
                     alive |= after[-1]
                 if alive:
                     open_nodes.append((child, after))
-            if best == 0:
-                break
-        return best
+        return found
 
 
 class Evidence:
     """What a text holds of a lexicon's terms, as numbers for the classifier."""
 
-    def __init__(self, terms: list[str]):
-        self.trie = LexiconTrie(terms)
+    def __init__(self, terms: list[str], exact: frozenset[str] = frozenset()):
+        """Terms in ``exact`` are not looked for in other spellings."""
+        self.terms = frozenset(terms)
+        self.trie = LexiconTrie([t for t in terms if t not in exact])
         self.known: dict[str, int | None] = {}
 
     def edits(self, word: str) -> int | None:
         if word not in self.known:
             if len(self.known) >= REMEMBERED:
                 self.known.clear()
-            self.known[word] = self.trie.closest(word)
+            self.known[word] = 0 if word in self.terms else self.trie.closest(word)
         return self.known[word]
 
+    def tokens(self, text: str) -> list[str]:
+        """Words and quotation marks; a word with digits or marks inside stays whole only if it is near a term."""
+        tokens: list[str] = []
+        for token in TOKENS.findall(text):
+            if token.isalpha() or token in QUOTES or self.edits(token) is not None:
+                tokens.append(token)
+            else:
+                tokens += LETTERS.findall(token)
+        return tokens
+
     def features(self, text: str | None) -> list[float]:
-        """Terms used, terms quoted, near terms used, near terms quoted, direct address; dampened."""
-        tokens = TOKENS.findall((text or "").lower())
-        hits = {w: e for w in set(tokens) if (e := self.edits(w)) is not None}
-        found = [0.0] * 5
+        """Terms used, terms quoted, direct address, in any spelling; dampened."""
+        tokens = self.tokens((text or "").lower())
+        hits = {w for w in set(tokens) if self.edits(w) is not None}
+        found = [0.0] * 3
         if hits:
             for i, token in enumerate(tokens):
                 if token in hits:
                     before, after = tokens[max(0, i - WINDOW):i], tokens[i + 1:i + 1 + WINDOW]
                     enclosed = not QUOTES.isdisjoint(before) and not QUOTES.isdisjoint(after)
                     quoted = enclosed or not SAYING.isdisjoint(before)
-                    found[2 * (hits[token] > 0) + quoted] += 1
-                    found[4] += not quoted and not ADDRESS.isdisjoint(before + after)
+                    found[quoted] += 1
+                    found[2] += not quoted and not ADDRESS.isdisjoint(before + after)
         return [math.log1p(n) for n in found]
 
 
@@ -133,6 +149,8 @@ class Evidence:
 class ToxicityModel:
     terms: list[str]
     weights: np.ndarray
+    #: Terms that ordinary words resemble.
+    exact: frozenset[str] = frozenset()
 
 
 def learn_lexicon(labelled: DataFrame) -> list[str]:
@@ -153,6 +171,18 @@ def learn_lexicon(labelled: DataFrame) -> list[str]:
     return [r["word"] for r in contexts.orderBy(F.desc("contexts"), "word").limit(LEXICON_TERMS).collect()]
 
 
+def resembled_terms(labelled: DataFrame, terms: list[str]) -> frozenset[str]:
+    """Terms that words of clean texts resemble, so that another spelling of them tells nothing."""
+    def resembled(batches):
+        trie, known = LexiconTrie(terms), frozenset(terms)
+        for batch in batches:
+            words = {w for text in batch["text"] for w in LETTERS.findall((text or "").lower())} - known
+            yield pd.DataFrame({"term": sorted({t for w in words for t in trie.near(w)})}, dtype=object)
+
+    clean = labelled.where("label = 0").select("text")
+    return frozenset(r["term"] for r in clean.mapInPandas(resembled, "term string").distinct().collect())
+
+
 def fit_toxicity(labelled: DataFrame, limit: int = LABELLED_ROWS) -> ToxicityModel:
     """Learn from (text, label) rows, label 1 for toxic; about ``limit`` rows are used.
 
@@ -161,17 +191,18 @@ def fit_toxicity(labelled: DataFrame, limit: int = LABELLED_ROWS) -> ToxicityMod
     """
     sample = bounded_sample(labelled, limit)
     terms = learn_lexicon(sample)
+    exact = resembled_terms(sample, terms) if terms else frozenset()
 
     def measure(batches):
-        evidence = Evidence(terms)
+        evidence = Evidence(terms, exact)
         for batch in batches:
             yield pd.DataFrame({"label": batch["label"], "found": batch["text"].map(evidence.features)
                                 if len(batch) else []})
 
     rows = sample.select("text", F.col("label").cast("double")).mapInPandas(
         measure, "label double, found array<double>").collect()
-    found = np.array([r["found"] for r in rows], float).reshape(-1, 5)
-    return ToxicityModel(terms, fit_logistic(found, np.array([r["label"] for r in rows], float)))
+    found = np.array([r["found"] for r in rows], float).reshape(-1, 3)
+    return ToxicityModel(terms, fit_logistic(found, np.array([r["label"] for r in rows], float)), exact)
 
 
 def score_toxicity(rows: DataFrame, model: ToxicityModel, text: str = "text", into: str = "score") -> DataFrame:
@@ -180,9 +211,9 @@ def score_toxicity(rows: DataFrame, model: ToxicityModel, text: str = "text", in
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        evidence = Evidence(shipped.value.terms)
+        evidence = Evidence(shipped.value.terms, shipped.value.exact)
         for texts in batches:
-            found = np.array([evidence.features(t) for t in texts], float).reshape(-1, 5)
+            found = np.array([evidence.features(t) for t in texts], float).reshape(-1, 3)
             yield pd.Series(probability(found, shipped.value.weights))
 
     return rows.withColumn(into, score(F.col(text)))

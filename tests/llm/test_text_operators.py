@@ -50,9 +50,8 @@ def test_trie_agrees_with_plain_edit_distance():
     trie = toxicity.LexiconTrie(terms)
     for _ in range(600):
         word = "".join(rng.choice("abc") for _ in range(rng.randint(1, 12)))
-        # The first letter is read as it stands.
-        near = [1e9] + [distance(word[1:], t[1:]) for t in terms if t[0] == word[0]]
-        want = min(near) if min(near) <= toxicity.edits_allowed(len(word)) else None
+        near = min(distance(word, t) for t in terms)
+        want = near if near <= toxicity.edits_allowed(len(word)) else None
         assert trie.closest(word) == want, word
 
 
@@ -60,7 +59,8 @@ def test_toxicity_on_held_out_rows(spark):
     model = toxicity.fit_toxicity(spark.createDataFrame(toxic_rows(600, 1), "text string, label int"))
     assert {"grobbler", "snarfwit"} <= set(model.terms)
     rows = [(t, y, "kept") for t, y in toxic_rows(90, 2)]
-    rows += [("you grobler " + sentence(random.Random(3)), 1, "kept"), (None, 0, None), ("", 0, None),
+    rows += [(f"{w} " + sentence(random.Random(3)), 1, "kept") for w in ("you grobler", "you brobbler", "you gr0bbler")]
+    rows += [(None, 0, None), ("", 0, None),
              ("calm " * 60_000, 0, None)]
     scored = toxicity.score_toxicity(spark.createDataFrame(rows, "text string, label int, score string"), model)
     got = scored.select("label", "score").collect()
@@ -75,6 +75,19 @@ def test_quoted_terms_count_apart():
     assert used == 0 and quoted > 0
 
 
+@pytest.mark.parametrize("word", ["brobbler", "robbler", "xgrobbler", "gr0bbler", "gr*bbler", "$robbler", "grobb1er"])
+def test_disguised_terms_are_found(word):
+    """The spellings are made up for the test."""
+    assert toxicity.Evidence(["grobbler"]).features(f"you {word} there")[0] > 0
+
+
+def test_words_beside_digits_and_marks_are_found():
+    evidence = toxicity.Evidence(["grobbler"])
+    for text in ("grobbler!you", "grobbler12345", "grobbler_old+new", "1 grobbler"):
+        assert evidence.features(text)[0] > 0
+    assert evidence.features("12 34*56 river2") == [0.0] * 3
+
+
 def test_classifiers_without_rows_or_classes(spark):
     empty = spark.createDataFrame([], "text string, label int")
     one = spark.createDataFrame([("some words", 1), (None, 1), ("more", None)], "text string, label int")
