@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoloom.llm import (bpe, html_text, mixing, privacy, quality, sharding, similarity_join, toxicity,
-                         vector_search)
+from geoloom.llm import (bpe, html_text, mixing, privacy, quality, ranked_search, sharding, similarity_join,
+                         toxicity, vector_search)
 from geoloom.llm.labelled import labelled_texts
 from geoloom.llm.storage import staged
 from geoloom.sources.tables import read_table
@@ -128,3 +128,9 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     return (similarity_join.similarity_groups(
         read_table(spark, folder, "documents", ["doc_id", "text"]), words=4, percent=85, keep_text=False)
         .select("doc_id", "n_shingles", "component_id"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that best match the words of each benchmark item."""
+    return ranked_search.ranked_search(read_table(spark, folder, "documents", ["doc_id", "text"]),
+                                       read_table(spark, folder, "benchmark", ["item_id", "text"]), 10)
