@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoloom.llm import (bpe, html_text, mixing, privacy, quality, ranked_search, sharding, similarity_join,
+from geoloom.llm import (bpe, html_text, mixing, phrases, privacy, quality, ranked_search, sharding, similarity_join,
                          toxicity, vector_search)
 from geoloom.llm.labelled import labelled_texts
 from geoloom.llm.storage import staged
@@ -134,3 +134,8 @@ def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that best match the words of each benchmark item."""
     return ranked_search.ranked_search(read_table(spark, folder, "documents", ["doc_id", "text"]),
                                        read_table(spark, folder, "benchmark", ["item_id", "text"]), 10)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words meet most above chance."""
+    return phrases.collocations(read_table(spark, folder, "documents", ["lang", "text"]))

@@ -45,7 +45,7 @@ def terms_of(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(TERM_BYTES).split()
 
 
-def _index_segments(vocabulary):
+def _index_segments(vocabulary, segment_docs: int):
     def segment(ids: list, sizes: list[int], lists: dict[int, tuple[list, list]]) -> pa.RecordBatch:
         terms = sorted(lists)
         row = {"doc_ids": ids, "sizes": sizes, "terms": terms, "holders": [len(lists[t][0]) for t in terms],
@@ -71,7 +71,7 @@ def _index_segments(vocabulary):
                 ids.append(doc_id)
                 sizes.append(len(terms))
                 chars += len(text)
-                if len(ids) == SEGMENT_DOCS or chars >= SEGMENT_CHARS:
+                if len(ids) == segment_docs or chars >= SEGMENT_CHARS:
                     yield segment(ids, sizes, lists)
                     ids, sizes, lists, chars = [], [], {}, 0
         if ids:
@@ -152,8 +152,8 @@ def _search_block(documents: DataFrame, queries: list[tuple], k: int, query_sche
     spark = documents.sparkSession
     counted = [Counter(terms_of(text)) for _, text in queries]
     vocabulary = {term: i for i, term in enumerate(dict.fromkeys(t for c in counted for t in c))}
-    index = staged(documents.mapInArrow(_index_segments(spark.sparkContext.broadcast(vocabulary)), SEGMENT_SCHEMA),
-                   "search-index")
+    shipped = spark.sparkContext.broadcast(vocabulary)
+    index = staged(documents.mapInArrow(_index_segments(shipped, SEGMENT_DOCS), SEGMENT_SCHEMA), "search-index")
     n_docs, n_terms = index.select(
         F.sum(F.size("doc_ids")), F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()
     # One row per term of this block of queries.
