@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoloom.llm import (bpe, html_text, mixing, phrases, privacy, quality, ranked_search, sharding, similarity_join,
+from geoloom.llm import (bpe, chat, html_text, mixing, phrases, privacy, quality, ranked_search, sharding, similarity_join,
                          toxicity, vector_search)
 from geoloom.llm.labelled import labelled_texts
 from geoloom.llm.storage import staged
@@ -139,3 +139,20 @@ def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The 2,000 phrases of each language whose words meet most above chance."""
     return phrases.collocations(read_table(spark, folder, "documents", ["lang", "text"]))
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Formatted conversations of plain texts (conv_id, turn, role, text), read back into digests.
+
+    Gives the turns and the text to learn from as they are found in the formatted
+    text, and its length.
+    """
+    made = chat.format_conversations(conversations.withColumn("parts", chat.text_part(F.col("text"))))
+    turns = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return (made.withColumn("turns", chat.read_turns(F.col("formatted")))
+            .withColumn("learned", chat.learned_text(F.col("formatted"), F.col("loss")))
+            .select("conv_id", F.size("turns").cast("long").alias("n_turns"),
+                    F.sha2(turns.cast("binary"), 256).alias("turns_sha256"),
+                    F.char_length("learned").cast("long").alias("loss_chars"),
+                    F.sha2(F.col("learned").cast("binary"), 256).alias("loss_sha256"),
+                    F.char_length("formatted").cast("long").alias("formatted_chars")))
