@@ -12,28 +12,51 @@ from __future__ import annotations
 
 import base64
 import zlib
-from collections import deque
 from collections.abc import Iterator
+from heapq import heappop, heappush
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from geoloom.llm.shingles import POWERS, mix, text_steps
+
 #: The split pattern of the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Characters of text whose words share one list of distinct words.
-BLOCK_CHARS = 6_000_000
+#: Bytes of text whose words share one list of distinct words.
+BLOCK_BYTES = 6_000_000
+#: Bytes of text that are hashed at once; a longer text is hashed alone.
+STEP_BYTES = 1 << 17
+#: Longer words are merged by way of a heap.
+SCANNED_BYTES = 200
 #: Documents are put together in steps of about so many words.
-STEP_WORDS = 500_000
+STEP_WORDS = 100_000
 #: Stands for the rank of bytes that are no token; above every id.
 NO_RANK = 1 << 32
 
-DOUBLE_SPACE = regex.compile(r"\s\s")
+#: A hash value of every byte.
+BYTES = mix(np.arange(1, 257, dtype=np.uint64))
+
+
+def _among(codes: list[int]) -> np.ndarray:
+    among = np.zeros(256, bool)
+    among[codes] = True
+    return among
+
+
+#: 1 for ASCII letters, 2 for ASCII marks without the apostrophe, which can begin a word of letters.
+KINDS = np.array([1 if chr(b).isalpha() else 2 if 32 < b < 127 and not chr(b).isdigit() and b != 39 else 0
+                  for b in range(128)] + [0] * 128, np.uint8)
+#: First, last but one and last bytes of white space beyond ASCII: U+0085, U+00A0, U+1680, U+2000 to U+3000.
+WIDE_SPACE_BEGINS = _among([0xC2, 0xE1, 0xE2, 0xE3])
+WIDE_SPACE_MIDDLES = _among([0xC2, 0x9A, 0x80, 0x81])
+WIDE_SPACE_ENDS = _among([*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF])
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -46,6 +69,8 @@ def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Token ids of one word: join the neighbours of lowest rank until none has a rank."""
     if word in ranks:
         return [ranks[word]]
+    if len(word) > SCANNED_BYTES:
+        return _merge_long_word(word, ranks)
     parts = [word[i:i + 1] for i in range(len(word))]
     pairs = [ranks.get(a + b, NO_RANK) for a, b in zip(parts, parts[1:])]
     while pairs:
@@ -62,52 +87,140 @@ def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[p] for p in parts]
 
 
-class Pieces(dict):
-    """Positions in the list of distinct words for every piece of text met so far.
+def _merge_long_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The same merges, found in a heap of pairs, so that time grows with the length and its logarithm.
 
-    A piece is what follows a single space, or, in a tuple, what follows nothing.
+    A part lies from its begin to ``end[begin]``; ``before`` holds the begin of the part to its left.
     """
-
-    def __init__(self, pattern: str):
-        super().__init__()
-        self.split = regex.compile(pattern).findall
-        self.words: dict[str, int] = {}
-
-    def __missing__(self, piece: str | tuple[str]) -> list[int]:
-        found = self[piece] = self.places(piece[0] if isinstance(piece, tuple) else " " + piece)
-        return found
-
-    def places(self, text: str) -> list[int]:
-        words = self.words
-        return [words.setdefault(w, len(words)) for w in self.split(text)]
-
-    def of(self, text: str) -> Iterator[list[int]]:
-        """The positions of a text's words, in lists."""
-        # A single space between other characters always begins a word, so what
-        # stands between two such spaces is split once and then remembered.
-        if DOUBLE_SPACE.search(text):
-            return iter([self.places(text)])
-        first, *others = text.split(" ")
-        return map(self.__getitem__, [(first,), *others])
-
-
-def _blocks(batches: Iterator[pa.RecordBatch], text: str, pattern: str, read):
-    """(rows, what ``read`` makes of each text's positions, distinct words) of each block of documents."""
-    pieces, rows, places, chars = Pieces(pattern), [], [], 0
+    end = list(range(1, len(word) + 1))
+    before = list(range(-1, len(word)))
+    heap = []
+
+    def offer(left: int) -> None:
+        """Put the pair of the part at ``left`` and the next one on the heap."""
+        middle = end[left]
+        if middle < len(word):
+            rank = ranks.get(word[left:end[middle]])
+            if rank is not None:
+                heappush(heap, (rank, left, middle, end[middle]))
+
+    for i in range(len(word)):
+        offer(i)
+    while heap:
+        _, left, middle, right = heappop(heap)
+        # Pairs of parts that have been merged since are out of date.
+        if end[left] == middle and end[middle] == right:
+            end[left], end[middle] = right, 0
+            if right < len(word):
+                before[right] = left
+            offer(left)
+            if left > 0:
+                offer(before[left])
+    ids, at = [], 0
+    while at < len(word):
+        ids.append(ranks[word[at:end[at]]])
+        at = end[at]
+    return ids
+
+
+def _breaks(data: np.ndarray) -> np.ndarray:
+    """Places where the split pattern begins a word whatever lies around, so that texts can be cut there.
+
+    These are a single space or line feed between other characters, the character
+    after such a line feed, and changes between ASCII letters and marks. Bytes that
+    could be white space beyond ASCII, and apostrophes, make no break.
+    """
+    at = np.flatnonzero((data[1:-1] == 32) | (data[1:-1] == 10)) + 1
+    before, after, earlier = data[at - 1], data[at + 1], data[np.maximum(at - 2, 0)]
+    wide = WIDE_SPACE_ENDS[before] & WIDE_SPACE_MIDDLES[earlier]
+    at = at[(before > 32) & ~wide & (after > 32) & ~WIDE_SPACE_BEGINS[after]]
+    kind = KINDS[data]
+    changes = np.flatnonzero(kind[:-1] + kind[1:] == 3) + 1
+    return np.concatenate([at, at[data[at] == 10] + 1, changes])
+
+
+class Pieces:
+    """The texts of a block in pieces, each distinct piece split into words once."""
+
+    def __init__(self, texts: pa.Array, pattern: str):
+        begins, sizes, hashes, letters, n_pieces = [], [], [], [], []
+        self.data = np.concatenate([data for data, _ in text_steps(texts, STEP_BYTES)] or [np.zeros(0, np.uint8)])
+        done = 0
+        for data, ends in text_steps(texts, STEP_BYTES):
+            # Every text begins a piece of its own.
+            begins_piece = np.zeros(len(data) + 1, bool)
+            begins_piece[_breaks(data)] = begins_piece[ends[:-1]] = True
+            start = np.flatnonzero(begins_piece[:-1])
+            stop = np.append(start[1:], len(data)) if len(start) else start
+            up, down = POWERS.upto(len(data) + 1)
+            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTES[data] * up[:len(data)])])
+            hashes.append(mix((sums[stop] - sums[start]) * down[start]))
+            begins.append((start + done).astype(np.int32))
+            sizes.append((stop - start).astype(np.int32))
+            letters.append(np.add.reduceat(KINDS[data] == 1, start, dtype=np.int32) if len(start) else start)
+            n_pieces.append(np.diff(np.searchsorted(start, ends)))
+            done += len(data)
+        begin, size, letters, found = (np.concatenate(x) if x else np.zeros(0, np.int64)
+                                       for x in (begins, sizes, letters, hashes))
+        _, first, self.piece = np.unique(found, return_index=True, return_inverse=True)
+        self.piece = self.piece.astype(np.int32)
+        del found, hashes
+        if not self._alike(begin[first], size[first], size):
+            # Different pieces share a hash: compare the pieces themselves.
+            pieces = [self.data[a:a + n].tobytes() for a, n in zip(begin.tolist(), size.tolist())]
+            _, first, self.piece = np.unique(np.array(pieces, object), return_index=True, return_inverse=True)
+        self.n_pieces = np.concatenate(n_pieces) if n_pieces else np.zeros(0, np.int64)
+
+        text, begin, size = self.data.tobytes(), begin[first], size[first]
+        # ASCII letters after at most one space are one word.
+        plain = letters[first] == size - (self.data[begin] == 32)
+        words = [text[a:b] for a, b in zip(begin[plain].tolist(), (begin + size)[plain].tolist())]
+        known = dict(zip(words, range(len(words))))
+        split, places, sizes = regex.compile(pattern).findall, [], []
+        for a, b in zip(begin[~plain].tolist(), (begin + size)[~plain].tolist()):
+            found = split(text[a:b].decode())
+            sizes.append(len(found))
+            for word in found:
+                places.append(known.setdefault(word.encode(), len(known)))
+        self.words = list(known)
+        #: Where the words of each distinct piece stand in ``places``, and how many they are.
+        self.places = np.concatenate([np.arange(len(words), dtype=np.uint32), np.array(places, np.uint32)])
+        self.sizes = np.ones(len(first), np.int64)
+        self.sizes[~plain] = sizes
+        self.begins = np.empty(len(first), np.int64)
+        self.begins[plain] = np.arange(len(words))
+        self.begins[~plain] = len(words) + np.cumsum(self.sizes[~plain]) - self.sizes[~plain]
+
+    def _alike(self, first: np.ndarray, first_size: np.ndarray, size: np.ndarray) -> bool:
+        """Whether every piece has the bytes of the first one with its hash."""
+        if not np.array_equal(first_size[self.piece], size):
+            return False
+        ends = np.concatenate([[0], np.cumsum(size)])
+        steps = range(0, len(size), STEP_BYTES // 8)
+        return all(np.array_equal(_gather(self.data, first[self.piece[i:i + steps.step]], size[i:i + steps.step]),
+                                  self.data[ends[i]:ends[min(i + steps.step, len(size))]]) for i in steps)
+
+    def positions(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each word of the block as its position in ``words``, and the number of words of each text."""
+        size = self.sizes[self.piece]
+        ends = np.concatenate([[0], np.cumsum(size)])[np.concatenate([[0], np.cumsum(self.n_pieces)])]
+        return _gather(self.places, self.begins[self.piece], size), np.diff(ends)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.Table]:
+    """The rows in blocks that end with the text that fills BLOCK_BYTES."""
+    rows, size = [], 0
     for batch in batches:
         begin = 0
-        for i, value in enumerate(batch.column(text)):
-            value = value.as_py() or ""
-            places.append(read(pieces.of(value)))
-            chars += len(value)
-            if chars >= BLOCK_CHARS:
-                rows.append(batch.slice(begin, i + 1 - begin))
-                yield rows, places, [w.encode() for w in pieces.words]
-                pieces, rows, places, chars, begin = Pieces(pattern), [], [], 0, i + 1
+        for i, n in enumerate(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_pylist()):
+            size += n
+            if size >= BLOCK_BYTES:
+                yield pa.Table.from_batches([*rows, batch.slice(begin, i + 1 - begin)])
+                rows, size, begin = [], 0, i + 1
         if begin < batch.num_rows:
             rows.append(batch.slice(begin))
-    if places:
-        yield rows, places, [w.encode() for w in pieces.words]
+    if rows:
+        yield pa.Table.from_batches(rows)
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -129,7 +242,8 @@ def _block_id(words: list[bytes]) -> int:
 
 def _deal_words(text: str, pattern: str, groups: int):
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, words in _blocks(batches, text, pattern, deque(maxlen=0).extend):
+        for rows in _blocks(batches, text):
+            words = Pieces(rows[text].combine_chunks(), pattern).words
             group = np.fromiter((zlib.crc32(w) % groups for w in words), np.int32, len(words))
             order = np.argsort(group, kind="stable")
             met, begins = np.unique(group[order], return_index=True)
@@ -166,21 +280,20 @@ def _encode_words(ranks):
 
 
 def _pack_documents(text: str, pattern: str):
-    def positions(found: Iterator[list[int]]) -> np.ndarray:
-        return np.fromiter(chain.from_iterable(found), np.uint32)
-
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, places, words in _blocks(batches, text, pattern, positions):
-            kept = pa.Table.from_batches(rows).drop_columns([text])
+        for rows in _blocks(batches, text):
+            pieces = Pieces(rows[text].combine_chunks(), pattern)
+            places, sizes = pieces.positions()
+            kept = rows.drop_columns([text])
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, kept.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
                 out.write_table(kept)
             yield pa.RecordBatch.from_pydict({
-                "block": pa.array([_block_id(words)], pa.int64()),
-                "n_words": pa.array([len(words)], pa.int64()),
+                "block": pa.array([_block_id(pieces.words)], pa.int64()),
+                "n_words": pa.array([len(pieces.words)], pa.int64()),
                 "rows": pa.array([sink.getvalue().to_pybytes()], pa.binary()),
-                "sizes": pa.array([_pack([len(p) for p in places])], pa.binary()),
-                "places": pa.array([_pack(np.concatenate(places))], pa.binary())})
+                "sizes": pa.array([_pack(sizes)], pa.binary()),
+                "places": pa.array([_pack(places)], pa.binary())})
     return pack
 
 

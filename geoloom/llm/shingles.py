@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text that are hashed at once; a longer text is hashed alone.
-STEP_BYTES = 1 << 20
+STEP_BYTES = 1 << 17
 #: Odd multipliers (public constants of 64-bit mixing functions).
 BASE = 0x9E3779B97F4A7C15
 MIX_A, MIX_B = 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
@@ -57,14 +57,14 @@ class Powers:
 POWERS = Powers()
 
 
-def _steps(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Bytes and document ends of consecutive documents, about STEP_BYTES each time."""
+def text_steps(texts: pa.Array, step_bytes: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Bytes and text ends of consecutive texts, about ``step_bytes`` each time."""
     texts = pa.concat_arrays([texts.cast(pa.large_string()).fill_null("")])
     ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     first = 0
     while first < len(texts):
-        last = max(first + 1, int(np.searchsorted(ends, ends[first] + STEP_BYTES, "right")) - 1)
+        last = max(first + 1, int(np.searchsorted(ends, ends[first] + step_bytes, "right")) - 1)
         last = min(last, len(texts))
         yield data[ends[first]:ends[last]], ends[first:last + 1] - ends[first]
         first = last
@@ -75,7 +75,7 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
 
     A text with fewer words is one shingle; without words it has none.
     """
-    for data, ends in _steps(texts):
+    for data, ends in text_steps(texts, STEP_BYTES):
         n_docs = len(ends) - 1
         space = SPACE[data]
         begins = ~space

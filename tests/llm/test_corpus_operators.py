@@ -4,10 +4,13 @@ import itertools
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 
 from geoloom.llm import bpe, mixing, sharding, similarity_join, vector_search
@@ -36,6 +39,30 @@ def test_tokens_match_the_public_library_and_decode_back(spark, ranks):
         assert found[i]["decoded"] == (text or "").encode() and found[i]["block"] == [1, None]
 
 
+def test_pieces_are_words_of_the_whole_text(monkeypatch):
+    rng = random.Random(11)
+    odd = ["a", "b", "é", "ß", " ", " ", " ", "\n", "\xa0", "\x85", "\u2003", "\u3000", "中", "1", "'s", "’", ".", "\x1c"]
+    texts = ["".join(rng.choices(odd, k=rng.randint(0, 30))) for _ in range(3000)] + [None, "", " ", "  "]
+    split = regex.compile(bpe.SPLIT_PATTERN).findall
+    for hashes in (bpe.BYTES, np.ones(256, np.uint64)):  # the second makes different pieces share hashes
+        monkeypatch.setattr(bpe, "BYTES", hashes)
+        pieces = bpe.Pieces(pa.array(texts), bpe.SPLIT_PATTERN)
+        places, sizes = pieces.positions()
+        words = iter([pieces.words[i].decode() for i in places])
+        assert [[next(words) for _ in range(n)] for n in sizes] == [split(t or "") for t in texts]
+
+
+def test_long_words_merge_like_short_ones(monkeypatch, ranks):
+    rng = random.Random(12)
+    words = ["".join(rng.choices("abcdeinorst", k=rng.randint(2, 199))).encode() for _ in range(300)] + [b"a" * 150]
+    short = [bpe.merge_word(w, ranks) for w in words]
+    monkeypatch.setattr(bpe, "SCANNED_BYTES", 1)
+    assert [bpe.merge_word(w, ranks) for w in words] == short
+    started = time.monotonic()
+    long = bpe.merge_word(("".join(rng.choices("abcdeinorst", k=1_000_000))).encode(), ranks)
+    assert len(long) > 200_000 and time.monotonic() - started < 60
+
+
 def test_no_tokens_without_rows(spark, ranks):
     assert bpe.encode(spark.createDataFrame([], "doc_id long, text string"), ranks).collect() == []
 
