@@ -7,10 +7,10 @@ subtrees fit a memory budget, a prefix too large for it is lengthened by a word,
 and each group's subtrees are built by themselves. The count of a phrase is the
 total of the leaves below its node.
 
-Suffixes end early where a longer one could not be frequent. A first pass counts
-hashed words and neighbouring pairs and leaves a bit map of fixed size with those
-that may be frequent. Hashes only save work: what passes by mistake is counted
-and dropped later, and frequent phrases always pass.
+Suffixes end early where a longer one could not be frequent. Two passes before
+count hashed words and neighbouring pairs, then triples of frequent pairs, and leave
+a bit map of fixed size with those that may be frequent. Hashes only save work: what
+passes by mistake is counted and dropped later, and frequent phrases always pass.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ from geoloom.llm.storage import staged
 #: Bytes of text that are hashed at once; a longer text is hashed alone.
 STEP_BYTES = 1 << 18
 #: Bytes of text whose suffixes are counted together before they are shuffled.
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 1 << 25
 #: Leaves of suffix trees that one group may hold.
 GROUP_LEAVES = 1 << 18
 #: The bit map of possibly frequent words and pairs has two to this power bits.
@@ -63,6 +64,20 @@ class Words:
         self.joined[:-1] = breaks[self.start[1:]] == breaks[self.start[:-1]]
         self.pair = mix(self.hash[:-1] * np.uint64(BASE) + self.hash[1:])
 
+    def marked_pairs(self, bits: np.ndarray) -> np.ndarray:
+        """For every word whether it and the next one may be a frequent pair."""
+        return np.append(self.joined[:-1] & _marked(bits, self.pair), np.zeros(min(1, len(self.hash)), bool))
+
+    def triples(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where three words begin that are made of two ``pairs``, and their hashes."""
+        at = np.flatnonzero(pairs[:-1] & pairs[1:])
+        return at, mix(self.pair[at] * np.uint64(BASE) + self.hash[at + 2])
+
+
+def _marked(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    place = hashes >> np.uint64(64 - FILTER_BITS)
+    return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
 
 def _steps(batches: Iterator[pa.RecordBatch], languages: dict[str, int]) -> Iterator[Words]:
     """The words of consecutive texts, about STEP_BYTES each time; ``languages`` numbers the names met."""
@@ -115,8 +130,11 @@ def _unpack(packed: bytes, kind: type) -> np.ndarray:
     return np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
-def _count_hashes(parts: int):
-    """Rows of (part, hashes, counts): how often words and pairs occur in each block of texts."""
+def _count_hashes(parts: int, shipped=None):
+    """Rows of (part, hashes, counts): how often words and pairs occur in each block of texts.
+
+    With a bit map of pairs it counts triples instead.
+    """
     shift = np.uint64(64 - COUNTED_BITS)
     borders = np.array([-(-(p << COUNTED_BITS) // parts) for p in range(parts + 1)], np.uint64)
 
@@ -132,7 +150,10 @@ def _count_hashes(parts: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, size = [], 0
         for words in _steps(batches, {}):
-            found += [words.hash >> shift, words.pair[words.joined[:-1]] >> shift]
+            if shipped is None:
+                found += [words.hash >> shift, words.pair[words.joined[:-1]] >> shift]
+            else:
+                found.append(words.triples(words.marked_pairs(shipped.value))[1] >> shift)
             size += len(words.data)
             if size >= BLOCK_BYTES:
                 yield block(found)
@@ -153,51 +174,57 @@ def _frequent_places(least: int):
 
 
 def _possibly_frequent(texts: DataFrame, least: int) -> np.ndarray:
-    """The bit map of words and pairs whose hashes occur ``least`` times, of 2 ** FILTER_BITS bits."""
-    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = (texts.mapInArrow(_count_hashes(parts), "part int, hashes binary, counts binary")
-             .groupBy("part").applyInArrow(_frequent_places(least), "places binary"))
-    bits = np.zeros(1 << FILTER_BITS - 3, np.uint8)
-    for row in found.collect():
-        places = np.cumsum(_unpack(row["places"], np.uint32), dtype=np.uint32)
-        np.bitwise_or.at(bits, places >> np.uint32(3), np.uint8(1) << (places & np.uint32(7)).astype(np.uint8))
+    """The bit map of words, pairs and triples whose hashes occur ``least`` times, of 2 ** FILTER_BITS bits."""
+    spark = texts.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bits, shipped = np.zeros(1 << FILTER_BITS - 3, np.uint8), None
+    for _ in ("words and pairs", "triples"):
+        found = (texts.mapInArrow(_count_hashes(parts, shipped), "part int, hashes binary, counts binary")
+                 .groupBy("part").applyInArrow(_frequent_places(least), "places binary"))
+        for row in found.collect():
+            places = np.cumsum(_unpack(row["places"], np.uint32), dtype=np.uint32)
+            np.bitwise_or.at(bits, places >> np.uint32(3), np.uint8(1) << (places & np.uint32(7)).astype(np.uint8))
+        shipped = spark.sparkContext.broadcast(bits)
     return bits
 
 
-def _count_suffixes(shipped, longest: int):
-    """Rows of (lang, words, n): distinct suffixes of each block of texts, cut where they cannot be frequent.
+def _count_suffixes(shipped, longest: int, parts: int):
+    """Rows of (part, lang, suffixes, counts) for each block of texts, suffixes cut where they cannot be frequent.
 
-    A word that cannot be frequent itself begins a suffix without words.
+    Words of a suffix are joined by spaces. A word that cannot be frequent itself
+    begins an empty suffix.
     """
-    shift = np.uint64(64 - FILTER_BITS)
-
-    def marked(hashes: np.ndarray) -> np.ndarray:
-        place = hashes >> shift
-        return (shipped.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
-
     def block(hashes: list[np.ndarray], known: dict[int, tuple[str, bytes]], cut: dict[str, int]) -> pa.RecordBatch:
         value, n = _merged(hashes, [np.ones(len(h), np.int64) for h in hashes])
-        suffixes = [known[v] for v in value.tolist()]
-        words = [[w.decode() for w in text.lower().split()] for _, text in suffixes]
+        rows = {(0, lang): ([b""], [count]) for lang, count in cut.items()}
+        for v, part, count in zip(value.tolist(), (value % np.uint64(parts)).tolist(), n.tolist()):
+            lang, text = known[v]
+            suffixes, counts = rows.setdefault((part, lang), ([], []))
+            suffixes.append(b" ".join(text.lower().split()))
+            counts.append(count)
         return pa.RecordBatch.from_pydict({
-            "lang": pa.array([lang for lang, _ in suffixes] + list(cut), pa.string()),
-            "words": pa.array(words + [[] for _ in cut], pa.list_(pa.string())),
-            "n": pa.array(n.tolist() + list(cut.values()), pa.int64())})
+            "part": pa.array([part for part, _ in rows], pa.int32()),
+            "lang": pa.array([lang for _, lang in rows], pa.string()),
+            "suffixes": pa.array([s for s, _ in rows.values()], pa.list_(pa.binary())).cast(pa.list_(pa.string())),
+            "counts": pa.array([n for _, n in rows.values()], pa.list_(pa.int64()))})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages: dict[str, int] = {}
         known, hashes, cut, size = {}, [], {}, 0
         for words in _steps(batches, languages):
             names = list(languages)
-            frequent = marked(words.hash)
+            frequent = _marked(shipped.value, words.hash)
             for number, n in enumerate(np.bincount(words.language[~frequent]).tolist()):
                 cut[names[number]] = cut.get(names[number], 0) + n
             begin = np.flatnonzero(frequent)
+            pairs = words.marked_pairs(shipped.value)
+            at, triples = words.triples(pairs)
+            # Whether a word, the one before it and the next may be a frequent triple.
             follows = np.zeros(len(words.hash), bool)
-            follows[:-1] = words.joined[:-1] & marked(words.pair)
+            follows[at[_marked(shipped.value, triples)] + 1] = True
             last, suffix = begin.copy(), words.hash[begin]
             for length in range(longest - 1):
-                longer = np.flatnonzero(follows[last] & (last - begin == length))
+                longer = np.flatnonzero((follows if length else pairs)[last] & (last - begin == length))
                 last[longer] += 1
                 suffix[longer] = mix(suffix[longer] * np.uint64(BASE) + words.hash[last[longer]])
             distinct, first = np.unique(suffix, return_index=True)
@@ -216,6 +243,14 @@ def _count_suffixes(shipped, longest: int):
     return count
 
 
+def _merge_suffixes(counted: pa.Table) -> pa.Table:
+    """(lang, suffix, n) of all distinct suffixes of a part."""
+    each = pc.list_value_length(counted["suffixes"]).to_numpy()
+    flat = pa.table({"lang": counted["lang"].take(pa.array(np.repeat(np.arange(len(each)), each))),
+                     "suffix": pc.list_flatten(counted["suffixes"]), "n": pc.list_flatten(counted["counts"])})
+    return flat.group_by(["lang", "suffix"]).aggregate([("n", "sum")]).rename_columns(["lang", "suffix", "n"])
+
+
 def _subtrees(least: int):
     """Counts of the nodes of a group's subtrees: frequent ones, and all above a lengthened prefix."""
     def build(leaves: pa.Table) -> pa.Table:
@@ -277,9 +312,14 @@ def phrase_counts(texts: DataFrame, longest: int, least: int) -> DataFrame:
     A row without words holds the number of all words of its language, however
     few. ``texts`` has the columns lang and text, neither with nulls.
     """
-    shipped = texts.sparkSession.sparkContext.broadcast(_possibly_frequent(texts, least))
-    leaves = staged(texts.mapInArrow(_count_suffixes(shipped, longest), "lang string, words array<string>, n long")
-                    .groupBy("lang", "words").agg(F.sum("n").alias("n")), "suffixes")
+    spark = texts.sparkSession
+    shipped = spark.sparkContext.broadcast(_possibly_frequent(texts, least))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    words = F.when(F.col("suffix") == "", F.array().cast("array<string>")).otherwise(F.split("suffix", " "))
+    leaves = staged(texts.mapInArrow(_count_suffixes(shipped, longest, parts),
+                                     "part int, lang string, suffixes array<string>, counts array<long>")
+                    .groupBy("part").applyInArrow(_merge_suffixes, "lang string, suffix string, n long")
+                    .select("lang", words.alias("words"), "n"), "suffixes")
     nodes = (_prefix_groups(leaves.where(F.size("words") > 0), longest).groupBy("shelf", "group")
              .applyInArrow(_subtrees(least), "lang string, words array<string>, n long")
              .groupBy("lang", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= least))

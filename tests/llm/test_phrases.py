@@ -72,14 +72,15 @@ def test_suffixes_are_counted_alike_in_small_steps(monkeypatch):
 
     def counted():
         found = Counter()
-        for batch in phrases._count_suffixes(everything, 3)(iter(batches)):
+        for batch in phrases._count_suffixes(everything, 3, 4)(iter(batches)):
             for row in batch.to_pylist():
-                found[row["lang"], *row["words"]] += row["n"]
+                for suffix, n in zip(row["suffixes"], row["counts"]):
+                    found[row["lang"], suffix] += n
         return +found
     whole = counted()
     monkeypatch.setattr(phrases, "STEP_BYTES", 100)
     monkeypatch.setattr(phrases, "BLOCK_BYTES", 700)
-    assert counted() == whole and max(map(len, whole)) == 4
+    assert counted() == whole and max(s.count(" ") for _, s in whole) == 2
 
 
 def test_no_words(spark):
