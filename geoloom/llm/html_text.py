@@ -4,7 +4,8 @@ The first pass decides blocks by length, by the share of their text inside links
 and by the density of stop words. Elements and their names are added evidence: they
 tip blocks that the text leaves open, and long running text outweighs them. A name
 such as "with-sidebar" on an element that holds most of the page's running text says
-nothing. Blocks still open take the label of the nearest decided one in the second
+nothing, and on a page with an article of some length no other part's name is
+outweighed. Blocks still open take the label of the nearest decided one in the second
 pass.
 """
 
@@ -45,7 +46,7 @@ NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 #: A paragraph of so many characters can be decided by itself.
 LONG = 70
-#: One of so many is main text wherever it stands.
+#: One of so many is main text wherever it stands, unless articles on the page have as much.
 VERY_LONG = 200
 #: A part for other things with so many times the running text of the rest of the page is not what its name says.
 OUTWEIGHED = 2
@@ -167,16 +168,17 @@ def first_pass(blocks: list[Block], parts: list[Part]) -> list[bool | None]:
     for part in reversed(parts):
         if part.around:
             part.around.weight += part.weight
+    marked = any(part.says and part.weight >= VERY_LONG for part in parts)
     said: dict[Part | None, bool | None] = {None: None}
     for part in parts:
-        outweighed = not part.says and part.weight > OUTWEIGHED * (total - part.weight)
+        outweighed = not marked and not part.says and part.weight > OUTWEIGHED * (total - part.weight)
         said[part] = said[part.around] if outweighed else part.says
 
     labels: list[bool | None] = []
     for block, runs in zip(blocks, running):
         if block.linked > LINKED:
             labels.append(None if block.heading and said[block.part] is not False else False)
-        elif runs and (said[block.part] is None or len(block.text) >= VERY_LONG):
+        elif runs and (said[block.part] is None or (len(block.text) >= VERY_LONG and not marked)):
             labels.append(True)
         else:
             labels.append(said[block.part])

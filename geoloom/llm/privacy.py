@@ -71,7 +71,7 @@ def personal_spans(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) by kind and place, in code points, the end exclusive."""
     spans = [("email", a, b) for a, b in _emails(text)] if "@" in text else []
     for match in IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in match[0].split("."))):
             spans.append(("ip", *match.span()))
     for match in CARD.finditer(text):
         digits = match[0].replace(" ", "").replace("-", "")

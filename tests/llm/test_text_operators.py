@@ -130,6 +130,11 @@ def test_personal_spans_match_plain_patterns():
         assert [s for s in privacy.personal_spans(text) if s[0] in ("email", "ip")] == want, text
 
 
+def test_addresses_with_many_zeros():
+    assert privacy.personal_spans("1.2.3." + "0" * 5000) == [("ip", 0, 5006)]
+    assert privacy.personal_spans("01.002.3.0") == [("ip", 0, 10)] and privacy.personal_spans("1.2.3.0256") == []
+
+
 def test_long_texts_are_scanned_in_one_go():
     text = "a" * 300_000 + "1" * 300_000 + " " + "7." * 100_000
     assert privacy.personal_spans(text) is not None
@@ -217,6 +222,13 @@ def test_long_running_text_is_kept_in_any_part():
     assert html_text.main_text(widget * 4) == "\n".join(["Mill", long] * 4)
 
 
+def test_other_parts_beside_an_article_are_left_out():
+    long = ARTICLE[3:-4] + " " + ARTICLE[3:-4] + " " + ARTICLE[3:-4]
+    page = (f"<div class=cookie-notice><p>{long}</p></div><article><h1>Mill</h1><p>{long}</p>"
+            f"<div class='comments'><p>{long}</p></div></article><footer><p>{long}</p></footer>")
+    assert html_text.main_text(page) == f"Mill\n{long}"
+
+
 def test_open_blocks_follow_their_neighbours():
     def second_pass(labels, headings=()):
         return html_text.second_pass(labels, [i in headings for i in range(len(labels))])
