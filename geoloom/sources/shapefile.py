@@ -1,205 +1,205 @@
-"""A Spark data source for folders of ESRI shapefiles (.shp, .shx, .dbf).
-
-Partitions are planned from the small .shx index files: each partition is a
-range of records of one file, so large files are read by many tasks. A task
-seeks to its records in the .shp (offsets from the .shx) and in the .dbf
-(fixed-length records) and yields rows of attributes plus the geometry as
-WKT. Polygon rings are ordered shell first; holes (counter-clockwise rings)
-join the shell that holds them.
-
-Register once per session with ``register(spark)``, then
-``spark.read.format("shapefile").option("path", folder).load()`` or
-``read_shapefiles(spark, folder)``.
+"""Shapefiles as tables: sets of .shp, .shx and .dbf contents to rows.
+
+A set is a row with its three files as binary columns, so it can come from a
+table or, through Spark's binary reader, from any folder that Spark reaches. The
+.shx index tells where records lie; sets are cut into ranges of records by
+expressions on the binary columns, and tasks decode the ranges.
 """
 
 from __future__ import annotations
 
-import glob
-import os
 import struct
-import sys
-
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
-
-# Readers run in executor Python workers; ship this module by value so that
-# workers do not need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-RECORDS_PER_PARTITION = 5000
-
-
-def _dbf_header(path: str):
-    with open(path, "rb") as f:
-        head = f.read(32)
-        nrec, hlen, rlen = struct.unpack("<IHH", head[4:12])
-        fields = []
-        while True:
-            d = f.read(32)
-            if not d or d[0] == 0x0D:
-                break
-            name = d[:11].split(b"\x00")[0].decode("latin-1")
-            fields.append((name, chr(d[11]), d[16], d[17]))
-    return nrec, hlen, rlen, fields
-
-
-def _spark_type(kind: str, decimals: int) -> str:
-    if kind == "N":
-        return "bigint" if decimals == 0 else "double"
-    if kind == "F":
-        return "double"
-    if kind == "L":
-        return "boolean"
-    return "string"
-
-
-def _convert(raw: bytes, kind: str, decimals: int):
-    text = raw.decode("latin-1").strip()
-    if text == "" or set(text) <= {"*", "?"}:
-        return None
-    if kind == "N":
-        return int(text) if decimals == 0 else float(text)
-    if kind == "F":
-        return float(text)
-    if kind == "L":
-        return text.upper() in ("Y", "T")
-    return raw.decode("latin-1").rstrip(" ")
-
-
-def _ring_area(ring):
-    return sum(x1 * y2 - x2 * y1 for (x1, y1), (x2, y2) in zip(ring, ring[1:])) / 2.0
-
-
-def _inside(pt, ring):
-    x, y = pt
-    n = 0
-    for (x1, y1), (x2, y2) in zip(ring, ring[1:]):
-        if (y1 > y) != (y2 > y) and x < (x2 - x1) * (y - y1) / (y2 - y1) + x1:
-            n += 1
-    return n % 2 == 1
-
-
-def _fmt(p):
-    return f"{p[0]!r} {p[1]!r}"
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
+
+RECORDS_PER_RANGE = 5000
+#: dBASE text is Windows-1252 unless the caller says otherwise.
+ENCODING = "cp1252"
+MISSING = "the record lies beyond the end of the .shp file"
+
+
+def _number(binary: str, at: Column, size: int, little: bool = False) -> Column:
+    """An unsigned whole number of ``size`` bytes at byte ``at`` (from 0) of a binary column."""
+    places = range(size - 1, -1, -1) if little else range(size)
+    return F.conv(F.concat(*[F.hex(F.substr(binary, (at + i + 1).cast("int"), F.lit(1))) for i in places]), 16, 10).cast("long")
+
+
+def _fields(head: bytes) -> list[tuple[str, str, int, int]]:
+    """Name, kind, size and decimals of the fields that a dBASE header describes after its first 32 bytes."""
+    fields = []
+    for at in range(0, len(head) - 31, 32):
+        field = head[at:at + 32]
+        if field[0] == 0x0D:
+            break
+        fields.append((field[:11].split(b"\0")[0].decode("latin-1"), chr(field[11]), field[16], field[17]))
+    return fields
+
+
+def _spark_type(kind: str, decimals: int) -> T.DataType:
+    if kind in "NF":
+        return T.LongType() if kind == "N" and decimals == 0 else T.DoubleType()
+    return T.BooleanType() if kind == "L" else T.StringType()
+
+
+def _value(raw: bytes, kind: str, decimals: int, encoding: str):
+    """A field's value; blank fields and numbers that were too wide (asterisks) are null."""
+    text = raw.decode(encoding, "replace").rstrip(" \0")
+    if kind in "NFL":
+        text = text.strip()
+        if not text or set(text) <= {"*", "?"}:
+            return None
+        return text in "YyTt" if kind == "L" else int(text) if kind == "N" and decimals == 0 else float(text)
+    return text or None
+
+
+def _signed_area(ring: list[tuple[float, float]]) -> float:
+    x0, y0 = ring[0]
+    return sum((x1 - x0) * (y2 - y0) - (x2 - x0) * (y1 - y0) for (x1, y1), (x2, y2) in zip(ring, ring[1:])) / 2
+
+
+def _inside(point: tuple[float, float], ring: list[tuple[float, float]]) -> bool:
+    x, y = point
+    return sum((y1 > y) != (y2 > y) and x < (x2 - x1) * (y - y1) / (y2 - y1) + x1
+               for (x1, y1), (x2, y2) in zip(ring, ring[1:])) % 2 == 1
+
+
+def group_rings(rings: list[list[tuple[float, float]]]) -> list[list[list[tuple[float, float]]]]:
+    """Polygons, each a shell and its holes, from rings in any order.
+
+    Shells run clockwise in the file and counter-clockwise here. A hole belongs to
+    the smallest shell that holds most of the middles of its edges, since corners may
+    touch the shell. A hole without a shell around it becomes a polygon.
+    """
+    rings = [r for r in rings if len(r) > 3]
+    shells = sorted(([r[::-1]] for r in rings if _signed_area(r) < 0), key=lambda p: _signed_area(p[0]))
+    for hole in (r for r in rings if _signed_area(r) > 0):
+        middles = [((x1 + x2) / 2, (y1 + y2) / 2) for (x1, y1), (x2, y2) in zip(hole, hole[1:])]
+        around = next((p for p in shells if sum(_inside(m, p[0]) for m in middles) * 2 > len(middles)), None)
+        if around:
+            around.append(hole[::-1])
+        else:
+            shells.append([hole])
+    return shells
 
 
-def _polygon_wkt(rings):
-    shells, holes = [], []
-    for r in rings:
-        (shells if _ring_area(r) < 0 else holes).append(r)   # shapefile shells run clockwise
-    polys = [[list(reversed(s))] for s in shells]             # written counter-clockwise
-    for h in holes:
-        owner = next((p for p in polys if _inside(h[0], p[0])), polys[0] if polys else None)
-        if owner is None:
-            polys.append([list(reversed(h))])
-        else:
-            owner.append(list(reversed(h)))
-    body = lambda p: "(" + ", ".join("(" + ", ".join(_fmt(c) for c in r) + ")" for r in p) + ")"
-    if len(polys) == 1:
-        return "POLYGON " + body(polys[0])
-    return "MULTIPOLYGON (" + ", ".join(body(p) for p in polys) + ")"
+def _text(chain: list[tuple[float, float]]) -> str:
+    return "(" + ", ".join(f"{x!r} {y!r}" for x, y in chain) + ")"
 
 
-def _shape_wkt(content: bytes):
-    (typ,) = struct.unpack_from("<i", content, 0)
-    if typ == 0:
+def shape_wkt(content: bytes) -> str | None:
+    """WKT of a record's content; null shapes are null. Heights and measures are left out."""
+    kind = struct.unpack_from("<i", content)[0]
+    base = kind % 10
+    if kind == 0:
         return None
-    if typ == 1:
-        x, y = struct.unpack_from("<2d", content, 4)
-        return f"POINT ({x!r} {y!r})"
-    nparts, npts = struct.unpack_from("<2i", content, 36)
-    parts = list(struct.unpack_from(f"<{nparts}i", content, 44)) + [npts]
-    vals = struct.unpack_from(f"<{2 * npts}d", content, 44 + 4 * nparts)
-    pts = [(vals[2 * i], vals[2 * i + 1]) for i in range(npts)]
-    chains = [pts[parts[i]:parts[i + 1]] for i in range(nparts)]
-    if typ == 5:
-        return _polygon_wkt(chains)
-    if typ == 3:
-        if len(chains) == 1:
-            return "LINESTRING (" + ", ".join(_fmt(c) for c in chains[0]) + ")"
-        return "MULTILINESTRING (" + ", ".join("(" + ", ".join(_fmt(c) for c in ch) + ")" for ch in chains) + ")"
-    raise ValueError(f"unsupported shape type {typ}")
-
-
-class _Range(InputPartition):
-    def __init__(self, base: str, start: int, stop: int):
-        super().__init__((base, start, stop))
-        self.base, self.start, self.stop = base, start, stop
-
-
-class ShapefileReader(DataSourceReader):
-    def __init__(self, folder: str, fields):
-        self.folder = folder
-        self.fields = fields
-
-    def partitions(self):
-        out = []
-        for shx in sorted(glob.glob(os.path.join(self.folder, "*.shx"))):
-            base = shx[:-4]
-            n = (os.path.getsize(shx) - 100) // 8
-            for start in range(0, n, RECORDS_PER_PARTITION):
-                out.append(_Range(base, start, min(n, start + RECORDS_PER_PARTITION)))
-        return out
-
-    def read(self, partition):
-        base = partition.base
-        nrec, hlen, rlen, fields = _dbf_header(base + ".dbf")
-        wanted = {name for name, *_ in self.fields}
-        with open(base + ".shx", "rb") as shx, open(base + ".shp", "rb") as shp, \
-                open(base + ".dbf", "rb") as dbf:
-            for i in range(partition.start, partition.stop):
-                shx.seek(100 + 8 * i)
-                off, length = struct.unpack(">2i", shx.read(8))
-                shp.seek(2 * off + 8)
-                wkt = _shape_wkt(shp.read(2 * length))
-                dbf.seek(hlen + i * rlen)
-                rec = dbf.read(rlen)
-                pos, attrs = 1, {}
-                for name, kind, size, dec in fields:
-                    attrs[name] = _convert(rec[pos:pos + size], kind, dec)
-                    pos += size
-                yield tuple([os.path.basename(base)] + [attrs.get(n) for n, *_ in self.fields
-                                                        if n in wanted] + [wkt])
-
-
-class ShapefileDataSource(DataSource):
-    """``format("shapefile")``: option ``path`` is a folder of shapefile sets."""
-
-    @classmethod
-    def name(cls):
-        return "shapefile"
-
-    def _fields(self):
-        folder = self.options["path"]
-        first = sorted(glob.glob(os.path.join(folder, "*.dbf")))
-        if not first:
-            raise ValueError(f"no .dbf files in {folder}")
-        return [(n, k, s, d) for n, k, s, d in _dbf_header(first[0])[3]]
-
-    def schema(self):
-        cols = ["source string"] + [f"`{n}` {_spark_type(k, d)}" for n, k, _, d in self._fields()]
-        return ", ".join(cols + ["wkt string"])
-
-    def reader(self, schema):
-        return ShapefileReader(self.options["path"], self._fields())
-
-
-def register(spark: SparkSession) -> None:
-    spark.dataSource.register(ShapefileDataSource)
-
-
-def read_shapefiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record of every shapefile set in ``folder``: source, attributes, wkt."""
-    register(spark)
-    return spark.read.format("shapefile").option("path", folder).load()
-
-
-def load_layer(spark: SparkSession, folder: str) -> DataFrame:
-    """A boundary layer from shapefiles: the attributes plus the parsed geometry."""
-    from pyspark.sql import functions as F
-
-    from geoloom.functions.geometry import parse_wkt
-    df = read_shapefiles(spark, folder)
-    return df.withColumn("_p", parse_wkt(F.col("wkt"))).select(
-        "*", F.col("_p.geom").alias("geom"), F.col("_p.error").alias("error")).drop("_p")
+    if base == 1:
+        return "POINT " + _text([struct.unpack_from("<2d", content, 4)])
+    if base == 8:
+        n = struct.unpack_from("<i", content, 36)[0]
+        return "MULTIPOINT " + _text(list(struct.iter_unpack("<2d", content[40:40 + 16 * n])))
+    if base not in (3, 5):
+        raise ValueError(f"unknown shape type {kind}")
+    n_parts, n_points = struct.unpack_from("<2i", content, 36)
+    begins = [*struct.unpack_from(f"<{n_parts}i", content, 44), n_points]
+    body = content[44 + 4 * n_parts:44 + 4 * n_parts + 16 * n_points]
+    if len(body) < 16 * n_points:
+        raise ValueError("the record is shorter than its points")
+    points = list(struct.iter_unpack("<2d", body))
+    chains = [points[a:b] for a, b in zip(begins, begins[1:])]
+    if base == 3:
+        return f"LINESTRING {_text(chains[0])}" if n_parts == 1 else f"MULTILINESTRING ({', '.join(map(_text, chains))})"
+    bodies = ["(" + ", ".join(map(_text, polygon)) + ")" for polygon in group_rings(chains)]
+    return f"POLYGON {bodies[0]}" if len(bodies) == 1 else f"MULTIPOLYGON ({', '.join(bodies)})"
+
+
+def _decode(fields: list[tuple[str, str, int, int]], schema: pa.Schema, encoding: str):
+    def features(row: dict) -> Iterator[tuple]:
+        own, at = {}, 1
+        for name, kind, size, decimals in _fields(row["head"]):
+            own[name] = at, kind, size, decimals
+            at += size
+        for i in range(row["count"]):
+            record = row["attributes"][i * row["record_size"]:(i + 1) * row["record_size"]]
+            if record[:1] == b"*":  # deleted
+                continue
+            values = [_value(record[at:at + size], kind, decimals, encoding)
+                      for at, kind, size, decimals in (own.get(name, (0, "C", 0, 0)) for name, *_ in fields)]
+            offset, words = struct.unpack_from(">2i", row["index"], 8 * i)
+            begin = 2 * offset + 8 - row["shapes_begin"]
+            content, wkt, error = row["shapes"][begin:begin + 2 * words], None, None
+            if len(content) < 2 * words:
+                error = MISSING
+            else:
+                try:
+                    wkt = shape_wkt(content)
+                except (ValueError, struct.error) as wrong:
+                    error = str(wrong)
+            yield row["file_name"], row["start"] + i + 1, *values, wkt, error
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                found = list(features(batch.slice(i, 1).to_pylist()[0]))
+                columns = zip(*found) if found else [[] for _ in schema]
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+    return decode
+
+
+def decode_shapefiles(sets: DataFrame, encoding: str = ENCODING) -> DataFrame:
+    """Every feature of shapefile sets (file_name, shp, shx, dbf), one row each.
+
+    Returns file_name, record (from 1), the attribute fields of all sets, wkt and error.
+    A null shape has neither wkt nor error. A feature whose shape is damaged or lies
+    beyond the end of a file that was cut short keeps its attributes, and error says why
+    wkt is null. Sets without one of their files have no rows. Deleted records are left out.
+    """
+    sets = sets.select("file_name", "shp", "shx", "dbf").where("shp is not null and length(shx) > 100 and length(dbf) > 32")
+    head = F.substr("dbf", F.lit(33), (_number("dbf", F.lit(8), 2, little=True) - 32).cast("int"))
+    fields: dict[str, tuple[str, str, int, int]] = {}
+    # One row per layout of the attribute files.
+    for row in sets.select(head.alias("head")).distinct().collect():
+        for field in _fields(bytes(row["head"])):
+            known = fields.setdefault(field[0], field)
+            if _spark_type(known[1], known[3]) != _spark_type(field[1], field[3]):
+                raise ValueError(f"field {field[0]} has different types in different files")
+
+    start = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1, F.lit(RECORDS_PER_RANGE).cast("long")))
+    index_at = F.lit(100) + 8 * F.col("start")
+    ranges = (sets.withColumn("n", F.expr("(length(shx) - 100) div 8")).where("n > 0")
+              .withColumn("head", head).withColumn("record_size", _number("dbf", F.lit(10), 2, little=True))
+              .withColumn("start", start).withColumn("count", F.least(F.lit(RECORDS_PER_RANGE), F.col("n") - F.col("start")))
+              .withColumn("index", F.substr("shx", (index_at + 1).cast("int"), (8 * F.col("count")).cast("int")))
+              # Records may lie in any order in the file.
+              .withColumn("places", F.transform(F.sequence(F.lit(0).cast("long"), F.col("count") - 1), lambda i: F.struct(
+                  (2 * _number("index", 8 * i, 4)).alias("at"),
+                  (2 * _number("index", 8 * i, 4) + 2 * _number("index", 8 * i + 4, 4) + 8).alias("end"))))
+              .withColumn("shapes_begin", F.array_min("places")["at"])
+              .withColumn("shapes_end", F.array_max(F.transform("places", lambda p: p["end"]))))
+    cut = ranges.select(
+        "file_name", "start", "count", "record_size", "head", "index", "shapes_begin",
+        F.substr("shp", (F.col("shapes_begin") + 1).cast("int"),
+                 (F.col("shapes_end") - F.col("shapes_begin")).cast("int")).alias("shapes"),
+        F.substr("dbf", (_number("dbf", F.lit(8), 2, little=True) + F.col("start") * F.col("record_size") + 1).cast("int"),
+                 (F.col("count") * F.col("record_size")).cast("int")).alias("attributes"))
+    schema = T.StructType([
+        T.StructField("file_name", T.StringType()), T.StructField("record", T.LongType()),
+        *[T.StructField(name, _spark_type(kind, decimals)) for name, kind, _, decimals in fields.values()],
+        T.StructField("wkt", T.StringType()), T.StructField("error", T.StringType())])
+    parts = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (cut.repartition(parts, "file_name", "start")
+            .mapInArrow(_decode(list(fields.values()), to_arrow_schema(schema), encoding), schema))
+
+
+def read_shapefiles(spark: SparkSession, folder: str, encoding: str = ENCODING) -> DataFrame:
+    """Every feature of the shapefile sets in a folder, as ``decode_shapefiles`` returns them."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.{shp,shx,dbf}").load(folder)
+             .withColumn("file_name", F.regexp_extract("path", r"([^/]+)\.[a-z]{3}$", 1)))
+    sets = files.groupBy("file_name").agg(*[
+        F.any_value(F.when(F.col("path").endswith(f".{kind}"), F.col("content")), F.lit(True)).alias(kind)
+        for kind in ("shp", "shx", "dbf")])
+    return decode_shapefiles(sets, encoding)

@@ -7,9 +7,12 @@ uses so that the Parquet scan prunes the rest.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from geoloom.sources.delimited import read_delimited
+
 SERVICE_REQUEST_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()),
     T.StructField("agency", T.StringType()),
@@ -49,6 +52,10 @@ DECLARED = {
 }
 
 
+#: Endings of delimited tables.
+DELIMITERS = {"tsv": "\t", "psv": "|", "csv": ","}
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -58,24 +65,31 @@ def read_table(spark: SparkSession, folder: str, name: str,
     """Read table ``name`` from ``folder``; with ``columns``, only those.
 
     Tables with a declared schema are read under it, so a file written with
-    a different layout fails at the scan instead of deep inside a job.
+    a different layout fails at the scan instead of deep inside a job. They may
+    also be delimited text without a header: ``<name>.tsv``, ``.psv`` or ``.csv``.
     """
-    reader = spark.read
     schema = DECLARED.get(name)
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.parquet(table_path(folder, name))
+    if schema is None:
+        df = spark.read.parquet(table_path(folder, name))
+    else:
+        df = _read_declared(spark, folder, name, schema)
     return df.select(*columns) if columns else df
 
 
-def read_delimited(spark: SparkSession, path: str, schema: T.StructType,
-                   delimiter: str = ",", header: bool = False) -> DataFrame:
-    """Read tab, pipe or comma separated text under a declared schema."""
-    return (spark.read.schema(schema)
-            .option("sep", delimiter)
-            .option("header", str(header).lower())
-            .option("mode", "PERMISSIVE")
-            .csv(path))
+def _read_declared(spark: SparkSession, folder: str, name: str, schema: T.StructType) -> DataFrame:
+    """A table with a declared schema: Parquet, or text named after its delimiter where there is no Parquet."""
+    try:
+        return spark.read.schema(schema).parquet(table_path(folder, name))
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        for ending, delimiter in DELIMITERS.items():
+            try:
+                return read_delimited(spark, f"{folder.rstrip('/')}/{name}.{ending}", schema, delimiter)
+            except AnalysisException as other:
+                if other.getCondition() != "PATH_NOT_FOUND":
+                    raise
+        raise missing
 
 
 def read_inferred(spark: SparkSession, path: str, infer_types: bool = False,
