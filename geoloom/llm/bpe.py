@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from geoloom.llm.shingles import POWERS, mix, text_steps
+from geoloom.llm.workers import frugal
 
 #: The split pattern of the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -356,11 +357,11 @@ def encode(rows: DataFrame, ranks: dict[bytes, int], text: str = "text",
     shipped = spark.sparkContext.broadcast(ranks)
 
     encoded = (named.select(column)
-               .mapInArrow(_deal_words(column, pattern, groups),
+               .mapInArrow(frugal(_deal_words(column, pattern, groups)),
                            "word_group int, block long, places binary, sizes binary, words binary")
                .repartition(groups, "word_group")
-               .mapInArrow(_encode_words(shipped), "block long, places binary, sizes binary, ids binary"))
-    packed = named.mapInArrow(_pack_documents(column, pattern),
+               .mapInArrow(frugal(_encode_words(shipped)), "block long, places binary, sizes binary, ids binary"))
+    packed = named.mapInArrow(frugal(_pack_documents(column, pattern)),
                               "block long, n_words long, rows binary, sizes binary, places binary")
     kept = [f for f in named.schema if f.name != column]
     schema = T.StructType([*kept, T.StructField("token_ids", T.BinaryType())])

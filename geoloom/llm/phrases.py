@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from geoloom.llm.shingles import BASE, LETTERS, POWERS, mix
 from geoloom.llm.storage import staged
+from geoloom.llm.workers import frugal
 
 #: Bytes of text that are hashed at once; a longer text is hashed alone.
 STEP_BYTES = 1 << 18
@@ -179,7 +180,7 @@ def _possibly_frequent(texts: DataFrame, least: int) -> np.ndarray:
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     bits, shipped = np.zeros(1 << FILTER_BITS - 3, np.uint8), None
     for _ in ("words and pairs", "triples"):
-        found = (texts.mapInArrow(_count_hashes(parts, shipped), "part int, hashes binary, counts binary")
+        found = (texts.mapInArrow(frugal(_count_hashes(parts, shipped)), "part int, hashes binary, counts binary")
                  .groupBy("part").applyInArrow(_frequent_places(least), "places binary"))
         for row in found.collect():
             places = np.cumsum(_unpack(row["places"], np.uint32), dtype=np.uint32)
@@ -316,7 +317,7 @@ def phrase_counts(texts: DataFrame, longest: int, least: int) -> DataFrame:
     shipped = spark.sparkContext.broadcast(_possibly_frequent(texts, least))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     words = F.when(F.col("suffix") == "", F.array().cast("array<string>")).otherwise(F.split("suffix", " "))
-    leaves = staged(texts.mapInArrow(_count_suffixes(shipped, longest, parts),
+    leaves = staged(texts.mapInArrow(frugal(_count_suffixes(shipped, longest, parts)),
                                      "part int, lang string, suffixes array<string>, counts array<long>")
                     .groupBy("part").applyInArrow(_merge_suffixes, "lang string, suffix string, n long")
                     .select("lang", words.alias("words"), "n"), "suffixes")

@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 
 from geoloom.llm.shingles import mix, shingle_sets
 from geoloom.llm.storage import staged
+from geoloom.llm.workers import frugal
 from geoloom.operators.components import connected_components
 
 #: Cells that estimate how many documents hold a shingle, in so many slices.
@@ -96,7 +97,7 @@ def shingle_frequencies(texts: DataFrame, words: int) -> np.ndarray:
     Shingles that share a cell count together, which can only make the order of
     shingles worse, never a result wrong.
     """
-    counted = texts.mapInArrow(_counted(words), "slice int, cells binary")
+    counted = texts.mapInArrow(frugal(_counted(words)), "slice int, cells binary")
     slices = counted.groupBy("slice").applyInArrow(_added, "slice int, cells binary").collect()
     cells = np.zeros((SLICES, FREQUENCY_CELLS // SLICES), np.int64)
     for row in slices:
@@ -267,7 +268,7 @@ def similarity_groups(rows: DataFrame, words: int = 5, percent: int = 80, text:
     texts = table.select(body)
 
     def named(some: DataFrame) -> DataFrame:
-        return some.mapInArrow(_named(body, words), T.StructType(
+        return some.mapInArrow(frugal(_named(body, words)), T.StructType(
             [*some.schema, T.StructField("node", T.LongType()), T.StructField("n_shingles", T.LongType())]))
 
     if keep_text:
@@ -276,7 +277,7 @@ def similarity_groups(rows: DataFrame, words: int = 5, percent: int = 80, text:
         result = names = staged(named(table).drop(own.pop(text)), "names")
 
     frequency = rows.sparkSession.sparkContext.broadcast(shingle_frequencies(texts, words))
-    prefixes = texts.mapInArrow(_prefixes(words, percent, frequency),
+    prefixes = texts.mapInArrow(frugal(_prefixes(words, percent, frequency)),
                                 "node long, size int, level int, shingles array<long>").dropDuplicates(["node"])
     holders = Window.partitionBy("shingle")
     # Only shingles that a second set posts too are kept.
@@ -289,12 +290,12 @@ def similarity_groups(rows: DataFrame, words: int = 5, percent: int = 80, text:
     def compared(pairs: DataFrame) -> DataFrame:
         pairs = staged(pairs, "pairs")
         met = pairs.select(F.explode(F.array("a", "b")).alias("node"))
-        sets = staged(texts.mapInArrow(_sets(words, node_flags(met)), "node long, members binary")
+        sets = staged(texts.mapInArrow(frugal(_sets(words, node_flags(met))), "node long, members binary")
                       .dropDuplicates(["node"]), "sets")
         a = sets.select(F.col("node").alias("a"), F.col("members").alias("members_a"))
         b = sets.select(F.col("node").alias("b"), F.col("members").alias("members_b"))
         return staged(pairs.join(a, "a").join(b, "b").select("a", "b", "central", "members_a", "members_b")
-                      .mapInArrow(_compared(percent, frequency), "a long, b long, similar boolean, size long, "
+                      .mapInArrow(frugal(_compared(percent, frequency)), "a long, b long, similar boolean, size long, "
                                   "apart long, first array<long>"), "compared")
 
     nodes = postings.select(F.col("node").alias("id")).distinct()
