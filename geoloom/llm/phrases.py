@@ -170,7 +170,8 @@ def _frequent_places(least: int):
         value, n = _merged([np.cumsum(_unpack(h.as_py(), np.uint64), dtype=np.uint64) for h in counted["hashes"]],
                            [_unpack(c.as_py(), np.uint32).astype(np.int64) for c in counted["counts"]])
         places = np.unique(value[n >= least] >> np.uint64(COUNTED_BITS - FILTER_BITS)).astype(np.uint32)
-        return pa.table({"places": pa.array([_pack(np.diff(places, prepend=np.uint32(0)))], pa.binary())})
+        packed = [_pack(np.diff(places, prepend=np.uint32(0)))] if len(places) else []
+        return pa.table({"places": pa.array(packed, pa.binary())})
     return mark
 
 

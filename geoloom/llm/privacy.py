@@ -14,6 +14,7 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from typing import Tuple
 
 import numpy as np
 import pandas as pd
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geoloom.llm.storage import staged
+from geoloom.llm.workers import frugal, give_back_memory
 
 #: A word must share so many different texts with the same data; near copies of one text count as one.
 MIN_TEXTS = 2
@@ -172,20 +174,20 @@ def revealing_terms(texts: DataFrame) -> DataFrame:
     Equal texts count once.
     """
     keyed = texts.toDF("text").withColumn("text_key", F.xxhash64("text"))
-    shared = staged(keyed.mapInArrow(_held, "data string, text_key long").distinct()
+    shared = staged(keyed.mapInArrow(frugal(_held), "data string, text_key long").distinct()
                     .groupBy("data").count().where(F.col("count") >= MIN_TEXTS).select("data"), "shared-data")
     flags = _filter(shared, "data")
     # Without shared data no text needs to be read again.
     once = _once(keyed if flags.value.any() else keyed.limit(0))
     pairs = once.select("text").mapInArrow(
-        _together(flags), "data string, term string, n long, low_a long, high_a long, low_b long, high_b long")
+        frugal(_together(flags)), "data string, term string, n long, low_a long, high_a long, low_b long, high_b long")
     near = staged(pairs.groupBy("data", "term")
                   .agg(F.sum("n").alias("together"), *[F.min(c).alias(c) for c in ("low_a", "low_b")],
                        *[F.max(c).alias(c) for c in ("high_a", "high_b")])
                   .where((F.col("together") >= MIN_TEXTS) & (F.col("low_a") < F.col("high_a"))
                          & (F.col("low_b") < F.col("high_b")))
                   .groupBy("term").agg(F.max("together").alias("together")), "near-terms")
-    counts = (once.select("text").mapInArrow(_counts(_filter(near)), "term string, n long")
+    counts = (once.select("text").mapInArrow(frugal(_counts(_filter(near))), "term string, n long")
               .groupBy("term").agg(F.sum("n").alias("n")))
     bits = F.log2(F.col("n") / F.col("together"))
     return (near.join(counts, "term").withColumn("bits", bits).where(F.col("bits") <= GENERALISED_BITS)
@@ -209,9 +211,11 @@ def _places(flags):
 
 
 @F.pandas_udf(SPANS)
-def pattern_spans(texts: pd.Series) -> pd.Series:
+def pattern_spans(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     """Column of the personal data that patterns find."""
-    return texts.map(lambda t: [dict(zip(("kind", "start", "end"), s)) for s in personal_spans(t or "")])
+    for texts in batches:
+        yield texts.map(lambda t: [dict(zip(("kind", "start", "end"), s)) for s in personal_spans(t or "")])
+    give_back_memory()
 
 
 @F.pandas_udf(SPANS)
@@ -238,7 +242,7 @@ def find_personal_data(rows: DataFrame, text: str = "text", keep_text: bool = Tr
     named = rows.withColumnsRenamed(own).withColumn("text_key", F.xxhash64(own[text]))
     terms = staged(revealing_terms(named.select(own[text])), "revealing-terms")
     added = (named.select("text_key", own[text])
-             .mapInArrow(_places(_filter(terms)), "text_key long, term string, start int, end int")
+             .mapInArrow(frugal(_places(_filter(terms))), "text_key long, term string, start int, end int")
              .distinct().join(terms, "term").groupBy("text_key")
              .agg(F.collect_list(F.struct("kind", "start", "end")).alias("terms")))
     found = named.withColumn("personal", pattern_spans(own[text]))
@@ -249,7 +253,7 @@ def find_personal_data(rows: DataFrame, text: str = "text", keep_text: bool = Tr
 
 
 @F.pandas_udf(T.StringType())
-def redact(texts: pd.Series, spans: pd.Series) -> pd.Series:
+def redact(batches: Iterator[Tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
     """Column of texts with every span replaced; overlapping spans become one, named for the first.
 
     Null texts stay null.
@@ -263,4 +267,6 @@ def redact(texts: pd.Series, spans: pd.Series) -> pd.Series:
                 parts += [text[at:span["start"]], REPLACEMENTS[span["kind"]]]
             at = max(at, span["end"])
         return "".join([*parts, text[at:]])
-    return pd.Series([one(t, s) for t, s in zip(texts, spans)], dtype=object)
+    for texts, spans in batches:
+        yield pd.Series([one(t, s) for t, s in zip(texts, spans)], dtype=object)
+    give_back_memory()

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoloom.llm.labelled import LABELLED_ROWS, bounded_sample, fit_logistic, probability
+from geoloom.llm.workers import give_back_memory
 
 #: A lexicon has at most so many terms, those with the strongest evidence.
 LEXICON_TERMS = 5_000
@@ -215,5 +216,6 @@ def score_toxicity(rows: DataFrame, model: ToxicityModel, text: str = "text", in
         for texts in batches:
             found = np.array([evidence.features(t) for t in texts], float).reshape(-1, 3)
             yield pd.Series(probability(found, shipped.value.weights))
+        give_back_memory()
 
     return rows.withColumn(into, score(F.col(text)))
