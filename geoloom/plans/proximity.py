@@ -117,13 +117,21 @@ def duplicate_complaints(spark: SparkSession, folder: str, radius_m: float = 50.
                     "distance_m", gap_min.alias("minutes_apart")))
 
 
+def fold_case(c: F.Column) -> F.Column:
+    """Text in which letters that differ only in case are equal.
+
+    Lower case after upper case folds letters with several forms; what is left are the capital
+    sharp s, which has no longer upper form, and the sigma, which looks different at the end of a word.
+    """
+    return F.translate(F.lower(F.upper(F.regexp_replace(c, "[\u00df\u1e9e]", "ss"))), "\u03c2", "\u03c3")
+
+
 def normalized_name(c) -> F.Column:
     """Trimmed, white space collapsed, case folded text (accents kept)."""
     c = F.col(c) if isinstance(c, str) else c
     ws = r"[\s\p{Z}]+"
     squeezed = F.regexp_replace(F.regexp_replace(c, f"^{ws}|{ws}$", ""), ws, " ")
-    # Upper then lower folds the special cases lower() alone misses (sharp s).
-    return F.lower(F.upper(squeezed))
+    return fold_case(squeezed)
 
 
 def _keyed_places(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,3 +68,10 @@ def test_nearest_place_quantiles_brute_force(spark):
         return d[min(max(1, math.ceil(q * n - 1e-12)), n) - 1]
     for q, v in ((0.25, row.p25_m), (0.5, row.p50_m), (0.75, row.p75_m)):
         assert exact(q - 0.01) - 1e-6 <= v <= exact(q + 0.01) + 1e-6
+
+
+def test_names_fold_case_and_keep_accents(spark):
+    same = [("Straße", "STRASSE"), ("σας", "ΣΑΣ"), ("σας", "σασ"), ("CAFÉ  Rio ", "café rio"), ("ẞ", "ss")]
+    rows = spark.createDataFrame([*same, ("Cafe", "Café")], "a string, b string")
+    got = rows.select(px.normalized_name("a") == px.normalized_name("b")).collect()
+    assert [r[0] for r in got] == [True] * len(same) + [False]
