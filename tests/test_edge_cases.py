@@ -9,7 +9,7 @@ from geoloom.functions import geometry as G
 from geoloom.functions.grids import decimal_number
 from geoloom.operators.components import connected_components
 from geoloom.operators.proximity import distance_join
-from geoloom.operators.relations import candidate_pairs, relation_flags
+from geoloom.operators.relations import related_pairs
 
 
 def test_pairs_across_the_date_line(spark):
@@ -48,7 +48,7 @@ def test_filled_holes_and_shared_parts(spark):
                    (2, f"MULTIPOLYGON (({ring(10, 1, 1)}), ({ring(16, 1, 1)}))"),
                    (3, f"POLYGON ({ring(20, 1, 1)})")], "r")
     got = {r["l"]: (r["within_lr"], r["overlaps"]) for r in
-           relation_flags(candidate_pairs(left, right, "l", "r")).where("l = r").collect()}
+           related_pairs(left, right, "l", "r").where("l = r").collect()}
     assert got == {1: (False, False), 2: (False, True), 3: (True, False)}
 
 
