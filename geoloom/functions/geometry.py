@@ -603,6 +603,11 @@ def _segments(geom) -> Column:
     return F.concat(lines, rings)
 
 
+def edge_ends(geom) -> Column:
+    """Both ends of every edge of every line and ring, as lines of two points."""
+    return F.transform(_segments(geom), lambda s: F.array(s["a"], s["b"]))
+
+
 def _xyz(lon: Column, lat: Column) -> Column:
     lmb, phi = F.radians(lon), F.radians(lat)
     return F.struct((F.cos(phi) * F.cos(lmb)).alias("x"), (F.cos(phi) * F.sin(lmb)).alias("y"),
@@ -755,7 +760,7 @@ def geometry_distance_m(ga, gb, va: Column | None = None, sa: Column | None = No
         F.lit(EARTH_RADIUS_M) * nearest)
 
 
-# --- convex hull and buffers -------------------------------------------------------------
+# --- convex hull -------------------------------------------------------------
 
 def _turn(o: Column, a: Column, b: Column) -> Column:
     return (a[0] - o[0]) * (b[1] - o[1]) - (a[1] - o[1]) * (b[0] - o[0])
@@ -793,25 +798,3 @@ def ring_wkt(ring: Column) -> Column:
     return F.concat(F.lit("POLYGON (("), F.array_join(F.transform(
         closed, lambda p: F.concat(p[0].cast("string"), F.lit(" "), p[1].cast("string"))), ", "),
         F.lit("))"))
-
-
-def circle_points(lon: Column, lat: Column, radius_m: float, segments: int = 32) -> Column:
-    """Points at ``radius_m`` around a point, by the great-circle destination formula."""
-    d = radius_m / EARTH_RADIUS_M
-    phi, lmb = F.radians(lat), F.radians(lon)
-    out = []
-    for k in range(segments):
-        th = 2 * math.pi * k / segments
-        lat2 = F.asin(F.sin(phi) * math.cos(d) + F.cos(phi) * math.sin(d) * math.cos(th))
-        lon2 = lmb + F.atan2(F.lit(math.sin(th) * math.sin(d)) * F.cos(phi),
-                             F.lit(math.cos(d)) - F.sin(phi) * F.sin(lat2))
-        out.append(F.array(F.degrees(lon2), F.degrees(lat2)))
-    return F.array(*out)
-
-
-def buffer_outline(geom, radius_m: float, segments: int = 32) -> Column:
-    """Outline of a zone around a geometry: the convex hull of circles around
-    its vertices. Exact (up to the circle's segments) for points and convex
-    shapes; it covers the bends of concave lines."""
-    circles = F.flatten(F.transform(all_coords(geom), lambda p: circle_points(p[0], p[1], radius_m, segments)))
-    return convex_hull(circles)

@@ -28,6 +28,7 @@ from geoloom.functions.sphere import EARTH_RADIUS_M
 from geoloom.operators.components import connected_components
 from geoloom.operators.relations import _edges, _with_edges, box_pairs
 from geoloom.session import ensure_checkpoint_dir
+from geoloom.sources.shapefile import group_rings, polygons_wkt
 
 STRETCH = "edge int, start double, ax double, ay double, end double, bx double, by double"
 
@@ -54,7 +55,7 @@ def outline(layer: DataFrame, key: str, group: str) -> DataFrame:
     """The outline of each group's union, piece by piece.
 
     ``layer`` has polygons in ``geom``, a unique ``key`` and ``group``; null is a group of its
-    own. Returns group, id, ax, ay, bx, by (the area lies on the left), walk (the connected
+    own. Returns group, piece, ax, ay, bx, by (the area lies on the left), walk (the connected
     area's outline that the piece belongs to) and ring (the simple ring in it).
     """
     ensure_checkpoint_dir(layer.sparkSession)
@@ -72,26 +73,45 @@ def outline(layer: DataFrame, key: str, group: str) -> DataFrame:
             .where(F.greatest(F.abs(F.col("ax") - F.col("bx")), F.abs(F.col("ay") - F.col("by"))) > 2 * E.SAME))
     # Numbers given to rows hold only once the rows are written.
     pieces = (gaps.join(members.select(key, "_group"), key).drop(key)
-              .withColumn("id", F.monotonically_increasing_id()).checkpoint())
+              .withColumn("piece", F.monotonically_increasing_id()).checkpoint())
     walks = _linked(pieces.withColumn("walk", F.lit(0)), leftmost=True).withColumnRenamed("component", "walk")
-    walked = pieces.join(walks, "id").checkpoint()
+    walked = pieces.join(walks, "piece").checkpoint()
     crossed = (walked.groupBy("walk", *_place("ax", "ay")).count().where("count > 1").select("walk").distinct())
     rings = _linked(walked.join(crossed, "walk", "left_semi"), leftmost=False)
-    return (walked.join(rings, "id", "left")
-            .select(F.col("_group").alias(group), "id", "ax", "ay", "bx", "by", "walk",
+    return (walked.join(rings, "piece", "left")
+            .select(F.col("_group").alias(group), "piece", "ax", "ay", "bx", "by", "walk",
                     F.coalesce("component", "walk").alias("ring")))
 
 
+def union_shapes(layer: DataFrame, key: str, group: str) -> DataFrame:
+    """The union of each group's polygons as WKT: group, wkt. One shape must fit in a row."""
+    def shape(pieces: pd.DataFrame) -> pd.DataFrame:
+        rings = []
+        for _, ring in pieces.groupby("ring"):
+            start, end = (np.round(ring[list(c)].to_numpy() * 1e9).astype(np.int64) for c in (("ax", "ay"), ("bx", "by")))
+            follows = {tuple(at): i for i, at in enumerate(start.tolist())}
+            chain, at = [], 0
+            while at is not None and len(chain) < len(ring):
+                chain.append(at)
+                at = follows.get(tuple(end[at].tolist()))
+            corners = [(float(x), float(y)) for x, y in ring[["ax", "ay"]].to_numpy()[chain]]
+            # Shells and holes are told apart by their direction, which is the other way round in shapefiles.
+            rings.append([*corners, corners[0]][::-1])
+        return pd.DataFrame({group: pieces[group].iloc[:1], "wkt": [polygons_wkt(group_rings(rings))]})
+    pieces = outline(layer, key, group)
+    return pieces.groupBy(group).applyInPandas(shape, T.StructType([pieces.schema[group], T.StructField("wkt", T.StringType())]))
+
+
 def _place(x: str, y: str) -> list[Column]:
     """A point to nine decimals, so that rounding does not part what belongs together."""
     return [F.round(F.col(c) * 1e9).cast("long").alias(f"_{n}") for n, c in (("x", x), ("y", y))]
 
 
 def _linked(pieces: DataFrame, leftmost: bool) -> DataFrame:
-    """(id, component) of pieces that follow each other within a group and walk."""
-    come = pieces.select("id", "_group", "walk", *_place("bx", "by"),
+    """(piece, component) of pieces that follow each other within a group and walk."""
+    come = pieces.select("piece", "_group", "walk", *_place("bx", "by"),
                          F.atan2(F.col("ay") - F.col("by"), F.col("ax") - F.col("bx")).alias("back"))
-    go = pieces.select(F.col("id").alias("next"), F.col("_group").alias("_group_n"), F.col("walk").alias("walk_n"),
+    go = pieces.select(F.col("piece").alias("next"), F.col("_group").alias("_group_n"), F.col("walk").alias("walk_n"),
                        *(c.alias(f"{n}_n") for c, n in zip(_place("ax", "ay"), ("_x", "_y"))),
                        F.atan2(F.col("by") - F.col("ay"), F.col("bx") - F.col("ax")).alias("onward"))
     meet = ((F.col("_x") == F.col("_x_n")) & (F.col("_y") == F.col("_y_n")) & (F.col("walk") == F.col("walk_n"))
@@ -99,8 +119,8 @@ def _linked(pieces: DataFrame, leftmost: bool) -> DataFrame:
     # Clockwise from the way back, the first piece is the one most to the left.
     turn = F.pmod(F.col("back") - F.col("onward"), F.lit(2 * math.pi))
     pick = F.min_by if leftmost else F.max_by
-    links = come.join(go, meet).groupBy("id").agg(pick("next", turn).alias("next"))
-    return connected_components(pieces, links, "id", "id", "next")
+    links = come.join(go, meet).groupBy("piece").agg(pick("next", turn).alias("next"))
+    return connected_components(pieces, links, "piece", "piece", "next")
 
 
 def dissolve(layer: DataFrame, key: str, group: str) -> DataFrame:

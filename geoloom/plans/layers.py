@@ -3,12 +3,20 @@ project coordinates, and describe layer fields."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from geoloom.functions import geometry as G
 from geoloom.functions import grids
+from geoloom.functions.edges import zone_corners
 from geoloom.functions.grids import decimal_number, valid_point
+from geoloom.operators.dissolve import union_shapes
+from geoloom.session import ensure_checkpoint_dir
 from geoloom.sources.tables import read_table
 
 # Geometry column and format of each layer table.
@@ -294,11 +302,35 @@ def hull_layer(spark: SparkSession, folder: str) -> DataFrame:
                       F.when(ok, F.size(hull)).alias("hull_vertices"))
 
 
+def buffer_zones(layer: DataFrame, key: str, radius_m: float) -> DataFrame:
+    """All ground within ``radius_m`` of each geometry, as WKT: key, wkt.
+
+    Every edge has a zone of its own, the hull of the circles around its ends; together with
+    the geometry's own polygons they are united. Circles have 32 corners, which lie on the
+    true outline; between them the zone is up to 0.5 % of the radius narrower.
+    """
+    def zones(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rings = [zone_corners(np.array([*ends[0], *ends[-1]]), radius_m) for ends in batch["edge"]]
+            yield batch[[key, "n"]].assign(ring=[[*r.tolist(), r[0].tolist()] for r in rings])
+
+    edges = F.concat(G.edge_ends("geom"), F.transform("geom.points", lambda p: F.array(p)))
+    lines = layer.select(key, F.posexplode(edges).alias("n", "edge"))
+    around = lines.mapInPandas(zones, T.StructType([lines.schema[key], lines.schema["n"], T.StructField("ring", G.LINE)]))
+    own = layer.where(F.size("geom.polygons") > 0).select(key, F.lit(-1).alias("n"), "geom")
+    parts = around.select(key, "n", G.make_geometry("Polygon", polygons=F.array(F.array("ring"))).alias("geom"))
+    ensure_checkpoint_dir(layer.sparkSession)
+    # The union reads its parts several times.
+    parts = parts.unionByName(own).withColumn("part", F.concat_ws("/", key, "n")).checkpoint()
+    return union_shapes(parts, "part", key)
+
+
 def buffer_layer(spark: SparkSession, folder: str, radius_km: float = 5.0) -> DataFrame:
     """A zone of ``radius_km`` around each landmark, as a polygon layer."""
     lay = parsed_layer(spark, folder, "landmarks", "name", "landmark_type")
-    ring = G.buffer_outline("geom", radius_km * 1000.0)
-    zone = G.make_geometry("Polygon", polygons=F.array(F.array(F.concat(ring, F.slice(ring, 1, 1)))))
-    return lay.select("landmark_id", "name", "landmark_type", F.col("geom.kind").alias("source_kind"),
-                      G.ring_wkt(ring).alias("zone_wkt"), F.size(ring).alias("zone_vertices"),
-                      (G.area_m2(zone) / F.lit(1e6)).alias("area_sq_km"))
+    zones = buffer_zones(lay, "landmark_id", radius_km * 1000.0).select(
+        "landmark_id", F.col("wkt").alias("zone_wkt"), F.explode(F.array(G.parse_wkt("wkt")["geom"])).alias("zone"))
+    corners = G.vertex_count("zone") - G.ring_count("zone")
+    return (lay.join(zones, "landmark_id")
+            .select("landmark_id", "name", "landmark_type", F.col("geom.kind").alias("source_kind"), "zone_wkt",
+                    corners.alias("zone_vertices"), (G.area_m2("zone") / F.lit(1e6)).alias("area_sq_km")))

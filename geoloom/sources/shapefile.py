@@ -91,6 +91,11 @@ def _text(chain: list[tuple[float, float]]) -> str:
     return "(" + ", ".join(f"{x!r} {y!r}" for x, y in chain) + ")"
 
 
+def polygons_wkt(polygons: list[list[list[tuple[float, float]]]]) -> str:
+    bodies = ["(" + ", ".join(map(_text, polygon)) + ")" for polygon in polygons]
+    return f"POLYGON {bodies[0]}" if len(bodies) == 1 else f"MULTIPOLYGON ({', '.join(bodies)})"
+
+
 def shape_wkt(content: bytes) -> str | None:
     """WKT of a record's content; null shapes are null. Heights and measures are left out."""
     kind = struct.unpack_from("<i", content)[0]
@@ -113,8 +118,7 @@ def shape_wkt(content: bytes) -> str | None:
     chains = [points[a:b] for a, b in zip(begins, begins[1:])]
     if base == 3:
         return f"LINESTRING {_text(chains[0])}" if n_parts == 1 else f"MULTILINESTRING ({', '.join(map(_text, chains))})"
-    bodies = ["(" + ", ".join(map(_text, polygon)) + ")" for polygon in group_rings(chains)]
-    return f"POLYGON {bodies[0]}" if len(bodies) == 1 else f"MULTIPOLYGON ({', '.join(bodies)})"
+    return polygons_wkt(group_rings(chains))
 
 
 def _decode(fields: list[tuple[str, str, int, int]], schema: pa.Schema, encoding: str):

@@ -3,8 +3,10 @@ import math
 import re
 import struct
 
+import numpy as np
 import pytest
 
+from geoloom.functions import geometry as G
 from geoloom.plans import layers as ly
 from tests.compare import assert_same_rows, duck_rows
 from tests.conftest import sf_dir
@@ -202,9 +204,41 @@ def test_hull_matches_monotone_chain(spark):
         assert set(zip(nums[0::2], nums[1::2])) == set(want)
 
 
-def test_buffer_contains_its_landmark(spark):
-    rows = ly.buffer_layer(spark, sf_dir("sf0.001")).collect()
-    assert rows
-    for r in rows:
-        # A 5 km disc holds about 78.5 square kilometres.
-        assert r.area_sq_km >= 70
+def test_buffer_holds_just_the_ground_within_its_radius(spark):
+    bent = [(-75, 40), (-74.8, 40), (-74.8, 40.2), (-74.95, 40.2)]
+    shell = [(-75, 40), (-74.6, 40), (-74.6, 40.3), (-75, 40.3), (-75, 40)]
+    hole = [(-74.95, 40.05), (-74.95, 40.25), (-74.65, 40.25), (-74.65, 40.05), (-74.95, 40.05)]
+    text = lambda chain: "(" + ", ".join(f"{x} {y}" for x, y in chain) + ")"
+    shapes = {1: f"LINESTRING {text(bent)}", 2: f"POLYGON ({text(shell)}, {text(hole)})", 3: "MULTIPOINT (-75 40, -74.5 40)"}
+    lines = {1: [bent], 2: [shell, hole], 3: [[(-75, 40)] * 2, [(-74.5, 40)] * 2]}
+    layer = spark.createDataFrame(list(shapes.items()), "id long, wkt string").select("id", G.parse_wkt("wkt")["geom"].alias("geom"))
+    zones = {r.id: wkt_polys(r.wkt) for r in ly.buffer_zones(layer, "id", 5000.0).collect()}
+    assert [len(p) for p in zones[2]] == [2] and len(zones[3]) == 2
+
+    def vectors(points):
+        lon, lat = np.radians(np.asarray(points, float)).T
+        return np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], 1)
+
+    def inside(rings, x, y):
+        return sum((b > y) != (d > y) and x < a + (c - a) * (y - b) / (d - b)
+                   for ring in rings for (a, b), (c, d) in zip(ring, ring[1:])) % 2 == 1
+
+    draw = np.random.default_rng(1)
+    points = draw.uniform((-75.1, 39.9), (-74.4, 40.4), (3000, 2))
+    for i, chains in lines.items():
+        # Points every 10 m or so along the lines stand for them.
+        dense = np.concatenate([np.linspace(p, q, 3000) for chain in chains for p, q in zip(chain, chain[1:])])
+        metres = R * np.arccos(np.clip((vectors(points) @ vectors(dense).T).max(1), -1, 1))
+        if i == 2:
+            metres[[inside([shell, hole], *p) for p in points]] = 0
+        for (x, y), m in zip(points, metres):
+            if abs(m - 5000) > 40:
+                assert any(inside(rings, x, y) for rings in zones[i]) == (m < 5000), (i, x, y, m)
+
+
+def test_every_landmark_has_a_zone(spark):
+    folder = sf_dir("sf0.001")
+    rows = ly.buffer_layer(spark, folder).collect()
+    assert len(rows) == ly.parsed_layer(spark, folder, "landmarks").count()
+    # A 5 km disc holds about 78.5 square kilometres.
+    assert all(r.area_sq_km >= 77 for r in rows)
