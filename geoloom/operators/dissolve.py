@@ -72,7 +72,7 @@ def outline(layer: DataFrame, key: str, group: str) -> DataFrame:
                     F.col("ax").alias("bx"), F.col("ay").alias("by"))
             .where(F.greatest(F.abs(F.col("ax") - F.col("bx")), F.abs(F.col("ay") - F.col("by"))) > 2 * E.SAME))
     # Numbers given to rows hold only once the rows are written.
-    pieces = (gaps.join(members.select(key, "_group"), key).drop(key)
+    pieces = (gaps.join(members.select(key, "_group").distinct(), key).drop(key)
               .withColumn("piece", F.monotonically_increasing_id()).checkpoint())
     walks = _linked(pieces.withColumn("walk", F.lit(0)), leftmost=True).withColumnRenamed("component", "walk")
     walked = pieces.join(walks, "piece").checkpoint()
