@@ -1,7 +1,5 @@
 import math
 
-from pyspark.sql import functions as F
-
 from geoloom.functions import geometry as G
 from geoloom.functions import grids
 from geoloom.plans import sql_functions as sq
