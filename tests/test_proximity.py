@@ -2,6 +2,7 @@ import math
 
 import pytest
 
+from geoloom.operators.proximity import distance_join
 from geoloom.plans import proximity as px
 from tests.compare import assert_same_rows, duck_rows
 from tests.conftest import sf_dir
@@ -75,3 +76,11 @@ def test_names_fold_case_and_keep_accents(spark):
     rows = spark.createDataFrame([*same, ("Cafe", "Café")], "a string, b string")
     got = rows.select(px.normalized_name("a") == px.normalized_name("b")).collect()
     assert [r[0] for r in got] == [True] * len(same) + [False]
+
+
+def test_copied_points_do_not_pass_through_the_driver(spark):
+    here = spark.createDataFrame([(1, 10.0, 50.0), (2, 11.0, 50.0)], "a long, ax double, ay double")
+    there = spark.createDataFrame([(7, 10.0001, 50.0), (8, 12.0, 50.0)], "b long, bx double, by double")
+    pairs = distance_join(here, there, 25.0, ("ax", "ay"), ("bx", "by"))
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert [(r.a, r.b) for r in pairs.collect()] == [(1, 7)]
