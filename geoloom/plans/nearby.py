@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from geoloom.functions.grids import valid_point
 from geoloom.functions.sphere import metres
-from geoloom.operators.nearby import nearest_feature_over_all, within_distance
-from geoloom.operators.proximity import nearest
+from geoloom.operators.nearby import nearest_feature_over_all, nearest_within, within_distance
 from geoloom.operators.requests import clean_text, latest_versions
 from geoloom.plans.layers import parsed_layer
 from geoloom.sources.tables import read_table
@@ -20,14 +19,14 @@ MILE_M = metres(1, "mi")
 def _nearest_landmarks(spark, folder, how, k=2, radius_mi=100.0):
     pl = read_table(spark, folder, "places", ["pb_id", "longitude", "latitude"])
     lay = parsed_layer(spark, folder, "landmarks", "name", "state", "landmark_type")
-    pairs = within_distance(pl, lay, "longitude", "latitude", metres(radius_mi, "mi"), how=how)
-    pairs = pairs.withColumn("distance", F.col("distance_m") / F.lit(MILE_M))
-    # Unmatched rows have a null landmark and sort last, so they rank 1 alone.
-    ranked = nearest(pairs, ["pb_id"], [F.col("distance").asc_nulls_last(),
-                                        F.col("landmark_id").asc_nulls_last()], k)
-    ranked = ranked.withColumn("rank", F.when(F.col("landmark_id").isNotNull(), F.col("rank")))
-    return ranked.select("pb_id", "landmark_id", "name", "state", "landmark_type",
-                         "distance", F.col("rank").cast("int").alias("rank"))
+    found = nearest_within(pl, lay, "pb_id", "landmark_id", "longitude", "latitude", metres(radius_mi, "mi"), k)
+    found = found.select("pb_id", "landmark_id", "name", "state", "landmark_type",
+                         (F.col("distance_m") / F.lit(MILE_M)).alias("distance"), F.col("rank").cast("int").alias("rank"))
+    if how == "inner":
+        return found
+    lone = pl.join(found.select(F.col("pb_id").alias("found_id")), F.col("pb_id").eqNullSafe(F.col("found_id")),
+                   "left_anti")
+    return found.unionByName(lone.select("pb_id"), allowMissingColumns=True)
 
 
 def search_nearest(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,8 @@ import math
 
 import pytest
 
+from geoloom.functions import geometry as G
+from geoloom.operators.nearby import nearest_within
 from geoloom.plans import nearby as nb
 from tests.compare import duck_rows
 from tests.conftest import sf_dir
@@ -110,3 +112,13 @@ def test_pair_distance_runs(spark):
     _, n = duck_rows("SELECT count(DISTINCT agency) FROM districts WHERE kml IS NOT NULL", folder)
     assert len(rows) == len(landmarks(folder)) * n[0][0]
     assert all(r.distance_km >= 0 for r in rows)
+
+
+def test_nearest_within_widens_until_enough_are_found(spark):
+    points = spark.createDataFrame([("near", 10.0, 50.0), ("far", 10.5, 50.0), ("none", 20.0, 0.0), ("bad", None, 50.0)],
+                                   "p string, lon double, lat double")
+    spots = [(n, f"POINT ({x} 50)") for n, x in ((1, 10.001), (2, 10.001), (3, 10.002), (4, 10.9))]
+    layer = spark.createDataFrame(spots, "f long, wkt string").select("f", G.parse_wkt("wkt")["geom"].alias("geom"))
+    found = nearest_within(points, layer, "p", "f", "lon", "lat", 50_000.0, 2)
+    assert sorted((r.p, r["rank"], r.f) for r in found.collect()) == [
+        ("far", 1, 4), ("far", 2, 3), ("near", 1, 1), ("near", 2, 2)]
