@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from geoloom.functions.grids import decimal_number, valid_point
 from geoloom.functions.sphere import metres
 from geoloom.operators.components import connected_components
-from geoloom.operators.proximity import (distance_join, nearest,
+from geoloom.operators.proximity import (Grid, distance_join, nearest,
                                          nearest_over_all)
 from geoloom.operators.requests import clean_text, latest_versions
 from geoloom.plans.oracle_sql import (LATEST_REQUESTS_SQL, duck_haversine_m,
@@ -85,8 +85,10 @@ def duplicate_complaints(spark: SparkSession, folder: str, radius_m: float = 50.
     """Pairs of current requests with equal agency and complaint type, within
     50 m and one hour of each other.
 
-    Agency, complaint type and an hour bucket join alongside the grid cell;
-    the replicated side is copied to the buckets its time window touches.
+    Agency, complaint type and an hour bucket join alongside the grid cell.
+    The later request of a pair lies in the earlier one's hour or the next, so it
+    is copied to two hours; these keys leave few rows in a cell, so cells eight times as
+    wide as the radius save most copies across their edges.
     """
     cur = latest_versions(read_table(spark, folder, "service_requests")).where(
         valid_point("longitude", "latitude"))
@@ -101,17 +103,18 @@ def duplicate_complaints(spark: SparkSession, folder: str, radius_m: float = 50.
     b = (base.select(*(F.col(c).alias(f"b_{c}") for c in base.columns))
          .withColumn("b_bucket", F.explode(F.sequence(
              F.floor((F.col("b_t_us") - F.lit(bucket_us)) / F.lit(bucket_us)),
-             F.floor((F.col("b_t_us") + F.lit(bucket_us)) / F.lit(bucket_us))))))
+             F.floor(F.col("b_t_us") / F.lit(bucket_us))))))
     pairs = distance_join(a, b, radius_m, ("a_longitude", "a_latitude"),
                           ("b_longitude", "b_latitude"),
                           extra_keys=[("a_agency", "b_agency"),
                                       ("a_complaint_type", "b_complaint_type"),
-                                      ("a_bucket", "b_bucket")])
-    gap_min = F.abs(F.col("a_t_us") - F.col("b_t_us")) / F.lit(60.0 * 1e6)
-    return (pairs.where((F.col("a_request_id") < F.col("b_request_id"))
-                        & (F.abs(F.col("a_t_us") - F.col("b_t_us")) <= F.lit(bucket_us)))
-            .select(F.col("a_request_id").alias("request_a"),
-                    F.col("b_request_id").alias("request_b"),
+                                      ("a_bucket", "b_bucket")], grid=Grid.for_radius(8 * radius_m))
+    gap = F.col("b_t_us") - F.col("a_t_us")
+    gap_min = gap / F.lit(60.0 * 1e6)
+    later = (gap > 0) | ((gap == 0) & (F.col("a_request_id") < F.col("b_request_id")))
+    return (pairs.where(later & (gap <= F.lit(bucket_us)) & (F.col("a_request_id") != F.col("b_request_id")))
+            .select(F.least("a_request_id", "b_request_id").alias("request_a"),
+                    F.greatest("a_request_id", "b_request_id").alias("request_b"),
                     F.col("a_agency").alias("agency"),
                     F.col("a_complaint_type").alias("complaint_type"),
                     "distance_m", gap_min.alias("minutes_apart")))
