@@ -40,8 +40,9 @@ def nearby_places_enrichment(spark: SparkSession, folder: str,
     """Every place paired with every address point within 500 feet."""
     left = places(spark, folder, "name", "pb_id", "longitude", "latitude")
     right = address_points_xy(spark, folder)
-    pairs = distance_join(left, right, metres(radius_ft, "ft"),
-                          ("longitude", "latitude"), ("lon", "lat"))
+    # There are fewer places than address points, so the places are copied to cells.
+    pairs = distance_join(right, left, metres(radius_ft, "ft"),
+                          ("lon", "lat"), ("longitude", "latitude"))
     return pairs.select("name", "pb_id", "longitude", "latitude", "pbkey", "lon", "lat")
 
 
@@ -49,8 +50,8 @@ def join_by_distance(spark: SparkSession, folder: str, radius_mi: float = 0.5) -
     """Pairs of a place and an address point within half a mile, in miles."""
     left = places(spark, folder, "pb_id", "name", "longitude", "latitude")
     right = address_points_xy(spark, folder)
-    pairs = distance_join(left, right, metres(radius_mi, "mi"),
-                          ("longitude", "latitude"), ("lon", "lat"))
+    pairs = distance_join(right, left, metres(radius_mi, "mi"),
+                          ("lon", "lat"), ("longitude", "latitude"))
     return pairs.select("pb_id", "name", "pbkey",
                         (F.col("distance_m") / F.lit(MILE_M)).alias("outputDistance"))
 

@@ -1,8 +1,9 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
-from geoloom.operators.proximity import distance_join
+from geoloom.operators.proximity import Grid, distance_join
 from geoloom.plans import proximity as px
 from tests.compare import assert_same_rows, duck_rows
 from tests.conftest import sf_dir
@@ -84,3 +85,14 @@ def test_copied_points_do_not_pass_through_the_driver(spark):
     pairs = distance_join(here, there, 25.0, ("ax", "ay"), ("bx", "by"))
     assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
     assert [(r.a, r.b) for r in pairs.collect()] == [(1, 7)]
+
+
+def test_plans_hold_no_list_of_all_grid_columns(spark):
+    points = spark.createDataFrame([(-170.0, 89.9999), (10.0, 50.0)], "x double, y double")
+    cells = points.select("y", F.explode(Grid.for_radius(20_000).cover(F.col("x"), F.col("y"), 20_000)).alias("cell"))
+    assert "ArrayData" not in cells._jdf.queryExecution().optimizedPlan().toString()
+    counts = {r.y: (r.n, r.d) for r in cells.groupBy("y").agg(
+        F.count("cell").alias("n"), F.countDistinct("cell").alias("d")).collect()}
+    # A circle around a pole meets every column of its rows once.
+    assert counts[89.9999][0] == counts[89.9999][1] >= Grid.for_radius(20_000).cols
+    assert counts[50.0][0] == counts[50.0][1] <= 12
