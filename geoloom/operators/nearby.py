@@ -18,7 +18,7 @@ from geoloom.functions import geometry as G
 from geoloom.functions.grids import valid_point
 from geoloom.functions.sphere import EARTH_RADIUS_M, radius_degrees
 from geoloom.operators.containment import cover_cells, median_extent
-from geoloom.operators.proximity import Grid, nearest, sized_side
+from geoloom.operators.proximity import Grid, nearest, nearest_in_rounds, sized_side
 from geoloom.session import ensure_checkpoint_dir
 
 
@@ -55,30 +55,19 @@ def nearest_within(points: DataFrame, layer: DataFrame, point_key: str, layer_ke
                    radius_m: float, k: int, growth: float = 4.0, rounds: int = 6) -> DataFrame:
     """The ``k`` nearest layer features within ``radius_m`` of each point, with ``distance_m`` and ``rank``.
 
-    Searches in widening rounds that end at ``radius_m``: a point with ``k`` features within a
-    round's radius is done, since all others are further away. So a point is compared with the
-    features around it, however many lie within the full radius. Ties go to the lower key;
-    points without any feature in reach are left out.
+    Searches in widening rounds that end at ``radius_m``. Ties go to the lower key; points
+    without any feature in reach are left out.
     """
     # Every round reads the layer; it is parsed once and dealt out.
     ensure_checkpoint_dir(points.sparkSession)
     parts = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     layer = layer.repartition(parts, layer_key).checkpoint(eager=True)
     extent = median_extent(layer)
-    todo, found = points.where(valid_point(x, y)), None
-    for n in reversed(range(rounds)):
-        radius = radius_m / growth ** n
+
+    def search(todo, radius):
         pairs = within_distance(todo, layer, x, y, radius, grid=Grid(max(radius_degrees(radius), extent, 1e-3)))
-        best = nearest(pairs, [point_key], [F.col("distance_m"), F.col(layer_key)], k)
-        best = best.checkpoint(eager=True)
-        full = best.where(F.col("rank") == k).select(point_key)
-        done = best.join(full, point_key, "left_semi") if n else best
-        found = done if found is None else found.unionByName(done)
-        if n:
-            todo = todo.join(full, point_key, "left_anti").checkpoint(eager=True)
-            if todo.isEmpty():
-                break
-    return found
+        return nearest(pairs, [point_key], [F.col("distance_m"), F.col(layer_key)], k)
+    return nearest_in_rounds(points.where(valid_point(x, y)), point_key, k, radius_m, search, growth, rounds)
 
 
 def feature_pairs_within(left: DataFrame, right: DataFrame, left_key: str, right_key: str,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from geoloom.functions.grids import decimal_number, valid_point
 from geoloom.functions.sphere import metres
 from geoloom.operators.components import connected_components
-from geoloom.operators.proximity import (Grid, distance_join, nearest,
+from geoloom.operators.proximity import (Grid, distance_join, nearest, nearest_in_rounds,
                                          nearest_over_all)
 from geoloom.operators.requests import clean_text, latest_versions
 from geoloom.plans.oracle_sql import (LATEST_REQUESTS_SQL, duck_haversine_m,
@@ -46,21 +46,32 @@ def nearby_places_enrichment(spark: SparkSession, folder: str,
     return pairs.select("name", "pb_id", "longitude", "latitude", "pbkey", "lon", "lat")
 
 
+def _place_distances(left: DataFrame, right: DataFrame, radius_m: float) -> DataFrame:
+    """Pairs of a place and an address point within the radius, in miles."""
+    pairs = distance_join(right, left, radius_m, ("lon", "lat"), ("longitude", "latitude"))
+    return pairs.select("pb_id", "name", "pbkey",
+                        (F.col("distance_m") / F.lit(MILE_M)).alias("outputDistance"))
+
+
 def join_by_distance(spark: SparkSession, folder: str, radius_mi: float = 0.5) -> DataFrame:
     """Pairs of a place and an address point within half a mile, in miles."""
     left = places(spark, folder, "pb_id", "name", "longitude", "latitude")
-    right = address_points_xy(spark, folder)
-    pairs = distance_join(right, left, metres(radius_mi, "mi"),
-                          ("lon", "lat"), ("longitude", "latitude"))
-    return pairs.select("pb_id", "name", "pbkey",
-                        (F.col("distance_m") / F.lit(MILE_M)).alias("outputDistance"))
+    return _place_distances(left, address_points_xy(spark, folder), metres(radius_mi, "mi"))
 
 
 def join_by_distance_topk(spark: SparkSession, folder: str, radius_mi: float = 0.5,
                           k: int = 7) -> DataFrame:
-    """The k nearest address points within the radius of each place."""
-    pairs = join_by_distance(spark, folder, radius_mi)
-    ranked = nearest(pairs, ["pb_id"], [F.col("outputDistance"), F.col("pbkey")], k)
+    """The k nearest address points within the radius of each place.
+
+    Most places have k addresses close by, so the search widens in three rounds.
+    """
+    left = places(spark, folder, "pb_id", "name", "longitude", "latitude").where(valid_point("longitude", "latitude"))
+    right = address_points_xy(spark, folder)
+
+    def search(todo, radius_m):
+        pairs = _place_distances(todo, right, radius_m)
+        return nearest(pairs, ["pb_id"], [F.col("outputDistance"), F.col("pbkey")], k)
+    ranked = nearest_in_rounds(left, "pb_id", k, metres(radius_mi, "mi"), search, rounds=3)
     return ranked.select("pb_id", "name", "pbkey", "outputDistance", "rank")
 
 

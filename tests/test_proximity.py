@@ -3,7 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from geoloom.operators.proximity import Grid, distance_join
+from geoloom.operators.proximity import Grid, distance_join, nearest, nearest_in_rounds
 from geoloom.plans import proximity as px
 from tests.compare import assert_same_rows, duck_rows
 from tests.conftest import sf_dir
@@ -96,3 +96,21 @@ def test_plans_hold_no_list_of_all_grid_columns(spark):
     # A circle around a pole meets every column of its rows once.
     assert counts[89.9999][0] == counts[89.9999][1] >= Grid.for_radius(20_000).cols
     assert counts[50.0][0] == counts[50.0][1] <= 12
+
+
+def test_only_addresses_around_a_place_are_compared(spark):
+    here = spark.createDataFrame([("dense", 10.0), ("sparse", 11.0), ("none", 20.0)], "p string, x double").withColumn(
+        "y", F.lit(50.0))
+    # A hundred points follow each other 10 m apart, and two lie 600 m and 700 m from the second place.
+    there = spark.range(100).selectExpr("id AS q", "10 + id * 0.00014D AS qx").union(
+        spark.createDataFrame([(200, 11.0084), (201, 11.0098)], "q long, qx double")).withColumn("qy", F.lit(50.0))
+    compared = []
+
+    def search(todo, radius):
+        pairs = distance_join(there, todo, radius, ("qx", "qy"), ("x", "y"))
+        compared.append(pairs.count())
+        return nearest(pairs, ["p"], [F.col("distance_m"), F.col("q")], 3)
+    found = nearest_in_rounds(here, "p", 3, 800.0, search, rounds=3)
+    assert sorted((r.p, r["rank"], r.q) for r in found.collect()) == [
+        ("dense", 1, 0), ("dense", 2, 1), ("dense", 3, 2), ("sparse", 1, 200), ("sparse", 2, 201)]
+    assert sum(compared) < 10
