hotspot_significance: send each cell's count to its neighbours once

Symptom: The query used 853 CPU seconds per GB of requests, far more than counting cells takes.
Evidence: The cells were joined to themselves, and filters that these joins added made the plan work out the current requests and their geohashes five times. The slowest of these stages took 40 s of CPU.
Fix: Each cell sends its count to the cells around it, and one aggregation by cell adds them up. No self-join is left, so all parts of the plan share one pass over the requests. dense_cell_clusters uses the same list of touching cells and returns the same.
Effect: at 1 GB of input CPU 1008 -> 220 s, shuffle 0.52 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 44 -> 5 s, peak JVM execution memory of a task 164 -> 143 MB; at 6 GB of input CPU 5385 -> 719 s, shuffle 3.37 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 1.78 GB, longest task 134 -> 21 s, peak JVM execution memory of a task 495 -> 436 MB; with hot keys, at 1 GB of input CPU 1066 -> 246 s, shuffle 0.52 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 47 -> 6 s, peak JVM execution memory of a task 164 -> 143 MB.

@@ -383,19 +383,22 @@ WHERE NOT ((longitude IS NOT NULL AND (isnan(longitude) OR longitude NOT BETWEEN
 """
 
 
-def _cells_around(cells: DataFrame, precision: int) -> DataFrame:
-    """(src, dst): every cell with the up to eight cells that touch it, in use or not."""
-    boxed = cells.select("geohash", grids.geohash_bounds("geohash", precision).alias("b"))
+def _cells_around(cells: DataFrame, precision: int, *kept: str) -> DataFrame:
+    """(src, dst, *kept): every cell with the up to eight cells that touch it, in use or not.
+
+    ``kept`` are columns of ``cells`` that go along with src. Beyond the poles dst is null.
+    A filter on it here would reach down to the requests and keep Spark from sharing ``cells``.
+    """
+    boxed = cells.select("geohash", *kept, grids.geohash_bounds("geohash", precision).alias("b"))
     w, h = F.col("b.xmax") - F.col("b.xmin"), F.col("b.ymax") - F.col("b.ymin")
     cx, cy = (F.col("b.xmin") + F.col("b.xmax")) / 2, (F.col("b.ymin") + F.col("b.ymax")) / 2
     offsets = F.array(*[F.array(F.lit(dx), F.lit(dy))
                         for dx in (-1, 0, 1) for dy in (-1, 0, 1) if (dx, dy) != (0, 0)])
-    around = boxed.select("geohash", cx.alias("cx"), cy.alias("cy"), w.alias("w"), h.alias("h"),
+    around = boxed.select("geohash", *kept, cx.alias("cx"), cy.alias("cy"), w.alias("w"), h.alias("h"),
                           F.explode(offsets).alias("o"))
     nx = F.pmod(F.col("cx") + F.col("o")[0] * F.col("w") + F.lit(180.0), F.lit(360.0)) - F.lit(180.0)
     ny = F.col("cy") + F.col("o")[1] * F.col("h")
-    return around.where(ny.between(-90.0, 90.0)).select(
-        F.col("geohash").alias("src"), grids.geohash(nx, ny, precision).alias("dst"))
+    return around.select(F.col("geohash").alias("src"), grids.geohash(nx, ny, precision).alias("dst"), *kept)
 
 
 def hotspot_significance(spark: SparkSession, folder: str, precision: int = 7) -> DataFrame:
@@ -406,18 +409,20 @@ def hotspot_significance(spark: SparkSession, folder: str, precision: int = 7) -
     """
     cells = (_current_points(spark, folder).select(grids.geohash("longitude", "latitude", precision).alias("geohash"))
              .groupBy("geohash").agg(F.count(F.lit(1)).alias("requests")))
-    near = _cells_around(cells, precision).unionByName(cells.select(F.col("geohash").alias("src"),
-                                                                   F.col("geohash").alias("dst")))
-    counted = (near.join(cells.withColumnRenamed("geohash", "dst"), "dst").groupBy("src")
-               .agg(F.count(F.lit(1)).cast("int").alias("neighbourhood_cells"),
-                    F.sum("requests").alias("neighbourhood_requests")))
+    # Touching is mutual, so each cell sends its count to the cells around it and none looks its neighbours up.
+    own = cells.select(F.col("geohash").alias("dst"), "requests", F.col("requests").alias("own"))
+    sent = _cells_around(cells, precision, "requests").drop("src").unionByName(own, allowMissingColumns=True)
+    counted = (sent.groupBy(F.col("dst").alias("geohash"))
+               .agg(F.max("own").alias("requests"), F.count(F.lit(1)).cast("int").alias("neighbourhood_cells"),
+                    F.sum("requests").alias("neighbourhood_requests"))
+               .where(F.col("requests").isNotNull()))
     # One row of totals, sent to every task.
     whole = cells.agg(F.count(F.lit(1)).cast("double").alias("n"), F.avg("requests").alias("m"),
                       F.stddev_pop("requests").alias("d"))
     w, n = F.col("neighbourhood_cells"), F.col("n")
     spread = F.col("d") * F.sqrt((n * w - w * w) / F.nullif(n - 1, F.lit(0.0)))
     z = (F.col("neighbourhood_requests") - F.col("m") * w) / F.nullif(spread, F.lit(0.0))
-    return (cells.join(counted.withColumnRenamed("src", "geohash"), "geohash").join(F.broadcast(whole))
+    return (counted.join(F.broadcast(whole))
             .select("geohash", "requests", "neighbourhood_cells", "neighbourhood_requests", z.alias("z_score")))
 
 

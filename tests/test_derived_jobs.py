@@ -42,6 +42,19 @@ def test_hotspot_significance(spark, sf):
     assert all(math.isclose(g[3], w[3], rel_tol=1e-6, abs_tol=1e-9) for g, w in zip(got, sorted(want)))
 
 
+def test_hotspots_at_the_edges_of_the_map(spark, tmp_path):
+    nan = float("nan")
+    rows = [(1, 1, 179.9999, 10.0), (2, 1, -179.9999, 10.0),  # touch across the date line
+            (3, 1, 0.0, 90.0), (4, 1, 0.0015, 90.0),  # touch at the pole
+            (5, 1, None, 10.0), (6, 1, nan, 10.0), (None, 1, 60.0, 60.0),
+            (7, 1, 50.0, 50.0), (7, 2, 0.0, 90.0), (7, 2, 0.0, 90.0)]
+    (spark.createDataFrame(rows, "request_id long, day int, longitude double, latitude double")
+     .selectExpr("request_id", "longitude", "latitude", "timestamp_seconds(day * 86400) AS updated_at")
+     .write.parquet(str(tmp_path / "service_requests.parquet")))
+    found = requests.hotspot_significance(spark, str(tmp_path)).collect()
+    assert sorted(tuple(r)[1:4] for r in found) == [(1, 1, 1), (1, 2, 2), (1, 2, 2), (1, 2, 3), (2, 2, 3)]
+
+
 def test_merged_listings(spark):
     folder = sf_dir("sf0.01")
     _, places = duck_rows("SELECT pb_id, web_url FROM places", folder)
