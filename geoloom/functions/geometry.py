landmark_catchment_requests: decide most pairs by two distances between points

Symptom: The query used 694 CPU seconds per GB of input, nearly all of it in the join of requests and landmarks.
Evidence: One join stage took 48 s of 6 cores together. It worked out the exact distance to every edge for 8.3 million candidate pairs, only to compare it with the radius.
Fix: The distance to the middle of a feature rules most far pairs out, and the distance to one of its vertices takes most near ones in. The edges are looked at only for the rest, up to the first that is near enough. search_nearest, search_nearest_left and snap_requests_to_roads use the same join and return the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 731 -> 593 s, shuffle 0.75 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 44 -> 28 s, peak JVM execution memory of a task 270 -> 236 MB; at 6 GB of input CPU 3855 -> 1826 s, shuffle 4.64 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.83 GB, longest task 193 -> 63 s, peak JVM execution memory of a task 875 -> 777 MB; with hot keys, at 1 GB of input CPU 1056 -> 563 s, shuffle 0.75 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 103 -> 23 s, peak JVM execution memory of a task 270 -> 236 MB.

@@ -20,7 +20,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from geoloom.functions.sphere import EARTH_RADIUS_M
+from geoloom.functions.sphere import EARTH_RADIUS_M, haversine_m
 
 # The Arrow-batched codecs below run in executor Python workers; shipping this
 # module's functions by value means workers need pandas but not this package.
@@ -489,6 +489,11 @@ def vertex_count(geom) -> Column:
     return F.size(all_coords(geom))
 
 
+def middle_vertex(geom) -> Column:
+    """The vertex halfway through the geometry's list of vertices; null when there is none."""
+    return let(all_coords(geom), lambda pts: F.get(pts, F.floor(F.size(pts) / 2).cast("int")))
+
+
 def ring_count(geom) -> Column:
     g = _col(geom)
     return F.aggregate(g["polygons"], F.lit(0), lambda acc, p: acc + F.size(p))
@@ -665,28 +670,51 @@ def point_vector(x, y) -> tuple[Column, Column, Column]:
     return F.cos(phi) * F.cos(lmb), F.cos(phi) * F.sin(lmb), F.sin(phi)
 
 
+def _arc_angle(p, s) -> Column:
+    """Angle between a point and a prepared segment."""
+    inside = (_dot3(p, s["c1"]) >= 0) & (_dot3(p, s["c2"]) >= 0)
+    across = F.asin(F.least(F.abs(_dot3(p, s["n"])) / s["nn"], F.lit(1.0)))
+    ends = F.least(_chord_angle(p, s["a"]), _chord_angle(p, s["b"]))
+    return (F.when(s["nn"] < F.lit(1e-15), _chord_angle(p, s["a"]))
+            .when(inside, across).otherwise(ends))
+
+
 def point_prepared_distance_m(p: tuple[Column, Column, Column], x, y, geom,
                               verts: Column, segs: Column) -> Column:
     """Distance from a point (unit vector ``p``, degrees ``x``, ``y``) to a
     geometry with prepared vertices and segments; 0 inside a polygon."""
-    def seg_angle(s):
-        inside = (_dot3(p, s["c1"]) >= 0) & (_dot3(p, s["c2"]) >= 0)
-        across = F.asin(F.least(F.abs(_dot3(p, s["n"])) / s["nn"], F.lit(1.0)))
-        ends = F.least(_chord_angle(p, s["a"]), _chord_angle(p, s["b"]))
-        return (F.when(s["nn"] < F.lit(1e-15), _chord_angle(p, s["a"]))
-                .when(inside, across).otherwise(ends))
     to_pts = F.array_min(F.transform(verts, lambda v: _chord_angle(p, v)))
-    to_segs = F.array_min(F.transform(segs, seg_angle))
+    to_segs = F.array_min(F.transform(segs, lambda s: _arc_angle(p, s)))
     return F.when(contains_point(geom, x, y), F.lit(0.0)).otherwise(
         F.lit(EARTH_RADIUS_M) * F.least(to_pts, to_segs))
 
 
+def near_prepared(p: tuple[Column, Column, Column], verts: Column, segs: Column, radius_m: float) -> Column:
+    """True when a prepared vertex or segment is at most ``radius_m`` from a point; stops at the first."""
+    def near(angle):
+        return F.lit(EARTH_RADIUS_M) * angle <= F.lit(radius_m)
+    return F.exists(verts, lambda v: near(_chord_angle(p, v))) | F.exists(segs, lambda s: near(_arc_angle(p, s)))
+
+
 def point_distance_m(geom, x, y) -> Column:
     """Great-circle distance from a point to a geometry, 0 inside a polygon."""
     return point_prepared_distance_m(point_vector(x, y), x, y, geom,
                                      sphere_vertices(geom), sphere_segments(geom))
 
 
+def circle_around(box: Column) -> Column:
+    """struct<lon, lat, reach_m>: a circle that holds a lon/lat box and all arcs between points in it.
+
+    The corners of a box are the points furthest from its middle as long as they lie within a quarter
+    of the way around the earth. Null for larger boxes and those beyond the usual range of coordinates.
+    """
+    lon, lat = (box["xmin"] + box["xmax"]) / 2, (box["ymin"] + box["ymax"]) / 2
+    reach = F.greatest(haversine_m(lon, lat, box["xmax"], box["ymin"]), haversine_m(lon, lat, box["xmax"], box["ymax"]))
+    usual = (box["ymin"] >= -90) & (box["ymax"] <= 90) & (box["xmax"] - box["xmin"] <= 360)
+    return F.when(usual & (reach < F.lit(1.5 * EARTH_RADIUS_M)), F.struct(
+        lon.alias("lon"), lat.alias("lat"), reach.alias("reach_m")))
+
+
 def _segments_cross(s: Column, t: Column) -> Column:
     """Planar test: do two segments share a point (touching included)?"""
     def orient(p, q, r):

@@ -3,8 +3,9 @@
 The layer is copied to the grid cells of its bounding box grown by the
 search distance; each point falls in one cell, so an equi-join on the cell
 yields every feature that could lie within the distance exactly once. The
-exact point-to-geometry distance (great-circle arcs, 0 inside polygons) is
-computed only for those candidates.
+distances to the middle of a feature and to one of its vertices decide most
+candidates. The exact point-to-geometry distance (great-circle arcs, 0
+inside polygons) is computed only for the rest and where it is asked for.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from geoloom.functions import geometry as G
 from geoloom.functions.grids import valid_point
-from geoloom.functions.sphere import EARTH_RADIUS_M, radius_degrees
+from geoloom.functions.sphere import EARTH_RADIUS_M, haversine_m, radius_degrees
 from geoloom.operators.containment import cover_cells, median_extent
 from geoloom.operators.proximity import Grid, nearest, nearest_in_rounds, sized_side
 from geoloom.session import ensure_checkpoint_dir
@@ -29,25 +30,33 @@ def within_distance(points: DataFrame, layer: DataFrame, x: str, y: str, radius_
     grid = grid or Grid(max(radius_degrees(radius_m), 1e-3))
     prepared = (layer.where(F.col(geom).isNotNull())
                 .withColumn("_verts", G.sphere_vertices(geom))
-                .withColumn("_segs", G.sphere_segments(geom)))
-    cover = sized_side(cover_cells(prepared, grid, geom, margin_m=radius_m), geom)
+                .withColumn("_segs", G.sphere_segments(geom))
+                .withColumn("_v", G.middle_vertex(geom)))
+    cover = sized_side(cover_cells(prepared, grid, geom, margin_m=radius_m)
+                       .withColumn("_b", G.circle_around(F.col("_b"))), geom)
     px, py, pz = G.point_vector(x, y)
     binned = (points.withColumn("_pcell", grid.cell(F.col(x), F.col(y)))
               .withColumn("_px", px).withColumn("_py", py).withColumn("_pz", pz))
-    dist = G.point_prepared_distance_m((F.col("_px"), F.col("_py"), F.col("_pz")), F.col(x),
-                                       F.col(y), F.col(geom), F.col("_verts"), F.col("_segs"))
+    p = (F.col("_px"), F.col("_py"), F.col("_pz"))
+    dist = G.point_prepared_distance_m(p, F.col(x), F.col(y), F.col(geom), F.col("_verts"), F.col("_segs"))
+    # Two distances between points decide most pairs; a metre either way covers their rounding.
+    # Features too large for a circle have no reach.
+    middle, reach = haversine_m(x, y, "_b.lon", "_b.lat"), F.col("_b.reach_m")
+    in_reach = F.coalesce(middle <= reach + F.lit(radius_m + 1.0), F.lit(True))
+    at_vertex = haversine_m(x, y, F.col("_v")[0], F.col("_v")[1]) <= F.lit(radius_m - 1.0)
+    at_edge = G.near_prepared(p, F.col("_verts"), F.col("_segs"), radius_m)
+    inside = F.coalesce(middle <= reach + F.lit(1.0), F.lit(True)) & G.contains_point(F.col(geom), x, y)
+    within = in_reach & (at_vertex | at_edge | inside)
+    cond = (binned["_pcell"] == cover["_cell"]) & within
     if how == "inner":
-        out = (binned.join(cover, binned["_pcell"] == cover["_cell"])
-               .withColumn(distance_col, dist)
-               .where(F.col(distance_col) <= F.lit(radius_m)))
-        return out.drop("_pcell", "_cell", "_b", geom, "_verts", "_segs", "_px", "_py", "_pz")
+        out = binned.join(cover, cond).withColumn(distance_col, dist)
+        return out.drop("_pcell", "_cell", "_b", "_v", geom, "_verts", "_segs", "_px", "_py", "_pz")
     has_cell = F.col("_pcell").isNotNull()
-    cond = (binned["_pcell"] == cover["_cell"]) & (dist <= F.lit(radius_m))
     matched = (binned.where(has_cell).join(cover, cond, "left")
                .withColumn(distance_col, F.when(F.col("_cell").isNotNull(), dist)))
     nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in cover.schema.fields]
     lone = binned.where(~has_cell).select("*", *nulls, F.lit(None).cast("double").alias(distance_col))
-    return matched.unionByName(lone).drop("_pcell", "_cell", "_b", geom, "_verts", "_segs",
+    return matched.unionByName(lone).drop("_pcell", "_cell", "_b", "_v", geom, "_verts", "_segs",
                                           "_px", "_py", "_pz")
 
 

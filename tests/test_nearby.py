@@ -2,9 +2,11 @@ import json
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from geoloom.functions import geometry as G
-from geoloom.operators.nearby import nearest_within
+from geoloom.operators.nearby import nearest_within, within_distance
+from geoloom.operators.proximity import Grid
 from geoloom.plans import nearby as nb
 from tests.compare import duck_rows
 from tests.conftest import sf_dir
@@ -122,3 +124,31 @@ def test_nearest_within_widens_until_enough_are_found(spark):
     found = nearest_within(points, layer, "p", "f", "lon", "lat", 50_000.0, 2)
     assert sorted((r.p, r["rank"], r.f) for r in found.collect()) == [
         ("far", 1, 4), ("far", 2, 3), ("near", 1, 1), ("near", 2, 2)]
+
+
+SHAPES = ["POINT (10 50)", "LINESTRING (10 50, 10.4 50.1, 10.4 50.3)", "LINESTRING (179.9 -10, -179.9 -10)",
+          "POLYGON ((9.8 49.8, 10.3 49.8, 10.3 50.2, 9.8 50.2, 9.8 49.8))", "MULTIPOINT ((10 50), (11 50))",
+          "POLYGON ((-170 -80, 170 -80, 170 80, -170 80, -170 -80))", "POLYGON ((-180 88, 0 88, 180 88, -180 88))",
+          "POLYGON ((9 49, 11 49, 11 51, 9 51, 9 49), (9.1 49.1, 10.9 49.1, 10.9 50.9, 9.1 50.9, 9.1 49.1))"]
+
+
+@pytest.mark.parametrize("radius_m", [500.0, 20_000.0])
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_within_distance_is_the_exact_distance(spark, radius_m, how):
+    places = [(9.5 + i / 12, 49.6 + j / 12) for i in range(14) for j in range(10)]
+    places += [(10.0, 50.0), (179.95, -10.0), (-179.95, -10.1), (0.0, 89.9), (90.0, -80.1), (None, 50.0), (500.0, 0.0)]
+    points = spark.createDataFrame([(n, *p) for n, p in enumerate(places)], "p int, x double, y double")
+    layer = (spark.createDataFrame(list(enumerate(SHAPES)), "f int, wkt string")
+             .select("f", G.parse_wkt("wkt")["geom"].alias("geom")))
+    exact = points.where(F.abs("x") <= 180).crossJoin(layer).select("p", "f", G.point_distance_m("geom", "x", "y").alias("d"))
+    want = {(r.p, r.f): r.d for r in exact.collect() if r.d <= radius_m}
+    found = within_distance(points, layer, "x", "y", radius_m, how=how, grid=Grid(5.0)).collect()
+    got = {(r.p, r.f): r.distance_m for r in found if r.f is not None}
+    assert len(want) > 100 and got == pytest.approx(want, abs=1e-6)
+    lone = {n for n, _ in enumerate(places)} - {p for p, _ in want} if how == "left" else set()
+    assert sorted(r.p for r in found if r.f is None) == sorted(lone) and len(found) == len(want) + len(lone)
+
+
+def test_catchments_need_no_exact_distances(spark):
+    plan = nb.landmark_catchment_requests(spark, sf_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "exists(_segs" in plan and "array_min(transform(_segs" not in plan
