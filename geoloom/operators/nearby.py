@@ -34,30 +34,31 @@ def within_distance(points: DataFrame, layer: DataFrame, x: str, y: str, radius_
                 .withColumn("_v", G.middle_vertex(geom)))
     cover = sized_side(cover_cells(prepared, grid, geom, margin_m=radius_m)
                        .withColumn("_b", G.circle_around(F.col("_b"))), geom)
-    px, py, pz = G.point_vector(x, y)
-    binned = (points.withColumn("_pcell", grid.cell(F.col(x), F.col(y)))
-              .withColumn("_px", px).withColumn("_py", py).withColumn("_pz", pz))
-    p = (F.col("_px"), F.col("_py"), F.col("_pz"))
-    dist = G.point_prepared_distance_m(p, F.col(x), F.col(y), F.col(geom), F.col("_verts"), F.col("_segs"))
+    binned = points.withColumn("_pcell", grid.cell(F.col(x), F.col(y)))
+
+    def from_point(use):
+        # The vector is worked out for each pair that needs it, so that it isn't shuffled with every point.
+        return G.let(F.array(*G.point_vector(x, y)), use)
+    dist = from_point(lambda p: G.point_prepared_distance_m(
+        p, F.col(x), F.col(y), F.col(geom), F.col("_verts"), F.col("_segs")))
     # Two distances between points decide most pairs; a metre either way covers their rounding.
     # Features too large for a circle have no reach.
     middle, reach = haversine_m(x, y, "_b.lon", "_b.lat"), F.col("_b.reach_m")
     in_reach = F.coalesce(middle <= reach + F.lit(radius_m + 1.0), F.lit(True))
     at_vertex = haversine_m(x, y, F.col("_v")[0], F.col("_v")[1]) <= F.lit(radius_m - 1.0)
-    at_edge = G.near_prepared(p, F.col("_verts"), F.col("_segs"), radius_m)
+    at_edge = from_point(lambda p: G.near_prepared(p, F.col("_verts"), F.col("_segs"), radius_m))
     inside = F.coalesce(middle <= reach + F.lit(1.0), F.lit(True)) & G.contains_point(F.col(geom), x, y)
     within = in_reach & (at_vertex | at_edge | inside)
     cond = (binned["_pcell"] == cover["_cell"]) & within
     if how == "inner":
         out = binned.join(cover, cond).withColumn(distance_col, dist)
-        return out.drop("_pcell", "_cell", "_b", "_v", geom, "_verts", "_segs", "_px", "_py", "_pz")
+        return out.drop("_pcell", "_cell", "_b", "_v", geom, "_verts", "_segs")
     has_cell = F.col("_pcell").isNotNull()
     matched = (binned.where(has_cell).join(cover, cond, "left")
                .withColumn(distance_col, F.when(F.col("_cell").isNotNull(), dist)))
     nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in cover.schema.fields]
     lone = binned.where(~has_cell).select("*", *nulls, F.lit(None).cast("double").alias(distance_col))
-    return matched.unionByName(lone).drop("_pcell", "_cell", "_b", "_v", geom, "_verts", "_segs",
-                                          "_px", "_py", "_pz")
+    return matched.unionByName(lone).drop("_pcell", "_cell", "_b", "_v", geom, "_verts", "_segs")
 
 
 def nearest_within(points: DataFrame, layer: DataFrame, point_key: str, layer_key: str, x: str, y: str,

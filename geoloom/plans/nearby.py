@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoloom.functions.grids import valid_point
-from geoloom.functions.sphere import metres
+from geoloom.functions.sphere import metres, radius_degrees
+from geoloom.operators.containment import median_extent
 from geoloom.operators.nearby import nearest_feature_over_all, nearest_within, within_distance
+from geoloom.operators.proximity import Grid
 from geoloom.operators.requests import clean_text, latest_versions
 from geoloom.plans.layers import parsed_layer
 from geoloom.sources.tables import read_table
@@ -58,9 +60,10 @@ def snap_requests_to_roads(spark: SparkSession, folder: str, radius_m: float = 5
     """The nearest road within 50 m of each current request."""
     req = _current_points(spark, folder)
     lay = parsed_layer(spark, folder, "roads", "street_name")
-    pairs = within_distance(req, lay, "longitude", "latitude", radius_m, how="left")
-    best = F.min_by(F.struct("road_id", "street_name", "distance_m"),
-                    F.when(F.col("road_id").isNotNull(), F.struct("distance_m", "road_id")))
+    # Cells about as wide as a road: each road is copied to few of them.
+    grid = Grid(max(radius_degrees(radius_m), median_extent(lay), 1e-3))
+    pairs = within_distance(req, lay, "longitude", "latitude", radius_m, how="left", grid=grid)
+    best = F.min(F.when(F.col("road_id").isNotNull(), F.struct("distance_m", "road_id", "street_name")))
     return (pairs.groupBy("request_id").agg(best.alias("m"))
             .select("request_id", "m.road_id", "m.street_name", "m.distance_m"))
 

@@ -1,10 +1,12 @@
 import json
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from geoloom.functions import geometry as G
+from geoloom.operators import nearby
 from geoloom.operators.nearby import nearest_within, within_distance
 from geoloom.operators.proximity import Grid
 from geoloom.plans import nearby as nb
@@ -152,3 +154,27 @@ def test_within_distance_is_the_exact_distance(spark, radius_m, how):
 def test_catchments_need_no_exact_distances(spark):
     plan = nb.landmark_catchment_requests(spark, sf_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "exists(_segs" in plan and "array_min(transform(_segs" not in plan
+
+
+def test_snapping_to_roads_shuffles_no_more_than_coordinates(spark, tmp_path, monkeypatch):
+    # As with a road table too large to broadcast.
+    monkeypatch.setattr(nearby, "sized_side", lambda df, geom: df.hint("merge"))
+    requests = [(1, 10.001, 50.0001), (2, 10.5, 50.0), (3, None, 50.0), (None, 10.001, 50.0001), (4, 10.003, 50.0003)]
+    (spark.createDataFrame(requests * 2, "request_id long, longitude double, latitude double")
+     .selectExpr("*", "timestamp_seconds(0) AS updated_at").write.parquet(str(tmp_path / "service_requests.parquet")))
+    roads = [(8, "Long Row", [[10.0, 50.0], [10.002, 50.0]]), (7, None, [[10.0, 50.0], [10.002, 50.0]]),
+             (9, "Side Row", [[10.003, 50.0], [10.003, 50.0001]]), (6, "Lost Row", None)]
+    wkb = [line and G.encode_wkb_little_endian({"kind": "LineString", "points": [], "lines": [line], "polygons": []})
+           for _, _, line in roads]
+    (spark.createDataFrame([(n, name, shape) for (n, name, _), shape in zip(roads, wkb)],
+                           "road_id long, street_name string, wkb binary").write.parquet(str(tmp_path / "roads.parquet")))
+    snapped = nb.snap_requests_to_roads(spark, str(tmp_path))
+    found = {r.request_id: tuple(r)[1:] for r in snapped.collect()}
+    near = (7, None, pytest.approx(R * math.radians(1e-4), rel=1e-4))
+    assert found == {1: near, None: near, 2: (None,) * 3, 3: (None,) * 3,
+                     4: (9, "Side Row", pytest.approx(R * math.radians(2e-4), rel=1e-4))}
+    plan = spark._jvm.PythonSQLUtils.explainString(snapped._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"Exchange *\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\(_pcell", plan)
+    assert shuffled
+    for columns in shuffled:
+        assert re.sub(r"#\d+L?", "", columns) == "request_id, longitude, latitude, _pcell"
